@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # quantifiers are possessive so that very long fields neither backtrack nor fill the stack.
 _CSV_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
-# Spark's casts also take ``nan``, ``inf``, ``1d``, hexadecimal and tabs. Ruling out every
-# character that a plain number cannot hold leaves them only the grammar to check.
-_NOT_IN_INTEGER = r"[^-+0-9 ]"
-_NOT_IN_DECIMAL = r"[^-+0-9.eE ]"
+# Spark's casts also take ``nan``, ``inf``, ``1d``, hexadecimal and tabs. Admitting only the
+# characters of a plain number leaves them just the grammar to check.
+_INTEGER_CHARACTERS = r"\A[-+0-9 ]++\z"
+_DECIMAL_CHARACTERS = r"\A[-+0-9.eE ]++\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -28,7 +28,7 @@ def empty_to_null(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A 32-bit integer with optional sign and surrounding spaces; otherwise null."""
-    return F.when((text != "") & ~text.rlike(_NOT_IN_INTEGER), text.try_cast("int"))
+    return F.when(text.rlike(_INTEGER_CHARACTERS), text.try_cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -37,8 +37,10 @@ def parse_decimal(text: Column) -> Column:
     Non-finite values are refused because a single one would put its carrier at the top of every
     ranking.
     """
-    number = text.try_cast("double")
-    return F.when((text != "") & ~text.rlike(_NOT_IN_DECIMAL) & (F.abs(number) < math.inf), number)
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # ``1e999`` overflows. The remainder by infinity is NaN for that and leaves all else as it is,
+    # so the text does not have to be parsed once for a test and again for the value.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def split_at_commas(line: Column) -> Column:

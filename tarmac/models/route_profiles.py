@@ -26,7 +26,8 @@ def route_cause_shares(flights: DataFrame) -> DataFrame:
 def cluster_routes(flights: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     """Label each route with one of ``k`` profiles, by k-means on its unscaled cause shares."""
     routes = materialize(route_cause_shares(flights))
-    if routes.isEmpty():
+    # Spark's k-means needs two different points to start from.
+    if routes.select(*CAUSE_SHARES).distinct().count() < 2:
         return routes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(CAUSE_SHARES), outputCol="features").transform(routes)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.002, predictionCol="cluster").fit(points)

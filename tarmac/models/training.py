@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import named
-from tarmac.sources.scratch import cached
+from tarmac.sources.scratch import materialized
 
 Features = Mapping[str, Column]
 Scorer = Callable[[DataFrame], DataFrame]
 
-_MAX_PASSES = 25
+_MAX_PASSES = 20
 
 
 def fit_classifier(
@@ -87,13 +87,14 @@ def _fit(
 ) -> Scorer:
     categories = _categories(features)
     hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=2**hash_bits)
-    with cached(examples):
+    # A written copy is read back in as few tasks as its size calls for, and each pass runs them all.
+    with materialized(examples) as stored:
         # Spark penalises the mean loss. Dividing by the weight lets more history outweigh the prior.
-        total_weight = examples.agg(F.sum("weight")).first()[0]
+        total_weight = stored.agg(F.sum("weight")).first()[0]
         model = estimator.setParams(
             weightCol="weight",
             regParam=shrinkage / total_weight,
             standardization=False,
             maxIter=_MAX_PASSES,
-        ).fit(hasher.transform(examples))
+        ).fit(hasher.transform(stored))
     return lambda rows: model.transform(hasher.transform(rows.withColumns(categories)))

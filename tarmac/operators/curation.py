@@ -74,17 +74,13 @@ def format_curated_lines(rows: DataFrame) -> DataFrame:
 
 def is_malformed(name: str) -> Column:
     """Whether a numeric column holds text that is neither blank nor a number of its kind."""
-    return ~is_blank(F.col(name)) & _PARSERS[name](F.col(name)).isNull()
+    return _PARSERS[name](F.col(name)).isNull() & ~is_blank(F.col(name))
 
 
 def with_malformed_columns(rows: DataFrame) -> DataFrame:
     """Add ``malformed_columns``: the names of the row's text columns that will not cast."""
-    # ``concat_ws`` skips nulls and, unlike ``array_compact``, keeps the stage in generated code.
-    names = F.concat_ws(",", *[F.when(is_malformed(name), name) for name in _PARSERS])
-    listed = F.col("malformed_columns")
-    return rows.withColumn("malformed_columns", names).withColumn(
-        "malformed_columns", F.when(listed != "", split_at_commas(listed)).otherwise(F.array())
-    )
+    names = F.array(*[F.when(is_malformed(name), name) for name in _PARSERS])
+    return rows.withColumn("malformed_columns", F.array_compact(names))
 
 
 def cast_measures(rows: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,12 +6,14 @@ links. Each step is written to the shared folder, so a lost executor repeats one
 
 import math
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.clock import floor_div
 from tarmac.functions.status import is_completed, is_late
 from tarmac.schema import CARRIER, ROUTE
 from tarmac.sources.scratch import materialize
@@ -19,6 +21,8 @@ from tarmac.sources.scratch import materialize
 # The links within a block of this many airports fill a matrix of 32 MB at most.
 AIRPORTS_PER_BLOCK = 2_000
 
+_WORD_BITS = 64
+
 
 def delay_influence(
     flights: DataFrame,
@@ -95,20 +99,45 @@ def _solve_blocks(inflow: DataFrame, inner_links: DataFrame, n_blocks: int) -> D
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The fewest legs from each airport to every other that the same carrier can reach.
 
-    A breadth-first search from all airports at once: each step extends only the journeys found in
-    the step before, and the search ends when a step finds no new pair.
+    This is a multi-source breadth-first search (Then et al., "The More the Merrier", VLDB 2014).
+    Each starting airport is one bit of a 64-bit word, and a step sends every airport's words along
+    its routes and ORs them together. A hub thus never pairs its inbound with its outbound routes;
+    pairs of airports exist only in the result. The search ends when a step sets no new bit.
     """
-    pair = [CARRIER, *ROUTE]
-    elsewhere = F.col("origin") != F.col("dest")
-    routes = materialize(flights.where(is_completed() & elsewhere).select(*pair).distinct())
-    onward = routes.toDF(CARRIER, "via", "dest")
-    levels = [routes]
-    while True:
-        extended = levels[-1].toDF(CARRIER, "origin", "via").join(onward, [CARRIER, "via"])
-        known = reduce(DataFrame.unionByName, levels)
-        found = materialize(extended.where(elsewhere).select(*pair).subtract(known))
-        if found.isEmpty():
+    flown = flights.where(is_completed()).select(CARRIER, *ROUTE).distinct()
+    # A link from each airport to itself lets it keep the bits that it already has.
+    ends = [("origin", "dest"), ("origin", "origin"), ("dest", "dest")]
+    hops = F.array(*[F.struct(F.col(a).alias("via"), F.col(b).alias("dest")) for a, b in ends])
+    links = materialize(flown.select(CARRIER, F.inline(hops)).distinct())
+    stays = F.col("via") == F.col("dest")
+
+    number = F.row_number().over(Window.partitionBy(CARRIER).orderBy("dest")) - 1
+    starts = links.where(stays).select(
+        CARRIER,
+        F.col("dest").alias("origin"),
+        floor_div(number, _WORD_BITS).alias("word"),
+        (number % _WORD_BITS).alias("bit"),
+    )
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
+    reach = starts.select(CARRIER, "word", F.col("origin").alias("dest"), own_bit.alias("bits"))
+
+    bits, bits_before = F.bit_or("bits"), F.bit_or(F.when(stays, F.col("bits")).otherwise(0))
+    steps = []
+    for n_legs in count(1):
+        reach = materialize(
+            reach.withColumnRenamed("dest", "via")
+            .join(links, [CARRIER, "via"])
+            .groupBy(CARRIER, "word", "dest")
+            .agg(bits.alias("bits"), bits.bitwiseXOR(bits_before).alias("new_bits"))
+        )
+        steps.append(reach.where(F.col("new_bits") != 0).withColumn("n_legs", F.lit(n_legs)))
+        if steps[-1].isEmpty():
             break
-        levels.append(found)
-    numbered = [level.withColumn("n_legs", F.lit(n)) for n, level in enumerate(levels, start=1)]
-    return reduce(DataFrame.unionByName, numbered)
+
+    return (
+        reduce(DataFrame.unionByName, steps)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("new_bits", "bit") == 1)
+        .join(starts, [CARRIER, "word", "bit"])
+        .select(CARRIER, *ROUTE, "n_legs")
+    )

@@ -1,5 +1,7 @@
 """Checks of the raw lines before loading, and of the flight records after it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,13 @@ from tarmac.schema import (
     CARRIER_MONTH,
     CAUSES,
     CURATED_COLUMNS,
-    CURATED_POSITIONS,
     FLAGS,
     FLIGHT_KEY,
     MEASURES,
     RAW_COLUMNS,
 )
-
-_REQUIRED = ("month", CARRIER, *FLAGS)
+from tarmac.sources.raw_files import IRREGULAR_LINE, parse_record
+from tarmac.sources.scratch import materialize
 
 
 def check_lines(record_lines: DataFrame) -> DataFrame:
@@ -29,33 +30,33 @@ def check_lines(record_lines: DataFrame) -> DataFrame:
     ``malformed_number`` and ``out_of_range``, and null for a clean line. ``column_name`` is the
     leftmost column with that fault.
     """
-    values = {name: unquote(F.get("fields", at)) for name, at in CURATED_POSITIONS.items()}
-    typed = cast_measures(
-        record_lines.withColumn("fields", csv_fields(F.col("line")))
-        .withColumns(values)
-        .withColumns({f"{name}_blank": is_blank(F.col(name)) for name in CURATED_COLUMNS})
-    )
-    checked = typed.select(*record_lines.columns, *CURATED_COLUMNS, _first_fault().alias("fault"))
-    return checked.select("*", "fault.*").drop("fault")
-
-
-def _first_fault() -> Column:
-    def fault(reason: str, column_name: str | None, condition: Column) -> Column:
-        where = F.lit(column_name).cast("string").alias("column_name")
-        return F.when(condition, F.struct(F.lit(reason).alias("reason"), where))
-
-    return F.coalesce(
-        fault("short_line", None, F.array_size("fields") < len(RAW_COLUMNS)),
-        *[fault("missing_value", name, F.col(f"{name}_blank")) for name in _REQUIRED],
-        *[
-            fault("malformed_number", name, F.col(name).isNull() & ~F.col(f"{name}_blank"))
-            for name in ("month", *MEASURES)
-        ],
-        fault("out_of_range", "month", ~F.col("month").between(1, 12)),
-        *[fault("out_of_range", flag, (F.col(flag) != 0) & (F.col(flag) != 1)) for flag in FLAGS],
+    parsed = record_lines.withColumn("record", parse_record(F.col("line")))
+    typed = cast_measures(parsed.select("*", *[f"record.{name}" for name in CURATED_COLUMNS]))
+    faults = [
+        F.when(condition, F.array(F.lit(reason), F.lit(column_name)))
+        for reason, column_name, condition in _faults()
+    ]
+    return typed.withColumn("fault", F.get(F.array_compact(F.array(*faults)), 0)).select(
+        *record_lines.columns,
+        *CURATED_COLUMNS,
+        F.col("fault")[0].alias("reason"),
+        F.col("fault")[1].alias("column_name"),
     )
 
 
+def _faults() -> Iterator[tuple[str, str | None, Column]]:
+    """Each possible fault's reason, column and condition, in order of precedence."""
+    text = F.col("record")
+    yield "short_line", None, F.array_size(csv_fields(text[IRREGULAR_LINE])) < len(RAW_COLUMNS)
+    for name in ("month", CARRIER, *FLAGS):
+        yield "missing_value", name, is_blank(text[name])
+    for name in ("month", *MEASURES):
+        yield "malformed_number", name, F.col(name).isNull() & ~is_blank(text[name])
+    yield "out_of_range", "month", ~F.col("month").between(1, 12)
+    for flag in FLAGS:
+        yield "out_of_range", flag, (F.col(flag) != 0) & (F.col(flag) != 1)
+
+
 def profile_columns(record_lines: DataFrame) -> DataFrame:
     """How full, how varied and how numeric each raw column is.
 
@@ -136,9 +137,22 @@ def audit_rules(flights: DataFrame) -> DataFrame:
 def deduplicate(flights: DataFrame) -> DataFrame:
     """One record per flight key: the fullest, and among equally full ones the greatest.
 
-    ``n_copies`` counts the key's rows and ``n_versions`` its different ones. Both steps aggregate
-    inside each task first, so a flight repeated a billion times costs a row per task.
+    ``n_copies`` counts the key's rows and ``n_versions`` its different ones.
+
+    Nearly all flights are reported once. A first pass over the keys' hashes finds the others, and
+    only those are compared column by column; a hash collision merely sends a flight the long way.
     """
+    hashed = flights.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    counts = hashed.groupBy("key_hash").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("key_hash"))
+    once = hashed.join(repeated, "key_hash", "left_anti").drop("key_hash")
+    more_often = hashed.join(repeated, "key_hash", "left_semi").drop("key_hash")
+    single = dict.fromkeys(("n_copies", "n_versions"), F.lit(1).cast("bigint"))
+    return once.withColumns(single).unionByName(_best_versions(more_often))
+
+
+def _best_versions(flights: DataFrame) -> DataFrame:
+    """Both steps aggregate inside each task first, so a billion copies cost a row per task."""
     columns = flights.columns
     others = [name for name in columns if name not in FLIGHT_KEY]
     n_filled = sum_of(F.col(name).isNotNull().cast("int") for name in others)

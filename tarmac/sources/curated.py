@@ -1,7 +1,7 @@
 """The curated store: eleven columns per flight, as typed Parquet or as headerless CSV."""
 
 import math
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +11,13 @@ from tarmac.sources.filesystem import Location
 from tarmac.sources.tables import save_mode
 
 DEFAULT_FILE_COUNT = 16
-_INPUT_BYTES_PER_FILE = 2**30
+INPUT_BYTES_PER_FILE = 2**30
 
 # The underscore hides the folder from readers of the store that it lies in.
 SHORT_LINES_FOLDER = "_set_aside/short_lines"
 
 
-class StoreFormat(str, Enum):
+class StoreFormat(StrEnum):
     """How the curated store is kept."""
 
     PARQUET = "parquet"
@@ -26,7 +26,7 @@ class StoreFormat(str, Enum):
 
 def default_file_count(spark: SparkSession, input_dir: str) -> int:
     """Sixteen files, or one per GiB of input where sixteen writers would hold up a cluster."""
-    needed = math.ceil(Location(spark, input_dir).total_bytes() / _INPUT_BYTES_PER_FILE)
+    needed = math.ceil(Location(spark, input_dir).total_bytes() / INPUT_BYTES_PER_FILE)
     return max(DEFAULT_FILE_COUNT, needed)
 
 

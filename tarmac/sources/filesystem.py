@@ -25,6 +25,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this is a folder, or a glob pattern that fits one."""
+        return any(match.isDirectory() for match in self._fs.globStatus(self._path) or [])
+
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this folder or lies beneath it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")

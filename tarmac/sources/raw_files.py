@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tarmac.functions.arithmetic import all_of
 from tarmac.functions.text import csv_fields, is_blank, unquote
 from tarmac.schema import RAW_COLUMNS, all_text
+from tarmac.sources.filesystem import Location
 from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import MAX_FILES_PER_BATCH, file_stream
 
@@ -26,6 +27,13 @@ STANDARD_HEADER = tuple(name.upper() for name in RAW_COLUMNS)
 # Holds the text of a record with more or fewer fields than its header, and is otherwise null.
 IRREGULAR_LINE = "irregular_line"
 
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": IRREGULAR_LINE}
+
+
+def parse_record(line: Column) -> Column:
+    """A line in the standard layout as a struct of its text fields and ``IRREGULAR_LINE``."""
+    return F.from_csv(line, all_text([*RAW_COLUMNS, IRREGULAR_LINE]).toDDL(), _DIALECT)
+
 
 def source_file_name() -> Column:
     """The name, without its folder, of the file that a row was read from."""
@@ -66,7 +74,12 @@ def stream_records(
     spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """``read_records`` as a stream of files that have the standard header."""
-    return _records(file_stream(spark, max_files_per_batch), folder, STANDARD_HEADER)
+    if not Location(spark, folder).is_folder():
+        raise FileNotFoundError(folder)
+    # Given one file with a bracket or brace in its name, Spark's plain lookup reads all the others
+    # in the batch twice. The recursive lookup does not, and the pattern keeps it out of subfolders.
+    reader = file_stream(spark, max_files_per_batch).option("recursiveFileLookup", True)
+    return _records(reader, f"{folder}/{CSV_FILES}", STANDARD_HEADER)
 
 
 def _records(
@@ -77,9 +90,8 @@ def _records(
         schema=all_text([*header, IRREGULAR_LINE]),
         header=True,
         enforceSchema=False,
-        escape='"',
-        columnNameOfCorruptRecord=IRREGULAR_LINE,
         pathGlobFilter=CSV_FILES,
+        **_DIALECT,
     )
     fields = {name: F.col("`" + name.replace("`", "``") + "`") for name in header}
     repeats_header = all_of(field.eqNullSafe(name or None) for name, field in fields.items())

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarmac.schema import TABLES
+from tarmac.sources.filesystem import Location
 
 # A stream works off a backlog in batches of this many files, so a stop loses little work.
 MAX_FILES_PER_BATCH = 10_000
@@ -37,9 +38,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The named table as a stream that takes up each of its files once, as it appears."""
-    # A file stream takes a folder or a pattern; the braces make a pattern that fits a file too.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return file_stream(spark, max_files_per_batch).schema(TABLES[name]).parquet(pattern)
+    path = table_path(data_dir, name)
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
+    if not location.is_folder():
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = table_path(data_dir, "{" + name + "}")
+    return file_stream(spark, max_files_per_batch).schema(TABLES[name]).parquet(path)
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
