@@ -130,8 +130,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("output", help="the folder to write")
 
     query = add("query", _query, "--overwrite")
-    query.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'tarmac list'")
-    query.add_argument("data_dir", help="the folder that holds flights.parquet and the other tables")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see 'tarmac list'")
+    query.add_argument("data_dir", help="the folder of flights.parquet and the other tables")
     query.add_argument("--output", help="write the whole result here instead of showing its start")
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)

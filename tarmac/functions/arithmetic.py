@@ -51,3 +51,8 @@ def sum_of(terms: Iterable[Column | str]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of several conditions."""
     return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of several conditions."""
+    return reduce(operator.or_, conditions)

@@ -13,7 +13,7 @@ from tarmac.schema import CARRIER, CAUSE_SHARES, CAUSES, FLIGHT_KEY
 
 # Time gained or lost in the air counts up to this many minutes in training. The rare long holds
 # would otherwise drag a least-squares fit away from the typical flight.
-_TYPICAL_GAIN_MINUTES = 20.0
+_USUAL_MINUTES = 20.0
 
 
 def _schedule() -> Features:
@@ -65,7 +65,7 @@ def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:
         "duration": band_start(F.col("crs_elapsed_time"), width=20, lowest=0, highest=600),
         "dep_delay": band_start(F.col("dep_delay"), width=10, lowest=-20, highest=60),
     }
-    lost = clamp(F.col("arr_delay") - F.col("dep_delay"), -_TYPICAL_GAIN_MINUTES, _TYPICAL_GAIN_MINUTES)
+    lost = clamp(F.col("arr_delay") - F.col("dep_delay"), -_USUAL_MINUTES, _USUAL_MINUTES)
     score = fit_regression(flown.where(is_history), features, lost, shrinkage=100.0)
     predicted = (F.col("dep_delay") + F.col("prediction")).alias("predicted_arr_delay")
     return score(flown.where(~is_history)).select(*FLIGHT_KEY, "dep_delay", "arr_delay", predicted)

@@ -42,7 +42,7 @@ def fit_classifier(
     """
     weights = F.array(*[F.sum(share).cast("double") for share in class_shares]).alias("weights")
     cells = history.groupBy(*named(_categories(features))).agg(weights)
-    # One featureless flight per class keeps the fit defined when a class, or all history, is absent.
+    # One featureless flight per class keeps the fit defined when a class has no history.
     prior = history.sparkSession.range(1, numPartitions=1).select(
         F.lit([1.0] * len(class_shares)).alias("weights")
     )
@@ -52,7 +52,8 @@ def fit_classifier(
         .where(F.col("weight") > 0)
         .drop("weights")
     )
-    score = _fit(LogisticRegression(predictionCol=""), examples, features, shrinkage, hash_bits)
+    probabilities_only = LogisticRegression(predictionCol="", rawPredictionCol="")
+    score = _fit(probabilities_only, examples, features, shrinkage, hash_bits)
     return lambda rows: score(rows).select(
         *rows.columns, vector_to_array(F.col("probability")).alias("prediction")
     )
@@ -86,10 +87,12 @@ def _fit(
     hash_bits: int,
 ) -> Scorer:
     categories = _categories(features)
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=2**hash_bits)
-    # A written copy is read back in as few tasks as its size calls for, and each pass runs them all.
+    hasher = FeatureHasher(
+        inputCols=list(categories), outputCol="features", numFeatures=2**hash_bits
+    )
+    # Every pass runs a task per partition, and a written copy has no more than its size calls for.
     with materialized(examples) as stored:
-        # Spark penalises the mean loss. Dividing by the weight lets more history outweigh the prior.
+        # Spark penalises the mean loss, so more history must mean a smaller penalty.
         total_weight = stored.agg(F.sum("weight")).first()[0]
         model = estimator.setParams(
             weightCol="weight",

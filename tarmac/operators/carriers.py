@@ -148,7 +148,7 @@ def daily_trend(flights: DataFrame, window_days: int = 7) -> DataFrame:
         .withColumn("fl_date", F.date_from_unix_date("fl_date"))
     )
     has_flights = F.col("fl_date") == F.col("flown_on")
-    days = days.withColumns({name: F.when(has_flights, F.col(name)).otherwise(0) for name in totals})
+    days = days.withColumns({c: F.when(has_flights, F.col(c)).otherwise(0) for c in totals})
 
     trailing = Window.partitionBy(CARRIER).orderBy("fl_date").rowsBetween(1 - window_days, 0)
     moving = {name: F.sum(name).over(trailing) for name in totals}

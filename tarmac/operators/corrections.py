@@ -8,7 +8,8 @@ applied again, or in any batches, with the same outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.schema import CORRECTIONS, FLIGHT_KEY, FLIGHTS
+from tarmac.schema import CARRIER, CORRECTIONS, FLIGHT_KEY, FLIGHTS
+from tarmac.sources.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -65,3 +66,39 @@ def live_flights(tracked: DataFrame) -> DataFrame:
     """A tracked table without its delete markers: the flight columns and ``correction_id``."""
     live = tracked.where(~F.col("change_type").eqNullSafe(DELETE))
     return live.select(*FLIGHTS.names, "correction_id")
+
+
+def effects(corrections: DataFrame, flights: DataFrame) -> DataFrame:
+    """What each carrier's corrections would do to the flights: a dry run of the merge.
+
+    Each correction counts once: as rejected, as superseded by another for its flight, or by its
+    effect. A delete of a flight that was never reported is void.
+    """
+    key = list(FLIGHT_KEY)
+    precedence = F.when(_is_accepted(), F.struct("filed_at", "correction_id"))
+    per_flight = materialize(
+        corrections.select(*key, *PROVENANCE)
+        .distinct()
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("n_filed"),
+            F.count_if(_is_accepted()).alias("n_accepted"),
+            F.max_by("change_type", precedence).alias("standing"),
+        )
+    )
+    reported = flights.join(per_flight, key, "left_semi").groupBy(*key).count()
+    exists = F.col("count").isNotNull()
+    upserts, deletes = F.col("standing") == UPSERT, F.col("standing") == DELETE
+    return (
+        per_flight.join(reported, key, "left")
+        .groupBy(CARRIER)
+        .agg(
+            F.sum("n_filed").alias("n_filed"),
+            (F.sum("n_filed") - F.sum("n_accepted")).alias("n_rejected"),
+            (F.sum("n_accepted") - F.count("standing")).alias("n_superseded"),
+            F.count_if(upserts & exists).alias("n_updates"),
+            F.count_if(upserts & ~exists).alias("n_inserts"),
+            F.count_if(deletes & exists).alias("n_deletes"),
+            F.count_if(deletes & ~exists).alias("n_void"),
+        )
+    )

@@ -72,17 +72,6 @@ def format_curated_lines(rows: DataFrame) -> DataFrame:
     return rows.select(join_with_commas(map(F.col, CURATED_COLUMNS)).alias("line"))
 
 
-def is_malformed(name: str) -> Column:
-    """Whether a numeric column holds text that is neither blank nor a number of its kind."""
-    return _PARSERS[name](F.col(name)).isNull() & ~is_blank(F.col(name))
-
-
-def with_malformed_columns(rows: DataFrame) -> DataFrame:
-    """Add ``malformed_columns``: the names of the row's text columns that will not cast."""
-    names = F.array(*[F.when(is_malformed(name), name) for name in _PARSERS])
-    return rows.withColumn("malformed_columns", F.array_compact(names))
-
-
 def cast_measures(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Give ``month`` and the nine measures their types, where they are still text.
 
@@ -101,6 +90,18 @@ def cast_measures(rows: DataFrame, strict: bool = False) -> DataFrame:
     return rows.withColumns({name: cast(name) for name in _PARSERS if name in still_text})
 
 
+def cast_and_list_malformed(rows: DataFrame) -> DataFrame:
+    """``cast_measures``, plus ``malformed_columns``: the names of those that held bad text."""
+    typed = cast_measures(rows.withColumn("as_text", F.struct(*_PARSERS)))
+    names = [F.when(is_malformed(name, F.col("as_text")), name) for name in _PARSERS]
+    return typed.withColumn("malformed_columns", F.array_compact(F.array(*names))).drop("as_text")
+
+
+def is_malformed(name: str, as_text: Column) -> Column:
+    """Whether a cast column is null although its field in the struct ``as_text`` is not blank."""
+    return F.col(name).isNull() & ~is_blank(as_text[name])
+
+
 def refuse_short_lines(rows: DataFrame) -> DataFrame:
     """The same rows, but the job fails as soon as one of them is marked in ``SHORT_LINE``."""
     short_line = F.col(SHORT_LINE)

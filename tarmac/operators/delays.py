@@ -194,13 +194,14 @@ def delay_rollup(flights: DataFrame) -> DataFrame:
     """
     keys = _GRAINS["carrier_month"]
     dated = flights.withColumns({"year": F.year("fl_date"), "month": F.month("fl_date")})
+    is_grouped = F.array(*[F.grouping(key) == 0 for key in keys])
     levels = (
         totals_by(dated, keys, REPORTED)
         .groupingSets(list(_GRAINS.values()), *keys)
-        .agg(F.array(*[F.grouping(key) == 0 for key in keys]).alias("by"), *named(combined_totals()))
+        .agg(is_grouped.alias("is_grouped"), *named(combined_totals()))
     )
     grains = [
-        F.when(F.col("by") == F.lit([key in grouped for key in keys]), grain)
+        F.when(F.col("is_grouped") == F.lit([key in grouped for key in keys]), grain)
         for grain, grouped in _GRAINS.items()
     ]
     figures = departure_figures(_columns(levels))

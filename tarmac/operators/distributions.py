@@ -40,7 +40,8 @@ def arrival_histogram(
 ) -> DataFrame:
     """Each carrier's arrivals by band of delay, with the band's share and the share up to it."""
     band = band_start(F.col("arr_delay"), width, lowest, highest).alias("band_start")
-    counts = flights.where(has_arrival()).groupBy(CARRIER, band).agg(F.count("*").alias("n_flights"))
+    arrivals = flights.where(has_arrival())
+    counts = arrivals.groupBy(CARRIER, band).agg(F.count("*").alias("n_flights"))
     carrier = Window.partitionBy(CARRIER)
     n_all = F.sum("n_flights").over(carrier)
     n_up_to = F.sum("n_flights").over(carrier.orderBy("band_start"))

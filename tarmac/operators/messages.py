@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.arithmetic import ratio
+from tarmac.functions.arithmetic import percent, ratio
 from tarmac.functions.clock import floor_div, micros, micros_between, period_number, utc_date
 from tarmac.functions.status import is_late
 from tarmac.schema import FLIGHT_KEY
@@ -47,6 +47,22 @@ def with_lag(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFra
     return messages.withColumns({"lag_seconds": lag, "is_late": is_sent_late(late_after)})
 
 
+def feed_health(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
+    """Per event day and type: the messages, their repeated deliveries, and how late they came."""
+    distinct = messages.groupBy("message_id", "event_type", "event_time", "sent_at").count()
+    return (
+        with_lag(distinct, late_after)
+        .groupBy(utc_date("event_time").alias("event_date"), "event_type")
+        .agg(
+            F.count("*").alias("n_messages"),
+            (F.sum("count") - F.count("*")).alias("n_repeats"),
+            F.avg("lag_seconds").alias("lag_seconds_mean"),
+            F.max("lag_seconds").alias("lag_seconds_max"),
+            percent(F.count_if("is_late"), F.count("*")).alias("late_pct"),
+        )
+    )
+
+
 def reconcile(messages: DataFrame, flights: DataFrame) -> DataFrame:
     """Check each flight's last arrival message against the monthly records.
 
@@ -110,7 +126,7 @@ def window_totals(
     departures: DataFrame, length: timedelta = WINDOW_LENGTH, step: timedelta = WINDOW_STEP
 ) -> DataFrame:
     """The state of the sliding windows: totals of distinct departure messages per airport."""
-    window = F.window("event_time", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
+    window = F.window("event_time", *[f"{micros(span)} microseconds" for span in (length, step)])
     return (
         departures.groupBy("origin", window)
         .agg(

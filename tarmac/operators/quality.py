@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.arithmetic import named, percent, sum_of
+from tarmac.functions.arithmetic import any_of, named, percent, sum_of
 from tarmac.functions.status import flag_set, is_cancelled, is_completed, is_late
 from tarmac.functions.text import csv_fields, is_blank, parse_decimal, unquote
-from tarmac.operators.curation import cast_measures
+from tarmac.operators.curation import cast_measures, is_malformed
 from tarmac.schema import (
     CARRIER,
     CARRIER_MONTH,
@@ -18,6 +18,7 @@ from tarmac.schema import (
     FLIGHT_KEY,
     MEASURES,
     RAW_COLUMNS,
+    ROUTE,
 )
 from tarmac.sources.raw_files import IRREGULAR_LINE, parse_record
 from tarmac.sources.scratch import materialize
@@ -32,11 +33,10 @@ def check_lines(record_lines: DataFrame) -> DataFrame:
     """
     parsed = record_lines.withColumn("record", parse_record(F.col("line")))
     typed = cast_measures(parsed.select("*", *[f"record.{name}" for name in CURATED_COLUMNS]))
-    faults = [
-        F.when(condition, F.array(F.lit(reason), F.lit(column_name)))
-        for reason, column_name, condition in _faults()
-    ]
-    return typed.withColumn("fault", F.get(F.array_compact(F.array(*faults)), 0)).select(
+    faults = list(_faults())
+    found = [F.when(applies, F.array(F.lit(reason), F.lit(at))) for reason, at, applies in faults]
+    is_bad = any_of(applies for _, _, applies in faults)
+    return typed.withColumn("fault", F.when(is_bad, F.array_compact(F.array(*found))[0])).select(
         *record_lines.columns,
         *CURATED_COLUMNS,
         F.col("fault")[0].alias("reason"),
@@ -51,7 +51,7 @@ def _faults() -> Iterator[tuple[str, str | None, Column]]:
     for name in ("month", CARRIER, *FLAGS):
         yield "missing_value", name, is_blank(text[name])
     for name in ("month", *MEASURES):
-        yield "malformed_number", name, F.col(name).isNull() & ~is_blank(text[name])
+        yield "malformed_number", name, is_malformed(name, text)
     yield "out_of_range", "month", ~F.col("month").between(1, 12)
     for flag in FLAGS:
         yield "out_of_range", flag, (F.col(flag) != 0) & (F.col(flag) != 1)
@@ -67,8 +67,7 @@ def profile_columns(record_lines: DataFrame) -> DataFrame:
     fields = record_lines.select(
         F.posexplode(csv_fields(F.col("line"))).alias("field_no", "field"), F.lit(1).alias("n")
     ).where(F.col("field_no") < n_columns)
-    # Every line has a first field, so that column's count is the number of records. The weightless
-    # rows give a column its row in the profile even if no line reaches it.
+    # These weightless rows give a column its place in the profile even if no line reaches it.
     every_column = record_lines.sparkSession.range(n_columns, numPartitions=1).select(
         F.col("id").cast("int").alias("field_no"), F.lit("").alias("field"), F.lit(0).alias("n")
     )
@@ -87,14 +86,13 @@ def profile_columns(record_lines: DataFrame) -> DataFrame:
         F.min("number").alias("min_number"),
         F.max("number").alias("max_number"),
     )
-    profile = per_column.agg(
-        F.max("n_present").alias("n_records"), F.collect_list(F.struct("*")).alias("columns")
-    ).select("n_records", F.inline("columns"))
-    return profile.select(
+    # Every line has a first field, so the greatest of the 27 counts is the number of records.
+    n_records = F.max("n_present").over(Window.partitionBy())
+    return per_column.select(
         "field_no",
         F.get(F.lit(list(RAW_COLUMNS)), F.col("field_no")).alias("column_name"),
         "n_filled",
-        (F.col("n_records") - F.col("n_filled")).alias("n_empty"),
+        (n_records - F.col("n_filled")).alias("n_empty"),
         "n_distinct",
         "max_length",
         "n_numeric",
@@ -134,6 +132,31 @@ def audit_rules(flights: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Carrier and airport codes that are ``unlisted`` in their table, or listed but ``unused``.
+
+    ``n_uses`` counts a code's appearances in the flights, as origin and as destination.
+    """
+
+    def code(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("code"))
+
+    of_flight = F.array(code("carrier", CARRIER), *[code("airport", end) for end in ROUTE])
+    used = flights.select(F.explode(of_flight).alias("entry")).groupBy("entry").count()
+    listed = carriers.select(code("carrier", CARRIER).alias("entry")).union(
+        airports.select(code("airport", "airport_code"))
+    )
+    return (
+        used.join(listed.withColumn("is_listed", F.lit(True)), "entry", "full")
+        .where(F.col("count").isNull() | F.col("is_listed").isNull())
+        .select(
+            "entry.*",
+            F.when(F.col("is_listed"), "unused").otherwise("unlisted").alias("problem"),
+            F.zeroifnull("count").alias("n_uses"),
+        )
+    )
+
+
 def deduplicate(flights: DataFrame) -> DataFrame:
     """One record per flight key: the fullest, and among equally full ones the greatest.
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import band_start, named, percent, ratio, sum_of
+from tarmac.functions.clock import scheduled_minute
 from tarmac.functions.status import cause_minutes, is_completed, is_late
-from tarmac.schema import CARRIER, CAUSES
+from tarmac.schema import CARRIER, CAUSES, ROUTE
 
 ROTATION = ("tail_num", "fl_date")
 LEG = (*ROTATION, "crs_dep_time")
@@ -48,6 +49,33 @@ def inbound_delay_effect(flights: DataFrame) -> DataFrame:
     )
 
 
+def turnaround_slack(flights: DataFrame) -> DataFrame:
+    """How well scheduled time on the ground absorbs a late inbound flight, per carrier.
+
+    A turn is a leg that leaves from where the leg before it landed. ``ground_band`` is its
+    scheduled minutes on the ground in steps of 15, and ``absorbed_pct`` is the share of the turns
+    with a late inbound flight that still left on time.
+    """
+    lands_at = scheduled_minute() + F.col("crs_elapsed_time")
+    arrival = F.struct("dest", "arr_delay", lands_at.alias("minute"))
+    turns = (
+        legs(flights, CARRIER, *ROUTE, "dep_delay", "arr_delay", "crs_elapsed_time")
+        .withColumn("inbound", F.lag(arrival).over(_in_rotation()))
+        .withColumn("ground_minutes", scheduled_minute() - F.col("inbound.minute"))
+        .where(F.col("inbound.dest") == F.col("origin"))
+        .dropna(subset=["ground_minutes", "dep_delay"])
+    )
+    band = band_start(F.col("ground_minutes"), width=15, lowest=0, highest=180)
+    inbound_late = is_late("inbound.arr_delay")
+    n_absorbed = F.count_if(inbound_late & ~is_late("dep_delay"))
+    return turns.groupBy(CARRIER, band.alias("ground_band")).agg(
+        F.count("*").alias("n_turns"),
+        F.avg("dep_delay").alias("dep_delay_mean"),
+        F.count_if(inbound_late).alias("n_inbound_late"),
+        percent(n_absorbed, F.count_if(inbound_late)).alias("absorbed_pct"),
+    )
+
+
 def delay_chains(flights: DataFrame) -> DataFrame:
     """Each leg that started a run of late-aircraft delay, and what the following legs inherited."""
     has_predecessor = F.row_number().over(_in_rotation()) > 1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.arithmetic import percent, ratio
+from tarmac.functions.arithmetic import band_start, percent, ratio
 from tarmac.functions.status import has_arrival, is_completed, is_late
 from tarmac.operators.ordering import highest_first, run_id, top_k_per_group
 from tarmac.schema import CARRIER, ROUTE
@@ -49,6 +49,7 @@ def route_adjusted_delay(flights: DataFrame) -> DataFrame:
 
     compared = F.when(peer_delay.isNotNull(), n).otherwise(0)
     n_compared = F.sum(compared)
+    n_worse = F.sum(F.when(delay > peer_delay, n).otherwise(0))
     return (
         counts.withColumn("peer_delay", ratio(of_peers(n * delay), of_peers(n)))
         .groupBy(CARRIER)
@@ -57,7 +58,60 @@ def route_adjusted_delay(flights: DataFrame) -> DataFrame:
             n_compared.alias("n_compared"),
             ratio(F.sum(compared * delay), n_compared).alias("own_delay_mean"),
             ratio(F.sum(compared * peer_delay), n_compared).alias("peer_delay_mean"),
-            percent(F.sum(F.when(delay > peer_delay, n).otherwise(0)), n_compared).alias("worse_pct"),
+            percent(n_worse, n_compared).alias("worse_pct"),
+        )
+    )
+
+
+def delay_change_split(flights: DataFrame) -> DataFrame:
+    """Split each carrier's change in mean arrival delay since the month before into two parts.
+
+    ``performance_effect`` is what came from doing better or worse on routes flown in both months,
+    at this month's volumes. ``mix_effect`` is the rest: flying other routes, or the same ones in
+    other proportions.
+    """
+
+    def change_since_last_month(mean: str, *group: str) -> Column:
+        history = Window.partitionBy(*group).orderBy("month_start")
+        follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+        return F.when(follows_on, F.col(mean) - F.lag(mean).over(history))
+
+    n_flights = F.sum("n")
+    return (
+        flights.where(has_arrival())
+        .groupBy(CARRIER, *ROUTE, F.trunc("fl_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n"), F.sum("arr_delay").alias("minutes"))
+        .withColumn("route_mean", F.col("minutes") / F.col("n"))
+        .withColumn("added", F.col("n") * change_since_last_month("route_mean", CARRIER, *ROUTE))
+        .groupBy(CARRIER, "month_start")
+        .agg(
+            n_flights.alias("n_flights"),
+            (F.sum("minutes") / n_flights).alias("arr_delay_mean"),
+            (F.zeroifnull(F.sum("added")) / n_flights).alias("performance_effect"),
+        )
+        .withColumn("mean_change", change_since_last_month("arr_delay_mean", CARRIER))
+        .where(F.col("mean_change").isNotNull())
+        .withColumn("mix_effect", F.col("mean_change") - F.col("performance_effect"))
+    )
+
+
+def airborne_recovery(flights: DataFrame) -> DataFrame:
+    """How much delay each carrier makes up on the way, by distance in steps of 250 miles.
+
+    Large gains point to padded schedules. ``recovered_pct`` is the share of late departures that
+    still arrived on time.
+    """
+    band = band_start(F.col("distance"), width=250, lowest=0, highest=2500)
+    left_late = is_late("dep_delay")
+    n_recovered = F.count_if(left_late & ~is_late("arr_delay"))
+    return (
+        flights.where(has_arrival() & F.col("dep_delay").isNotNull())
+        .groupBy(CARRIER, band.alias("distance_band"))
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.avg(F.col("dep_delay") - F.col("arr_delay")).alias("minutes_gained_mean"),
+            F.count_if(left_late).alias("n_left_late"),
+            percent(n_recovered, F.count_if(left_late)).alias("recovered_pct"),
         )
     )
 

@@ -40,7 +40,8 @@ def validate_lines(lines: DataFrame, output_dir: str) -> Validated:
         curated.write_store(rows.where(~is_bad), clean_dir, StoreFormat.PARQUET, overwrite=True)
         bad = rows.where(is_bad).select("file_name", "line_no", "reason", "column_name", "line")
         quarantine = write_and_reload(bad, f"{output_dir}/{QUARANTINE_FOLDER}", overwrite=True)
-    return Validated(curated.read_store(lines.sparkSession, clean_dir, StoreFormat.PARQUET), quarantine)
+    clean = curated.read_store(lines.sparkSession, clean_dir, StoreFormat.PARQUET)
+    return Validated(clean, quarantine)
 
 
 def validate_folder(spark: SparkSession, input_dir: str, output_dir: str) -> Validated:

@@ -33,25 +33,30 @@ class FlightStore:
         self.path = path
         self._spark = spark
         self._table = VersionedTable(spark, f"{path}/flights", day_column="fl_date")
+        self._accepted = Location(spark, f"{path}/accepted")
+        self._rejected = Location(spark, f"{path}/rejected")
 
     def create_if_missing(self, flights: DataFrame) -> None:
         """Start the store as a copy of these flights, unless it exists."""
         if not self._table.version:
             self._table.replace(changes.track(flights))
 
-    def file(self, corrections: DataFrame) -> None:
-        """Record a delivery, setting aside the corrections that are neither upsert nor delete."""
-        number = max(self._deliveries("accepted"), default=0) + 1
-        for part, select in (("rejected", changes.rejected), ("accepted", changes.accepted)):
-            folder = f"{self.path}/{part}/delivery={number}"
-            select(corrections).write.parquet(folder, mode="overwrite")
+    def file(self, corrections: DataFrame, label: str | None = None) -> None:
+        """Record a delivery, setting aside the corrections that are neither upsert nor delete.
+
+        What is set aside under a ``label`` replaces what an earlier attempt left under it.
+        """
+        number = max(self._deliveries(), default=0) + 1
+        rejected_dir = f"{self._rejected.uri}/delivery={label or number}"
+        changes.rejected(corrections).write.parquet(rejected_dir, mode="overwrite")
+        changes.accepted(corrections).write.parquet(f"{self._accepted.uri}/delivery={number}")
 
     def merge(self) -> None:
         """Upsert into and delete from the table as the unmerged deliveries say."""
         deliveries = self._unmerged()
         if not deliveries:
             return
-        corrections = self._read_deliveries("accepted", deliveries)
+        corrections = self._read_accepted(deliveries)
         days = distinct_days(corrections, "fl_date")
         stored = self._table.read(days)
         with materialized(changes.standing_after(stored, corrections)) as standing:
@@ -61,13 +66,14 @@ class FlightStore:
         """The corrected flights, with the ``correction_id`` of those that were upserted."""
         tracked = self._table.read()
         if deliveries := self._unmerged():
-            standing = changes.standing_after(tracked, self._read_deliveries("accepted", deliveries))
+            standing = changes.standing_after(tracked, self._read_accepted(deliveries))
             tracked = changes.overlay(tracked, materialize(standing))
         return changes.live_flights(tracked)
 
     def read_rejected(self) -> DataFrame:
         """The corrections that were set aside, each once however often it was delivered."""
-        rejected = self._read_deliveries("rejected", self._deliveries("rejected"))
+        folders = self._rejected.partition_names()
+        rejected = read_folders(self._spark, self._rejected.uri, folders, CORRECTIONS)
         return rejected.dropDuplicates(["correction_id"])
 
     def table_bytes(self) -> int:
@@ -76,20 +82,18 @@ class FlightStore:
 
     def unmerged_bytes(self) -> int:
         """The size of the deliveries that wait to be merged."""
-        accepted = Location(self._spark, f"{self.path}/accepted")
-        return sum((accepted / f"delivery={number}").total_bytes() for number in self._unmerged())
+        return sum((self._accepted / f"delivery={n}").total_bytes() for n in self._unmerged())
 
-    def _deliveries(self, part: str) -> list[int]:
-        names = Location(self._spark, f"{self.path}/{part}").child_names()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("delivery="))
+    def _deliveries(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self._accepted.partition_names())
 
     def _unmerged(self) -> list[int]:
-        merged = self._table.last_batch
-        return [number for number in self._deliveries("accepted") if merged is None or number > merged]
+        merged = self._table.last_batch or 0
+        return [number for number in self._deliveries() if number > merged]
 
-    def _read_deliveries(self, part: str, deliveries: list[int]) -> DataFrame:
+    def _read_accepted(self, deliveries: list[int]) -> DataFrame:
         folders = [f"delivery={number}" for number in deliveries]
-        return read_folders(self._spark, f"{self.path}/{part}", folders, CORRECTIONS)
+        return read_folders(self._spark, self._accepted.uri, folders, CORRECTIONS)
 
 
 def merge_corrections(store: FlightStore, corrections: DataFrame) -> None:

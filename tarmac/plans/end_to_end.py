@@ -46,7 +46,9 @@ def run_end_to_end(
     def ingest() -> DataFrame:
         if StoreFormat(store_format) is StoreFormat.PARQUET:
             return ingest_by_name(spark, input_dir, store_dir, n_files, strict=strict)
-        return ingest_by_position(spark, input_dir, store_dir, n_files, strict=strict, overwrite=True)
+        return ingest_by_position(
+            spark, input_dir, store_dir, n_files, strict=strict, overwrite=True
+        )
 
     store = _run_stage(ingest, retries, retry_wait_seconds)
 

@@ -34,6 +34,7 @@ def load_new_files(
     spark: SparkSession, input_dir: str, table_dir: str, *, strict: bool = False
 ) -> int:
     """Append the folder's ``*.csv`` files that are not in the manifest; return how many."""
+    require_apart(spark, input_dir, table_dir)
     run = _completed_runs(spark, table_dir) + 1
     files = raw_files.list_files(spark, input_dir)
     # The listing is fixed here, so a file that lands meanwhile is neither loaded nor recorded. It
@@ -96,11 +97,12 @@ def _completion_mark(spark: SparkSession, table_dir: str, run: int) -> Location:
 
 
 def _completed_runs(spark: SparkSession, table_dir: str) -> int:
-    names = Location(spark, f"{table_dir}/manifest").child_names()
-    begun = sum(name.startswith("load_run=") for name in names)
+    begun = len(Location(spark, f"{table_dir}/manifest").partition_names())
     return begun if not begun or _completion_mark(spark, table_dir, begun).exists() else begun - 1
 
 
-def _read_completed(spark: SparkSession, table_dir: str, part: str, schema: StructType) -> DataFrame:
+def _read_completed(
+    spark: SparkSession, table_dir: str, part: str, schema: StructType
+) -> DataFrame:
     runs = range(1, _completed_runs(spark, table_dir) + 1)
     return read_folders(spark, f"{table_dir}/{part}", [f"load_run={run}" for run in runs], schema)

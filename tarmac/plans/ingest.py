@@ -98,14 +98,16 @@ def _store_usable_rows(
     if strict:
         fields = curation.refuse_short_lines(fields)
     with cached(curation.cast_measures(fields.drop("file_name"), strict)) as rows:
-        curated.write_store(curation.usable_rows(rows), output_dir, store_format, n_files, overwrite)
+        flights = curation.usable_rows(rows)
+        curated.write_store(flights, output_dir, store_format, n_files, overwrite)
         curated.write_short_lines(curation.short_lines(rows), output_dir)
     return curated.read_store(fields.sparkSession, output_dir, store_format)
 
 
 def union_monthly_files(spark: SparkSession, input_dir: str, pattern: str = "*") -> DataFrame:
     """One typed table, with ``file_name``, from files whose columns differ in order and choice."""
-    return curation.cast_measures(raw_files.read_aligned(spark, input_dir, CURATED_COLUMNS, pattern))
+    fields = raw_files.read_aligned(spark, input_dir, CURATED_COLUMNS, pattern)
+    return curation.cast_measures(fields)
 
 
 def export_text(rows: DataFrame, output_dir: str, *, overwrite: bool = False) -> DataFrame:

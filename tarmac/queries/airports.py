@@ -16,7 +16,8 @@ WITH figures AS (
 ),
 ranks AS (
     SELECT origin, row_number() OVER (ORDER BY dep_delay_mean DESC, origin) AS overall,
-           row_number() OVER (PARTITION BY state_abr ORDER BY dep_delay_mean DESC, origin) AS in_state
+           row_number() OVER (PARTITION BY state_abr ORDER BY dep_delay_mean DESC, origin)
+               AS in_state
     FROM figures WHERE n_departures > 500
 )
 SELECT figures.*, overall::INTEGER AS rank,
@@ -33,7 +34,8 @@ def airport_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AIRPORT_DISRUPTION_SPELLS_SQL = """
 WITH days AS (
-    SELECT origin, fl_date, count(*) AS n, count(*) FILTER (cancelled = 1 OR dep_delay >= 15) AS bad,
+    SELECT origin, fl_date, count(*) AS n,
+           count(*) FILTER (cancelled = 1 OR dep_delay >= 15) AS bad,
            coalesce(sum(weather_delay), 0) AS weather
     FROM flights GROUP BY ALL
 ),

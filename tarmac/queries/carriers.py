@@ -21,7 +21,8 @@ FROM flights LEFT JOIN carriers USING (op_unique_carrier) GROUP BY ALL
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One named line per carrier: size, punctuality, cancellations, diversions and spread."""
-    return carriers.scorecard(read_flights(spark, data_dir), read_table(spark, data_dir, "carriers"))
+    names = read_table(spark, data_dir, "carriers")
+    return carriers.scorecard(read_flights(spark, data_dir), names)
 
 
 MONTHLY_CARRIER_RANKING_SQL = f"""
@@ -189,6 +190,51 @@ def worst_routes_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.worst_routes(read_flights(spark, data_dir))
 
 
+DELAY_CHANGE_SPLIT_SQL = f"""
+WITH arrivals AS (SELECT *, date_trunc('month', fl_date)::DATE AS month_start FROM {sql.ARRIVALS}),
+shifted AS (
+    SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM arrivals
+),
+by_route AS (
+    SELECT op_unique_carrier, month_start, origin, dest, avg(arr_delay) AS route_before
+    FROM shifted GROUP BY ALL
+),
+by_carrier AS (
+    SELECT op_unique_carrier, month_start, avg(arr_delay) AS carrier_before
+    FROM shifted GROUP BY ALL
+)
+SELECT op_unique_carrier, month_start, count(*) AS n_flights, avg(arr_delay) AS arr_delay_mean,
+       avg(coalesce(arr_delay - route_before, 0)) AS performance_effect,
+       avg(arr_delay - carrier_before) AS mean_change,
+       avg(coalesce(route_before, arr_delay) - carrier_before) AS mix_effect
+FROM arrivals
+JOIN by_carrier USING (op_unique_carrier, month_start)
+LEFT JOIN by_route USING (op_unique_carrier, month_start, origin, dest)
+GROUP BY ALL
+"""
+
+
+def delay_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a carrier's mean delay moved since last month: its performance, or its mix of routes."""
+    return routes.delay_change_split(read_flights(spark, data_dir))
+
+
+AIRBORNE_RECOVERY_SQL = f"""
+SELECT op_unique_carrier,
+       if(distance IS NULL, NULL, least(greatest(floor(distance / 250) * 250, 0), 2500))::INTEGER
+           AS distance_band,
+       count(*) AS n_flights, avg(dep_delay - arr_delay) AS minutes_gained_mean,
+       count(*) FILTER (dep_delay >= 15) AS n_left_late,
+       avg(if(arr_delay < 15, 100, 0)) FILTER (dep_delay >= 15) AS recovered_pct
+FROM {sql.ARRIVALS} WHERE dep_delay IS NOT NULL GROUP BY ALL
+"""
+
+
+def airborne_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each carrier makes up between leaving and arriving, by distance."""
+    return routes.airborne_recovery(read_flights(spark, data_dir))
+
+
 CHRONICALLY_LATE_FLIGHTS_SQL = """
 WITH chronic AS (
     SELECT op_unique_carrier, op_carrier_fl_num, origin, dest,

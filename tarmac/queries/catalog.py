@@ -44,6 +44,6 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql(query: Query) -> str | None:
+def sql_of(query: Query) -> str | None:
     """The SQL that states the query's result, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -9,7 +9,7 @@ from tarmac.queries import sql_fragments as sql
 from tarmac.queries.inputs import download_folder
 from tarmac.schema import CURATED_COLUMNS, MEASURES, RAW_COLUMNS
 from tarmac.sources import raw_files
-from tarmac.sources.line_archive import csv_record_lines, restore_folder
+from tarmac.sources.line_archive import archive_folder, csv_record_lines
 from tarmac.sources.scratch import scratch_path
 from tarmac.sources.tables import read_table
 
@@ -45,9 +45,18 @@ SCAN_TEXT_GLOB_SQL = "SELECT file_name, line FROM ontime_lines WHERE ends_with(f
 
 def scan_text_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the download folder's ``*.csv`` files, and none of its other files."""
-    lines = read_table(spark, data_dir, "ontime_lines")
-    downloads = restore_folder(lines, scratch_path(spark, "downloads"), repeat_header=False)
-    return raw_files.read_lines(spark, downloads)
+    return raw_files.read_lines(spark, download_folder(spark, data_dir, repeat_header=False))
+
+
+ARCHIVE_RAW_FILES_SQL = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no, line
+FROM ontime_lines
+"""
+
+
+def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A download folder as a table of numbered lines, the form in which it is archived."""
+    return archive_folder(spark, download_folder(spark, data_dir, repeat_header=False))
 
 
 PROJECT_BY_NAME_SQL = f"SELECT {sql.CURATED} FROM {sql.RAW_RECORDS}"
@@ -131,7 +140,9 @@ def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_RAW_COLUMNS_SQL = f"""
 WITH records AS {sql.RAW_RECORDS},
 names (field_no, column_name) AS (VALUES {sql.each("({i} - 1, '{c}')", RAW_COLUMNS)}),
-cells AS (SELECT generate_subscripts(fields, 1) - 1 AS field_no, unnest(fields) AS cell FROM records)
+cells AS (
+    SELECT generate_subscripts(fields, 1) - 1 AS field_no, unnest(fields) AS cell FROM records
+)
 SELECT names.field_no, column_name, count(cell) AS n_filled,
        (SELECT count(*) FROM records) - count(cell) AS n_empty,
        count(DISTINCT cell) AS n_distinct, max(length(cell))::INTEGER AS max_length,

@@ -7,9 +7,12 @@ from tarmac.sources.scratch import scratch_path
 from tarmac.sources.tables import read_table
 
 
-def download_folder(spark: SparkSession, data_dir: str, table: str = "ontime_lines") -> str:
-    """The download folder whose lines the table holds."""
-    return restore_folder(read_table(spark, data_dir, table), scratch_path(spark, "downloads"))
+def download_folder(
+    spark: SparkSession, data_dir: str, table: str = "ontime_lines", repeat_header: bool = True
+) -> str:
+    """The download folder whose lines the table holds (see ``restore_folder``)."""
+    lines, folder = read_table(spark, data_dir, table), scratch_path(spark, "downloads")
+    return restore_folder(lines, folder, repeat_header=repeat_header)
 
 
 def text_store_folder(spark: SparkSession, data_dir: str) -> str:

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has worked off its table, and what it has stored by then."""
+"""What each streaming job has stored once it has worked off its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +58,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "flight_messages")
 
 
-STREAM_ARCHIVE_MESSAGES_SQL = """
-SELECT DISTINCT message_id, event_type, make_timestamp(epoch_us(event_time))::DATE AS event_date,
-       floor((epoch_us(sent_at) - epoch_us(event_time)) / 1e6)::BIGINT AS lag_seconds,
-       sent_at > event_time + INTERVAL 2 HOUR AS is_late
+STREAM_ARCHIVE_MESSAGES_SQL = f"""
+SELECT DISTINCT message_id, event_type, {sql.EVENT_DATE} AS event_date,
+       {sql.LAG_SECONDS} AS lag_seconds, {sql.SENT_LATE} AS is_late
 FROM flight_messages
 """
 
@@ -76,7 +75,8 @@ def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ASSEMBLE_FLIGHTS_SQL = f"""
 WITH standing AS (
-    SELECT * FROM flight_messages WHERE event_type IN ('departed', 'arrived', 'cancelled', 'diverted')
+    SELECT * FROM flight_messages
+    WHERE event_type IN ('departed', 'arrived', 'cancelled', 'diverted')
     QUALIFY row_number() OVER (PARTITION BY {sql.KEY}, event_type
                                ORDER BY sent_at DESC, message_id DESC) = 1
 )
@@ -99,12 +99,12 @@ def stream_assemble_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_flight_records(spark, table_dir)
 
 
-STREAM_AIRPORT_DELAY_WINDOWS_SQL = """
+STREAM_AIRPORT_DELAY_WINDOWS_SQL = f"""
 WITH windowed AS (
     SELECT *, to_timestamp((floor(epoch(event_time) / 900) - unnest([0, 1, 2, 3])) * 900)
                   AS window_start
     FROM (SELECT DISTINCT * FROM flight_messages)
-    WHERE event_type = 'departed' AND sent_at <= event_time + INTERVAL 2 HOUR
+    WHERE event_type = 'departed' AND NOT {sql.SENT_LATE}
 )
 SELECT origin, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_departures,
        count(*) FILTER (delay_minutes >= 15) AS n_late,

@@ -1,4 +1,4 @@
-"""The counts, sums and selections behind the published figures, for tracing a number to its source."""
+"""The counts, sums and selections behind the published figures, for tracing a number back."""
 
 from collections.abc import Sequence
 
@@ -84,7 +84,9 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.status_counts(read_flights(spark, data_dir))
 
 
-NET_FLIGHT_COUNT_SQL = f"SELECT op_unique_carrier, n_flights FROM ({sql.carriers_reported('flights')})"
+NET_FLIGHT_COUNT_SQL = f"""
+SELECT op_unique_carrier, n_flights FROM ({sql.carriers_reported("flights")})
+"""
 
 
 def net_flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,7 @@ SELECT op_unique_carrier, population, n_attributed FROM ({DELAY_TOTALS_SQL})
 
 
 def attributed_flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's flights with causes, the divisor of its cause means, under both populations."""
+    """The divisor of each carrier's cause means, under both populations."""
     totals = delays.delay_totals(read_flights(spark, data_dir))
     return totals.select(CARRIER, "population", "n_attributed")
 
@@ -195,8 +197,7 @@ def derive_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GUARDED_RATIO_SQL = f"""
-SELECT month, op_unique_carrier,
-       {sql.each("if(bool_or(given), sum({c}) FILTER (given) / count_if(given), 0) AS {c}_mean", CAUSES)}
+SELECT month, op_unique_carrier, {sql.FILLED_CAUSE_MEANS}
 FROM (SELECT *, {sql.ATTRIBUTED} AS given FROM flights) GROUP BY ALL
 """
 

@@ -19,8 +19,8 @@ MONTHLY_DELAY_REPORTED_SQL = sql.monthly_reported("flights")
 
 def monthly_delay_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly departure delay and cancellation rate of AA and DL, over every reported delay."""
-    output_dir = scratch_path(spark, "monthly_delay")
-    return publish.publish_monthly_delay(read_flights(spark, data_dir), output_dir, REPORTED_EDITION)
+    flights, output_dir = read_flights(spark, data_dir), scratch_path(spark, "monthly_delay")
+    return publish.publish_monthly_delay(flights, output_dir, REPORTED_EDITION)
 
 
 MONTHLY_DELAY_OPERATED_SQL = sql.monthly_operated("flights")
@@ -28,8 +28,8 @@ MONTHLY_DELAY_OPERATED_SQL = sql.monthly_operated("flights")
 
 def monthly_delay_operated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly departure delay and cancellation rate of AA and DL, without cancelled delays."""
-    output_dir = scratch_path(spark, "monthly_delay")
-    return publish.publish_monthly_delay(read_flights(spark, data_dir), output_dir, OPERATED_EDITION)
+    flights, output_dir = read_flights(spark, data_dir), scratch_path(spark, "monthly_delay")
+    return publish.publish_monthly_delay(flights, output_dir, OPERATED_EDITION)
 
 
 CARRIER_RANKING_REPORTED_SQL = sql.top_ten(sql.carriers_reported("flights"))
@@ -119,7 +119,8 @@ def run_end_to_end_operated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORT_MONTHLY_TREND_SQL = f"""
 WITH points AS (
-    SELECT *, (row_number() OVER (PARTITION BY op_unique_carrier ORDER BY month))::INTEGER AS point_no
+    SELECT *,
+           (row_number() OVER (PARTITION BY op_unique_carrier ORDER BY month))::INTEGER AS point_no
     FROM ({MONTHLY_DELAY_REPORTED_SQL})
 )
 SELECT 'dep_delay_mean' AS metric, op_unique_carrier, month, point_no, dep_delay_mean AS value
@@ -152,7 +153,9 @@ def report_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.delay_ranking(_reloaded_ranking(spark, data_dir))
 
 
-_SEGMENT = "SELECT rank, op_unique_carrier, '{c}' AS cause, {i} AS cause_order, {c} AS mean FROM bars"
+_SEGMENT = """
+    SELECT rank, op_unique_carrier, '{c}' AS cause, {i} AS cause_order, {c} AS mean FROM bars
+"""
 REPORT_CAUSE_BREAKDOWN_SQL = f"""
 WITH bars AS ({sql.numbered(CARRIER_RANKING_REPORTED_SQL)})
 SELECT *, sum(coalesce(mean, 0)) OVER (PARTITION BY rank ORDER BY cause_order) AS stack_end

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators import corrections as changes
 from tarmac.operators import messages, quality
 from tarmac.plans import cleaning, corrections
 from tarmac.queries import sql_fragments as sql
@@ -40,6 +41,28 @@ def audit_flight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_rules(read_flights(spark, data_dir))
 
 
+UNMATCHED_CODES_SQL = """
+WITH uses AS (
+    SELECT 'carrier' AS kind, op_unique_carrier AS code FROM flights
+    UNION ALL SELECT 'airport', unnest([origin, dest]) FROM flights
+),
+listed AS (
+    SELECT 'carrier' AS kind, op_unique_carrier AS code FROM carriers
+    UNION ALL SELECT 'airport', airport_code FROM airports
+)
+SELECT kind, code, 'unlisted' AS problem, count(*) AS n_uses
+FROM uses ANTI JOIN listed USING (kind, code) GROUP BY kind, code
+UNION ALL
+SELECT kind, code, 'unused', 0 FROM listed ANTI JOIN uses USING (kind, code)
+"""
+
+
+def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that the flights use but the carrier and airport tables lack, and the reverse."""
+    lookups = [read_table(spark, data_dir, name) for name in ("carriers", "airports")]
+    return quality.unmatched_codes(read_flights(spark, data_dir), *lookups)
+
+
 DEDUPLICATE_FLIGHTS_SQL = f"""
 SELECT *, count(*) OVER flight AS n_copies, count(DISTINCT flights) OVER flight AS n_versions
 FROM flights
@@ -54,7 +77,36 @@ QUALIFY row_number() OVER (
 
 def deduplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record per flight, with how many copies and versions of it were reported."""
-    return cleaning.write_deduplicated(read_flights(spark, data_dir), scratch_path(spark, "flights"))
+    output_dir = scratch_path(spark, "flights")
+    return cleaning.write_deduplicated(read_flights(spark, data_dir), output_dir)
+
+
+CORRECTION_EFFECTS_SQL = f"""
+WITH filed AS (
+    SELECT DISTINCT *, coalesce(change_type, '') IN ('upsert', 'delete') AS accepted
+    FROM flight_corrections
+),
+judged AS (
+    SELECT filed.*, reported IS NOT NULL AS known,
+           accepted AND row_number() OVER (PARTITION BY {sql.KEY}, accepted
+                                           ORDER BY filed_at DESC, correction_id DESC) = 1 AS stands
+    FROM filed
+    LEFT JOIN (SELECT DISTINCT {sql.KEY}, true AS reported FROM flights) USING ({sql.KEY})
+)
+SELECT op_unique_carrier, count(*) AS n_filed, count(*) FILTER (NOT accepted) AS n_rejected,
+       count(*) FILTER (accepted AND NOT stands) AS n_superseded,
+       count(*) FILTER (stands AND change_type = 'upsert' AND known) AS n_updates,
+       count(*) FILTER (stands AND change_type = 'upsert' AND NOT known) AS n_inserts,
+       count(*) FILTER (stands AND change_type = 'delete' AND known) AS n_deletes,
+       count(*) FILTER (stands AND change_type = 'delete' AND NOT known) AS n_void
+FROM judged GROUP BY ALL
+"""
+
+
+def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: per carrier, the corrections that would update, insert or delete."""
+    filed = read_table(spark, data_dir, "flight_corrections")
+    return changes.effects(filed, read_flights(spark, data_dir))
 
 
 MERGE_FLIGHT_CORRECTIONS_SQL = f"SELECT {sql.FLIGHT} FROM {sql.CORRECTED_FLIGHTS}"
@@ -99,7 +151,9 @@ WITH feed AS (
     SELECT {sql.KEY}, delay_minutes AS feed_delay FROM flight_messages WHERE event_type = 'arrived'
     QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY sent_at DESC, message_id DESC) = 1
 ),
-records AS (SELECT {sql.KEY}, max(arr_delay) AS recorded_delay, count(*) AS n FROM flights GROUP BY ALL)
+records AS (
+    SELECT {sql.KEY}, max(arr_delay) AS recorded_delay, count(*) AS n FROM flights GROUP BY ALL
+)
 SELECT {sql.KEY}, feed_delay, recorded_delay, coalesce(n, 0) AS n_records,
        CASE WHEN n IS NULL THEN 'unreported' WHEN feed_delay = recorded_delay THEN 'match'
             WHEN feed_delay <> recorded_delay THEN 'differs' ELSE 'incomplete' END AS outcome
@@ -111,3 +165,17 @@ def reconcile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the live feed's arrival delays against the records, and find unreported flights."""
     feed = read_table(spark, data_dir, "flight_messages")
     return messages.reconcile(feed, read_flights(spark, data_dir))
+
+
+FEED_HEALTH_SQL = f"""
+SELECT {sql.EVENT_DATE} AS event_date, event_type, count(*) AS n_messages,
+       sum(n_deliveries - 1)::BIGINT AS n_repeats,
+       avg({sql.LAG_SECONDS}) AS lag_seconds_mean, max({sql.LAG_SECONDS}) AS lag_seconds_max,
+       avg(if({sql.SENT_LATE}, 100, 0)) AS late_pct
+FROM (SELECT *, count(*) AS n_deliveries FROM flight_messages GROUP BY ALL) GROUP BY ALL
+"""
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly the live feed reports, and how often it repeats itself, per day and type."""
+    return messages.feed_health(read_table(spark, data_dir, "flight_messages"))

@@ -8,7 +8,8 @@ from tarmac.schema import CARRIER, CAUSES
 from tarmac.sources.tables import read_flights
 
 _LEGS = f"""(
-    SELECT tail_num, fl_date, crs_dep_time,
+    SELECT tail_num, fl_date, crs_dep_time, max(crs_elapsed_time) AS duration,
+           crs_dep_time // 100 * 60 + crs_dep_time % 100 AS minute,
            row_number() OVER (PARTITION BY tail_num, fl_date ORDER BY crs_dep_time) AS leg_no,
            {sql.each("max({c}) AS {c}", [CARRIER, "origin", "dest", "dep_delay", "arr_delay"])},
            {sql.each("greatest(coalesce(max({c}), 0), 0) AS {c}", CAUSES)}
@@ -37,6 +38,25 @@ def inbound_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.inbound_delay_effect(read_flights(spark, data_dir))
 
 
+TURNAROUND_SLACK_SQL = f"""
+WITH legs AS {_LEGS}
+SELECT leg.op_unique_carrier,
+       least(greatest(floor((leg.minute - before.minute - before.duration) / 15) * 15, 0), 180)
+           ::INTEGER AS ground_band,
+       count(*) AS n_turns, avg(leg.dep_delay) AS dep_delay_mean,
+       count(*) FILTER (before.arr_delay >= 15) AS n_inbound_late,
+       avg(if(leg.dep_delay < 15, 100, 0)) FILTER (before.arr_delay >= 15) AS absorbed_pct
+FROM legs leg JOIN legs before ON {_FOLLOWS}
+WHERE before.dest = leg.origin AND before.duration IS NOT NULL AND leg.dep_delay IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def turnaround_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how much scheduled ground time it takes to absorb a late inbound flight."""
+    return rotations.turnaround_slack(read_flights(spark, data_dir))
+
+
 DELAY_CHAINS_SQL = f"""
 WITH legs AS (SELECT *, leg_no > 1 AND late_aircraft_delay > 0 AS inherits FROM {_LEGS})
 SELECT root.tail_num, root.fl_date, root.crs_dep_time, root.origin, root.arr_delay,

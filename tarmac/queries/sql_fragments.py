@@ -22,23 +22,32 @@ def decimal(text: str) -> str:
     """The finite number that a text spells, or null."""
     pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 KEY = ", ".join(FLIGHT_KEY)
 CURATED = ", ".join(CURATED_COLUMNS)
 FLIGHT = ", ".join(FLIGHTS.names)
-TYPED = f"{integer('month')} AS month, op_unique_carrier, " + each(decimal("{c}") + " AS {c}", MEASURES)
+TYPED = f"""
+    {integer("month")} AS month, op_unique_carrier, {each(decimal("{c}") + " AS {c}", MEASURES)}
+"""
 
 CANCELLED = "(cancelled IS NOT DISTINCT FROM 1)"
 COMPLETED = "(cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1)"
 ATTRIBUTED = f"({COMPLETED} AND weather_delay IS NOT NULL)"
 ARRIVALS = f"(SELECT * FROM flights WHERE {COMPLETED} AND arr_delay IS NOT NULL)"
 
+EVENT_DATE = "make_timestamp(epoch_us(event_time))::DATE"
+LAG_SECONDS = "floor((epoch_us(sent_at) - epoch_us(event_time)) / 1e6)::BIGINT"
+SENT_LATE = "(sent_at > event_time + INTERVAL 2 HOUR)"
+
 DEPARTURE_FIGURES = """
     avg(dep_delay) AS dep_delay_mean, min(dep_delay) AS dep_delay_min,
     max(dep_delay) AS dep_delay_max, 100 * sum(cancelled) / count(*) AS cancellation_rate
 """
+FILLED_CAUSE_MEANS = each(
+    "if(bool_or(given), sum({c}) FILTER (given) / count_if(given), 0) AS {c}_mean", CAUSES
+)
 
 
 def csv_values(line: str) -> str:
@@ -75,7 +84,8 @@ FLIGHTS_OF_TEXT_STORE = f"""(
 CORRECTED_FLIGHTS = f"""(
     WITH standing AS (
         SELECT * FROM flight_corrections WHERE change_type IN ('upsert', 'delete')
-        QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY filed_at DESC, correction_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY {KEY}
+                                   ORDER BY filed_at DESC, correction_id DESC) = 1
     )
     SELECT {FLIGHT}, NULL::BIGINT AS correction_id FROM flights ANTI JOIN standing USING ({KEY})
     UNION ALL
@@ -116,11 +126,10 @@ def carriers_reported(flights: str) -> str:
 
 def carriers_operated(flights: str) -> str:
     """The ranking figures of the carriers with over 500 completed flights."""
-    cause_mean = "if(bool_or(given), sum({c}) FILTER (given) / count_if(given), 0) AS {c}_mean"
     return f"""
     SELECT op_unique_carrier, count(*) AS n_flights,
            if(bool_or(given), sum(arr_delay) / count(*), 0) AS arr_delay_mean,
-           {each(cause_mean, CAUSES)}
+           {FILLED_CAUSE_MEANS}
     FROM (SELECT *, weather_delay IS NOT NULL AS given FROM {flights} WHERE {COMPLETED})
     GROUP BY op_unique_carrier HAVING count(*) > 500
     """

@@ -24,8 +24,7 @@ FROM (SELECT *, if(trim(month, ' ') <> '' AND ({sql.integer("month")}) IS NULL,
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untyped curated table with its types, and the names of the fields that held bad text."""
-    untyped = read_table(spark, data_dir, "curated_strings")
-    return curation.cast_measures(curation.with_malformed_columns(untyped))
+    return curation.cast_and_list_malformed(read_table(spark, data_dir, "curated_strings"))
 
 
 FORMAT_CSV_LINE_SQL = f"""
@@ -131,4 +130,5 @@ def sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the operated figures of all large carriers as exactly one headerless CSV file."""
     figures = delays.carrier_delay(read_flights(spark, data_dir), OPERATED)
     large = delays.with_enough_flights(figures, OPERATED.min_flights)
-    return results.read_result(spark, _stored_result(large, header=False), large.schema, header=False)
+    result_dir = _stored_result(large, header=False)
+    return results.read_result(spark, result_dir, large.schema, header=False)

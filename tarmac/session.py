@@ -18,8 +18,9 @@ SETTINGS = {
 
 
 def build_session(name: str = "tarmac", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SETTINGS`` and any given ones. Cluster sizing is left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with ``SETTINGS`` and any given ones. Sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +30,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Small tables would otherwise be read by a single core.
+        "spark.sql.files.openCostInBytes": "512k",
         # Listing a local folder is far quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -39,6 +39,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def partition_names(self) -> list[str]:
+        """The children named ``<column>=<value>``, as Spark's partitioned writes leave them."""
+        return [name for name in self.child_names() if "=" in name]
+
     def total_bytes(self) -> int:
         """The size of everything beneath this path, which may be a glob pattern."""
         matches = self._fs.globStatus(self._path) or []

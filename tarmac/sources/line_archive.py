@@ -26,18 +26,21 @@ def archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     """The lines of a folder's files, numbered from 1 within each file.
 
     Each task numbers the block it reads, and only the blocks' line counts are brought together, so
-    no file has to pass through a single task.
+    no file has to pass through a single task. Volumes of one file are numbered straight through.
     """
-    block = ["file_name", "file_block_start"]
+    block = ["file_name", "file_path", "file_block_start"]
     lines = materialize(
         spark.read.text(folder, pathGlobFilter=pattern).select(
             source_file_name(),
+            "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*block))
+    # Shorter paths go first, so that volume 9 comes before volume 10.
+    in_order = Window.partitionBy("file_name").orderBy(F.length("file_path"), *block)
+    lines_so_far = F.sum("n_lines").over(in_order)
     offsets = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
@@ -91,7 +94,7 @@ def restore_folder(
             .options(maxRecordsPerFile=0, compression="none")
             .text(parts.uri)
         )
-        for volume in _partition_folders(parts):
+        for volume in parts.partition_names():
             _name_files(parts / volume, target / volume)
     finally:
         staging.remove()
@@ -106,10 +109,6 @@ def _headers_of_later_volumes(lines: DataFrame) -> DataFrame:
     return files.select("file_name", "line", F.explode("volumes").alias("volume"))
 
 
-def _partition_folders(folder: Location) -> list[str]:
-    return [name for name in folder.child_names() if "=" in name]
-
-
 def _name_files(written: Location, target: Location) -> None:
     """Turn each ``file_name=<name>/part-...`` that Spark wrote into a file called ``<name>``."""
 
@@ -120,4 +119,4 @@ def _name_files(written: Location, target: Location) -> None:
 
     target.make_folder()
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(rename, _partition_folders(written)))
+        list(pool.map(rename, written.partition_names()))

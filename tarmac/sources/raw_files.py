@@ -128,13 +128,8 @@ def read_aligned(
         .where(F.col("value") != F.col("header"))
         .select("file_name", "positions", csv_fields(F.col("value")).alias("fields"))
     )
-    return records.select(
-        "file_name",
-        *[
-            unquote(F.get("fields", F.col("positions")[name])).alias(name)
-            for name in columns
-        ],
-    )
+    values = [unquote(F.get("fields", F.col("positions")[name])).alias(name) for name in columns]
+    return records.select("file_name", *values)
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -45,7 +45,7 @@ def _day_of(folder: str) -> date:
 
 
 class VersionedTable:
-    """The table at ``path``, laid out by the date column ``day_column`` if one is given.
+    """The table at ``path``, laid out by ``day_column`` (a date, never null) if one is given.
 
     Every update takes the number of the stream batch that it comes from, if any, and
     ``has_batch`` tells a restarted stream that it need not, and must not, apply that batch again.
@@ -124,7 +124,7 @@ class VersionedTable:
         # Rebalancing gathers each day into few files, yet spreads a heavy day over many tasks.
         by_day = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
         by_day.parquet(folder.uri, mode="append")
-        return [f"{name}/{child}" for child in folder.child_names() if "=" in child]
+        return [f"{name}/{child}" for child in folder.partition_names()]
 
     def _commit(self, schema: StructType, folders: list[str], batch_id: int | None) -> None:
         previous = self._latest() or _Version(0, {}, [], None)
@@ -145,10 +145,16 @@ class VersionedTable:
         return self._versions / f"{number:08d}.json"
 
     def _latest(self) -> _Version | None:
-        if self._known is None or self._note(self._known.number + 1).exists():
-            notes = [name for name in self._versions.child_names() if name.endswith(".json")]
-            if notes:
-                self._known = _Version(**json.loads((self._versions / notes[-1]).read_text()))
+        """The newest version. Notes have no gaps, so a few probes do in place of a long listing."""
+        known = number = self._known.number if self._known else 0
+        stride = 1
+        while stride:
+            if self._note(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number != known:
+            self._known = _Version(**json.loads(self._note(number).read_text()))
         return self._known
 
     def _current(self) -> _Version:

@@ -21,9 +21,8 @@ def start_corrections(
     """
     merge_at_bytes = merge_at_share * store.table_bytes()
 
-    # A batch that comes again after a restart is filed as a new delivery, which changes nothing.
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        store.file(batch)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.file(batch, label=f"batch-{batch_id}")
         if store.unmerged_bytes() >= merge_at_bytes:
             store.merge()
 

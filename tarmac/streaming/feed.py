@@ -131,7 +131,7 @@ def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
     ids of the batch's own days have to be read.
     """
     known = seen.read(distinct_days(batch, "event_date")).select("message_id")
-    return batch.distinct().join(known, "message_id", "left_anti")
+    return batch.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
 
 
 def _start_counting_once(

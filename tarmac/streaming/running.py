@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 CHECKPOINT_FOLDER = "_checkpoint"
 
 
-def start(writer: DataStreamWriter, output_dir: str, trigger_interval: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, output_dir: str, trigger_interval: str | None
+) -> StreamingQuery:
     """Start a query whose checkpoint lives, and so is moved or dropped, with its output."""
     writer = writer.option("checkpointLocation", f"{output_dir}/{CHECKPOINT_FOLDER}")
     if trigger_interval is None:

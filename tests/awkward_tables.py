@@ -13,12 +13,12 @@ from tests.builders import HEADER, at, write_parquet
 
 _CARRIERS = ["AA"] * 12 + ["DL"] * 12 + ["aa", "DL ", " X", "07", "9F", "", 'Q"1', "Q,2", "É", "𝔸"]
 _AIRPORTS = ["HUB"] * 6 + ["AAA", "BBB", "CCC", "DDD", "hub", "HUB ", "Ž", ""]
-_DAYS = [date(2024, 12, 30) + timedelta(days=n) for n in (0, 1, 2, 3, 4, 12, 33, 34, 61, 93, 94, 368)]
+_DAYS = [date(2024, 12, 30) + timedelta(n) for n in (0, 1, 2, 3, 4, 12, 33, 34, 61, 93, 94, 368)]
 _TIMES = [1, 29, 30, 31, 59, 100, 130, 600, 630, 631, 1200, 2329, 2330, 2359, 2400, None]
 _DELAYS = [-76, -61, -60, -15, -1, 0, 0, 3, 14, 15, 15, 16, 30, 179, 180, 300, 315, 2000, None]
 _FLAGS = [0] * 24 + [1, 1, 2, -1, None]
 _GOOD_NUMBERS = ["", "", "0.00", "-4.00", "15.00", "120.00", " 12.00 ", "+7", "1.2E2", ".5", "5."]
-_BAD_NUMBERS = ["abc", "NaN", "inf", "-Infinity", "NULL", "12..5", "1e999", "1d", "0x10", "\t3", "-"]
+_BAD_NUMBERS = "abc|NaN|inf|-Infinity|NULL|12..5|1e999|1d|0x10|\t3|-".split("|")
 _MONTHS = ["1", "2"] * 20 + ["03", " 2 ", "+4", "13", "0", "Feb", "1.0", "99999999999", "", "  "]
 _WORDS = ["", "x", "0555", " padded ", "a, b", 'say "hi"', '"', '""', ",", "Žluť", "𝔸𝔹", "\\", "#1"]
 _EVENT_TYPES = ["departed"] * 4 + ["arrived"] * 3 + ["cancelled", "diverted", "ARRIVED", None]
@@ -29,13 +29,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     rng = random.Random(seed)
     flights = _with_repeats(rng, [_flight(rng) for _ in range(2500)])
     texts = [_text_record(rng) for _ in range(2500)]
+    with_gaps = [{k: v for k, v in text.items() if rng.random() > 0.02} for text in texts]
     tables = {
         "flights": flights,
         "flight_corrections": _with_repeats(rng, [_correction(rng, i) for i in range(300)]),
         "flight_messages": _with_repeats(rng, [_message(rng, i) for i in range(900)]),
         "ontime_lines": _ontime_lines(rng),
         "extract_lines": _extract_lines(rng),
-        "curated_strings": [{k: v for k, v in t.items() if rng.random() > 0.02} for t in texts] + [{}],
+        "curated_strings": [*with_gaps, {}],
         "curated_lines": [
             {"line": _damaged(rng, [t[name] for name in CURATED_COLUMNS])} for t in texts
         ],
@@ -117,10 +118,13 @@ def _text_record(rng: random.Random) -> dict[str, str]:
 
 def _csv_fields(rng: random.Random, names: list[str]) -> list[str]:
     record = _text_record(rng)
-    return [
-        '"' + value.replace('"', '""') + '"' if {'"', ","} & set(value) or rng.random() < 0.05 else value
-        for value in (record[name] for name in names)
-    ]
+    return [_csv_field(rng, record[name]) for name in names]
+
+
+def _csv_field(rng: random.Random, value: str) -> str:
+    if '"' in value or "," in value or rng.random() < 0.05:
+        return '"' + value.replace('"', '""') + '"'
+    return value
 
 
 def _damaged(rng: random.Random, fields: list[str]) -> str:

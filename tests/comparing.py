@@ -30,7 +30,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float | None)]
-    rounded = [(0, 0.0) if v is None else (1, round(v, 6)) for v in row if isinstance(v, float | None)]
+    doubles = [value for value in row if isinstance(value, float | None)]
+    rounded = [(0, 0.0) if value is None else (1, round(value, 6)) for value in doubles]
     return exact, rounded
 
 
@@ -44,7 +45,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows, in any order, with doubles equal to nine digits."""
     is_double = [data_type == "double" for _, data_type in actual.dtypes]
     wanted = [
-        [float(v) if double and v is not None else v for v, double in zip(row, is_double, strict=True)]
+        [
+            float(value) if double and value is not None else value
+            for value, double in zip(row, is_double, strict=True)
+        ]
         for row in expected
     ]
     found = sorted(rows_of(actual), key=_sort_key)

@@ -39,14 +39,22 @@ def flights(spark):
 def test_reported_months_include_the_delays_of_cancelled_flights(flights):
     assert_rows(
         delays.monthly_delay(flights, REPORTED),
-        [(1, "AA", 700, -27, 3403, 100 / 3), (1, "DL", 4, 0, 10, 0), (2, "DL", None, None, None, 100)],
+        [
+            (1, "AA", 700, -27, 3403, 100 / 3),
+            (1, "DL", 4, 0, 10, 0),
+            (2, "DL", None, None, None, 100),
+        ],
     )
 
 
 def test_operated_months_leave_them_out_and_fill_empty_groups(flights):
     assert_rows(
         delays.monthly_delay(flights, OPERATED),
-        [(1, "AA", 868.5, -27, 3403, 100 / 3), (1, "DL", 4, 0, 10, 0), (2, "DL", 0, inf, -inf, 100)],
+        [
+            (1, "AA", 868.5, -27, 3403, 100 / 3),
+            (1, "DL", 4, 0, 10, 0),
+            (2, "DL", 0, inf, -inf, 100),
+        ],
     )
 
 

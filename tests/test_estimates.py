@@ -62,7 +62,8 @@ def test_large_aircraft_estimates_ignore_repeats_and_row_order(spark):
     flights = generated(spark, 60_000, tail_num="string(id)")
     once = rows_of(sketches.distinct_aircraft(flights.coalesce(1)).drop("n_rows"))
     assert once[0][2] == pytest.approx(60_000, rel=0.03)
-    assert_rows(sketches.distinct_aircraft(flights.union(flights).repartition(7)).drop("n_rows"), once)
+    twice = sketches.distinct_aircraft(flights.union(flights).repartition(7))
+    assert_rows(twice.drop("n_rows"), once)
 
 
 def test_an_empty_tail_number_is_an_aircraft_and_a_missing_one_is_not(spark):

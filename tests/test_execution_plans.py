@@ -19,13 +19,13 @@ from tests.builders import HEADER, day, flight, write_files
 COMPILED_METHOD_BYTES = 8000
 
 ONE_SCAN_QUERIES = """
-    airport_delay_ranking airport_disruption_spells approx_delay_percentiles approx_distinct_aircraft
-    approx_frequent_late_routes arrival_delay_histogram audit_flight_rules cancellation_reasons
-    carrier_delay_confidence carrier_scorecard cause_shares chronically_late_flights
-    compare_monthly_populations compare_ranking_populations daily_delay_trend delay_chains
-    delay_rollup delay_totals departure_congestion hourly_delay_percentiles inbound_delay_effect
-    monthly_carrier_ranking root_cause_minutes route_adjusted_delay status_counts
-    worst_routes_per_carrier
+    airborne_recovery airport_delay_ranking airport_disruption_spells approx_delay_percentiles
+    approx_distinct_aircraft approx_frequent_late_routes arrival_delay_histogram audit_flight_rules
+    cancellation_reasons carrier_delay_confidence carrier_scorecard cause_shares
+    chronically_late_flights compare_monthly_populations compare_ranking_populations
+    daily_delay_trend delay_chains delay_change_split delay_rollup delay_totals departure_congestion
+    hourly_delay_percentiles inbound_delay_effect monthly_carrier_ranking root_cause_minutes
+    route_adjusted_delay status_counts turnaround_slack unmatched_codes worst_routes_per_carrier
 """.split()
 
 # Makes a few megabytes look to Spark as terabytes would: too large to broadcast, and skewed.
@@ -83,10 +83,10 @@ def test_parsing_compiles_to_methods_that_the_jvm_will_optimise(spark, sample_di
         curation.project_by_name(records),
         curation.project_by_position(records),
         curation.parse_curated_lines(read_table(spark, sample_dir, "curated_lines")),
-        curation.with_malformed_columns(read_table(spark, sample_dir, "curated_strings")),
     ]
+    listed = curation.cast_and_list_malformed(read_table(spark, sample_dir, "curated_strings"))
     checked = quality.check_lines(read_table(spark, sample_dir, "ontime_lines"))
-    for rows in [*map(curation.cast_measures, untyped), checked]:
+    for rows in [*map(curation.cast_measures, untyped), listed, checked]:
         stages = rows._jdf.queryExecution().debug().codegenToSeq()
         sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
         assert max(sizes) < COMPILED_METHOD_BYTES

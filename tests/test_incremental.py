@@ -33,7 +33,8 @@ def test_each_run_loads_only_what_is_new(spark, tmp_path, table):
         incremental.control_totals(spark, table),
         [("jan.csv", 1, 2, 2), ("feb [2] 50%.csv", 2, 1, 5), ("empty.csv", 2, 0, None)],
     )
-    assert sorted(path.name for path in Path(table).glob("flights/*/month=*")) == ["month=1", "month=2"]
+    months = sorted(path.name for path in Path(table).glob("flights/*/month=*"))
+    assert months == ["month=1", "month=2"]
 
 
 def test_a_loaded_file_is_not_opened_again(spark, tmp_path, table):

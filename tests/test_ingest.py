@@ -58,7 +58,8 @@ def test_differing_headers_fail_unless_they_are_allowed(spark, downloads, output
 
 
 def test_a_header_may_end_in_a_comma_and_start_with_a_byte_order_mark(spark, tmp_path, output):
-    lines = ["\N{BYTE ORDER MARK}" + HEADER, raw_line(dep_delay="1"), HEADER, raw_line(dep_delay="2")]
+    first_line = "\N{BYTE ORDER MARK}" + HEADER
+    lines = [first_line, raw_line(dep_delay="1"), HEADER, raw_line(dep_delay="2")]
     folder = write_files(tmp_path / "in", {"a.csv": [f"{line},\r" for line in lines]})
     assert_rows(ingest.ingest_by_name(spark, folder, output, 1).select("dep_delay"), [[1], [2]])
 
@@ -101,7 +102,8 @@ def test_text_store_is_replaced_only_on_request(spark, downloads, output):
 
 
 @pytest.mark.parametrize(
-    ("line", "error"), [("2025,1", "Short line: '2025,1'"), (raw_line(month="Feb"), "Malformed month")]
+    ("line", "error"),
+    [("2025,1", "Short line: '2025,1'"), (raw_line(month="Feb"), "Malformed month")],
 )
 def test_strict_positional_ingest_fails(spark, tmp_path, output, line, error):
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, raw_line(), line]})
@@ -111,13 +113,15 @@ def test_strict_positional_ingest_fails(spark, tmp_path, output, line, error):
 
 def test_conversion_accounts_for_every_line(spark, tmp_path, output):
     lines = ["1,AA,1,2,0,0,,,,,"] * 32 + ["", "1,AA", ""]
-    stored = ingest.convert_text_store(spark, write_files(tmp_path / "in", {"part-0": lines}), output)
+    text_store = write_files(tmp_path / "in", {"part-0": lines})
+    stored = ingest.convert_text_store(spark, text_store, output)
     assert stored.count() == 32 and len(part_files(output)) == 16
     assert_rows(curated.read_short_lines(spark, output), [("", 2), ("1,AA", 1)])
 
 
 def test_export_keeps_values_as_they_are_and_refuses_existing_output(spark, output):
-    rows = frame(spark, [{"month": " 03", "op_unique_carrier": 'a"b'}, {}], TABLES["curated_strings"])
+    values = [{"month": " 03", "op_unique_carrier": 'a"b'}, {}]
+    rows = frame(spark, values, TABLES["curated_strings"])
     ingest.export_text(rows, output)
     with pytest.raises(Exception, match="already exists"):
         ingest.export_text(rows, output)
@@ -159,6 +163,13 @@ def test_a_long_file_is_restored_as_volumes_that_each_have_the_header(spark, out
         for number, line in enumerate([HEADER, *LINES_OF_MONTH], start=70)
     ]
     pattern = restore_folder(frame(spark, lines, LINES), output, lines_per_volume=50)
-    assert [path.read_text().splitlines()[0] for path in Path(output).glob("*/a.csv")] == [HEADER] * 4
+    first_lines = [path.read_text().splitlines()[0] for path in Path(output).glob("*/a.csv")]
+    assert first_lines == [HEADER] * 4
     records = raw_files.read_records(spark, pattern).select("file_name", "dep_delay")
     assert_rows(records, [("a.csv", str(n)) for n in range(160)])
+
+
+def test_volumes_are_archived_as_the_one_file_that_they_were_cut_from(spark, output):
+    lines = [{"file_name": "a.csv", "line_no": n, "line": f"line {n}"} for n in range(1, 25)]
+    pattern = restore_folder(frame(spark, lines, LINES), output, 2, repeat_header=False)
+    assert_rows(archive_folder(spark, pattern), [list(line.values()) for line in lines])

@@ -62,7 +62,8 @@ def test_arrival_delay_beats_repeating_the_departure_delay(spark, sample_dir):
 
 def test_cause_shares_beat_the_mean_shares(spark, sample_dir, flights):
     scored = estimates.estimate_delay_causes(spark, sample_dir).toPandas()
-    assert np.allclose(scored[SHARE_COLUMNS].sum(axis=1), 1) and (scored[SHARE_COLUMNS] >= 0).all(axis=None)
+    shares = scored[SHARE_COLUMNS].to_numpy()
+    assert np.allclose(shares.sum(axis=1), 1) and shares.min() >= 0
 
     late = flights[flights.completed & (flights.arr_delay >= 15)]
     explained = late[late[CAUSE_COLUMNS].sum(axis=1, skipna=False) == late.arr_delay]

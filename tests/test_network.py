@@ -39,10 +39,12 @@ def test_influence_on_the_sample_is_the_fixed_point(spark, sample_dir):
 
 def test_influence_is_the_same_when_the_network_is_cut_into_blocks(spark):
     rng = random.Random(0)
-    late = [(*rng.sample(["A", "a", "A ", "", "B", "C", "D"], 2), rng.randint(15, 99)) for _ in range(12)]
+    codes = ["A", "a", "A ", "", "B", "C", "D"]
+    late = [(*rng.sample(codes, 2), rng.randint(15, 99)) for _ in range(12)]
     late.append(("only sends", "A", 20))
     rows = [flight(origin=origin, dest=dest, arr_delay=minutes) for origin, dest, minutes in late]
-    rows += [flight(dest="AAA", arr_delay=50), flight(arr_delay=14), flight(arr_delay=50, diverted=1)]
+    rows += [flight(dest="AAA", arr_delay=50), flight(arr_delay=14)]
+    rows += [flight(arr_delay=50, diverted=1)]
     scores = network.delay_influence(frame(spark, rows), damping=0.1, airports_per_block=3)
     assert_rows(scores, power_iteration(late, damping=0.1))
 
@@ -55,7 +57,8 @@ def test_a_network_without_links_gives_no_rows(spark, analysis):
 def test_a_hub_with_more_spokes_than_one_word_has_bits(spark):
     spokes = [f"S{n}" for n in range(130)]
     rows = [flight(origin=spoke, dest="HUB") for spoke in spokes]
-    rows += [flight(origin="HUB", dest="S0"), flight(op_unique_carrier="DL", origin="S0", dest="END")]
+    rows += [flight(origin="HUB", dest="S0")]
+    rows += [flight(op_unique_carrier="DL", origin="S0", dest="END")]
     assert_rows(
         network.fewest_legs(frame(spark, rows)),
         [

@@ -2,12 +2,12 @@
 
 import pytest
 
-from tarmac.queries.catalog import all_queries, reference_sql
+from tarmac.queries.catalog import all_queries, sql_of
 from tests.awkward_tables import write_awkward_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if reference_sql(query)]
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
 @pytest.fixture(scope="module")
@@ -20,11 +20,11 @@ def awkward_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_sample_tables(spark, data_root, name):
     query, data_dir = QUERIES[name], str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), reference_sql(query), data_dir)
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_awkward_tables_in_another_time_zone(spark, configure, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
     query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), reference_sql(query), awkward_dir)
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)

@@ -84,5 +84,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_partitioned_table_streams_with_its_partition_column(spark, tmp_path):
     flown(spark, (0, 5)).write.partitionBy("month").parquet(str(tmp_path / "flights.parquet"))
     result_dir = str(tmp_path / "result")
-    start_monthly_delay(stream_table(spark, str(tmp_path), "flights"), result_dir).awaitTermination()
+    flights = stream_table(spark, str(tmp_path), "flights")
+    start_monthly_delay(flights, result_dir).awaitTermination()
     assert_rows(read_current_result(spark, result_dir), [(1, "AA", 1, 5, 5, 5, 0)])

@@ -153,6 +153,8 @@ def test_a_late_incident_joins_two_sessions_across_midnight(spark, tmp_path):
         return feed.read_disruption_sessions(spark, str(table_dir)).drop("origin")
 
     before, after = message(1, "cancelled", 700), message(2, "departed", 760, delay_minutes=20)
-    assert_rows(deliver("first", [before, after]), [(at(700), at(700), 1, 1, 0), (at(760), at(760), 1, 0, 20)])
-    assert_rows(deliver("second", [message(3, "cancelled", 730), after]), [(at(700), at(760), 3, 2, 20)])
-    assert_rows(deliver("third", [message(4, "arrived"), before]), [(at(700), at(760), 3, 2, 20)])
+    apart = [(at(700), at(700), 1, 1, 0), (at(760), at(760), 1, 0, 20)]
+    joined = [(at(700), at(760), 3, 2, 20)]
+    assert_rows(deliver("first", [before, after]), apart)
+    assert_rows(deliver("second", [message(3, "cancelled", 730), after]), joined)
+    assert_rows(deliver("third", [message(4, "arrived"), before]), joined)

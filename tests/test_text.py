@@ -27,12 +27,14 @@ def test_decimals_may_have_sign_exponent_and_spaces(spark):
 
 
 def test_other_spellings_of_decimals_are_refused(spark):
-    refused = [None, "", " ", "nan", "Infinity", "1e999", "-1e999", "1d", "0x1p3", "\t1", "1 2", "١"]
+    refused = [None, "", " ", "nan", "Infinity", "1e999", "-1e999", "1d", "0x1p3", "\t1", "1 2"]
+    refused += ["\N{ARABIC-INDIC DIGIT ONE}", "1\n", "e", "1e", "+-1"]
     assert apply(spark, text.parse_decimal, refused) == [None] * len(refused)
 
 
 def test_integers_are_plain_digits_within_32_bits(spark):
-    cases = {"03": 3, " +2 ": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "+": None}
+    cases = {"03": 3, " +2 ": 2, "-2147483648": -(2**31)}
+    cases |= dict.fromkeys(["2147483648", "1.0", "+"])
     assert apply(spark, text.parse_integer, cases) == list(cases.values())
 
 
@@ -47,7 +49,8 @@ def test_both_csv_readings_invert_the_standard_writer(spark, records, quoting):
     lines = written.getvalue().splitlines()
     expected = [[value or None for value in record] for record in records]
 
-    assert apply(spark, lambda line: F.transform(text.csv_fields(line), text.unquote), lines) == expected
+    split = apply(spark, lambda line: F.transform(text.csv_fields(line), text.unquote), lines)
+    assert split == expected
     parsed = apply(spark, parse_record, lines)
     assert [[record[name] for name in RAW_COLUMNS] for record in parsed] == expected
 
