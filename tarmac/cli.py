@@ -41,10 +41,6 @@ _OPTIONS = {
 _EDITION_OPTIONS = ("--population", "--carriers", "--top")
 
 
-def _edition(args: argparse.Namespace, overwrite: bool | None = None) -> publish.Edition:
-    return publish.Edition(POPULATIONS[args.population], tuple(args.carriers), args.top, overwrite)
-
-
 def _show(published: publish.Published) -> None:
     print(f"{published.n_rows} flight rows")
     published.monthly.show(100, truncate=False)
@@ -53,8 +49,8 @@ def _show(published: publish.Published) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest raw monthly files, then publish both results."""
-    folders, edition = (args.input, args.output), _edition(args)
-    _show(run_end_to_end(spark, *folders, args.format, edition, args.files, strict=args.strict))
+    job = (spark, args.input, args.output, args.format, POPULATIONS[args.population], args.files)
+    _show(run_end_to_end(*job, carriers=args.carriers, ranking_length=args.top, strict=args.strict))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +66,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish both results from a curated store."""
     is_parquet = args.format is StoreFormat.PARQUET
     process = publish.process_table if is_parquet else publish.process_text_store
-    edition = _edition(args, overwrite=args.overwrite or None)
+    population = POPULATIONS[args.population]
+    edition = publish.Edition(population, args.carriers, args.top, args.overwrite or None)
     _show(process(spark, args.input, args.output, edition, strict=args.strict))
 
 

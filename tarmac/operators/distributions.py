@@ -66,7 +66,12 @@ def mean_confidence(flights: DataFrame, level: float = 0.95, min_days: int = 30)
         .groupBy(CARRIER, "fl_date")
         .agg(F.count("*").alias("n"), F.sum("arr_delay").alias("minutes"))
     )
-    carrier = Window.partitionBy(CARRIER)
+    # Ordering the days fixes the order of the sums below, so a rerun agrees to the last bit.
+    carrier = (
+        Window.partitionBy(CARRIER)
+        .orderBy("fl_date")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     expected = F.col("n") * F.sum("minutes").over(carrier) / F.sum("n").over(carrier)
     moments = (
         daily.withColumn("residual", F.col("minutes") - expected)

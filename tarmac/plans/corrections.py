@@ -64,8 +64,9 @@ class FlightStore:
 
     def read(self) -> DataFrame:
         """The corrected flights, with the ``correction_id`` of those that were upserted."""
-        tracked = self._table.read()
-        if deliveries := self._unmerged():
+        # In this order, a merge that ends meanwhile is at worst applied twice, and never missed.
+        deliveries, tracked = self._unmerged(), self._table.read()
+        if deliveries:
             standing = changes.standing_after(tracked, self._read_accepted(deliveries))
             tracked = changes.overlay(tracked, materialize(standing))
         return changes.live_flights(tracked)

@@ -2,16 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.functions.measures import REPORTED, Population
+from tarmac.operators.delays import RANKING_LENGTH, WATCHED_CARRIERS
 from tarmac.plans.ingest import ingest_by_name, ingest_by_position
-from tarmac.plans.publish import REPORTED_EDITION, Edition, Published, publish_results
+from tarmac.plans.publish import Edition, Published, publish_results
 from tarmac.sources.curated import StoreFormat
 
 STORE_FOLDER = "curated"
@@ -25,23 +26,26 @@ def run_end_to_end(
     input_dir: str,
     output_dir: str,
     store_format: StoreFormat = StoreFormat.PARQUET,
-    edition: Edition = REPORTED_EDITION,
+    population: Population = REPORTED,
     n_files: int | None = None,
     *,
+    carriers: Sequence[str] | None = WATCHED_CARRIERS,
+    ranking_length: int = RANKING_LENGTH,
     strict: bool = False,
     retries: int = 1,
     retry_wait_seconds: float = 30.0,
 ) -> Published:
     """Write the curated store and both results beneath ``output_dir``.
 
-    A Parquet store is filled by header name and a text store by position. The population of the
-    ``edition`` is independent of that choice.
+    A Parquet store is filled by header name and a text store by position. Either goes with either
+    ``population``. The store has ``n_files`` files: 16 by default, more for very large input.
 
     The results are computed only after the ingest has succeeded. A stage that fails is retried on
     its own, so a finished ingest is not repeated. Every stage replaces what it finds, which makes
     a restart after a stop give the same rows as an undisturbed run.
     """
     store_dir = f"{output_dir}/{STORE_FOLDER}"
+    edition = Edition(population, carriers, ranking_length, overwrite=True)
 
     def ingest() -> DataFrame:
         if StoreFormat(store_format) is StoreFormat.PARQUET:
@@ -53,7 +57,7 @@ def run_end_to_end(
     store = _run_stage(ingest, retries, retry_wait_seconds)
 
     def publish() -> Published:
-        return publish_results(store, output_dir, replace(edition, overwrite=True))
+        return publish_results(store, output_dir, edition)
 
     return _run_stage(publish, retries, retry_wait_seconds)
 

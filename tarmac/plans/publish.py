@@ -6,6 +6,7 @@ output unless told to overwrite.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ class Edition:
     """
 
     population: Population = REPORTED
-    carriers: tuple[str, ...] | None = delays.WATCHED_CARRIERS
+    carriers: Sequence[str] | None = delays.WATCHED_CARRIERS
     ranking_length: int = delays.RANKING_LENGTH
     overwrite: bool | None = None
 
@@ -106,7 +107,8 @@ def publish_results(
     cached for the two results and the row count, and released at the end.
     """
     _check_output(flights.sparkSession, output_dir, edition)
-    with cached(delays.totals_by(flights, CARRIER_MONTH, edition.population)) as totals:
+    per_carrier_month = delays.totals_by(flights, CARRIER_MONTH, edition.population)
+    with cached(per_carrier_month.repartition(1)) as totals:
         return _publish_totals(totals, output_dir, edition)
 
 

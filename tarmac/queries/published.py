@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.functions.measures import OPERATED, REPORTED
 from tarmac.operators import charts
 from tarmac.plans import publish
 from tarmac.plans.end_to_end import run_end_to_end
@@ -103,8 +104,7 @@ RUN_END_TO_END_REPORTED_SQL = _reported_results_sql(sql.FLIGHTS_BY_NAME)
 def run_end_to_end_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files, through a Parquet store, to both reported results."""
     downloads, output_dir = download_folder(spark, data_dir), scratch_path(spark, "run")
-    published = run_end_to_end(spark, downloads, output_dir, StoreFormat.PARQUET, REPORTED_EDITION)
-    return published.combined()
+    return run_end_to_end(spark, downloads, output_dir, StoreFormat.PARQUET, REPORTED).combined()
 
 
 RUN_END_TO_END_OPERATED_SQL = _operated_results_sql(sql.FLIGHTS_BY_POSITION)
@@ -113,8 +113,7 @@ RUN_END_TO_END_OPERATED_SQL = _operated_results_sql(sql.FLIGHTS_BY_POSITION)
 def run_end_to_end_operated(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files, through a text store, to both operated results."""
     downloads, output_dir = download_folder(spark, data_dir), scratch_path(spark, "run")
-    published = run_end_to_end(spark, downloads, output_dir, StoreFormat.TEXT, OPERATED_EDITION)
-    return published.combined()
+    return run_end_to_end(spark, downloads, output_dir, StoreFormat.TEXT, OPERATED).combined()
 
 
 REPORT_MONTHLY_TREND_SQL = f"""

@@ -43,6 +43,10 @@ class Location:
         """The children named ``<column>=<value>``, as Spark's partitioned writes leave them."""
         return [name for name in self.child_names() if "=" in name]
 
+    def matches(self) -> list[str]:
+        """The paths that fit this glob pattern."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
+
     def total_bytes(self) -> int:
         """The size of everything beneath this path, which may be a glob pattern."""
         matches = self._fs.globStatus(self._path) or []

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import floor_div
 from tarmac.functions.text import is_blank
 from tarmac.sources.filesystem import Location, OwnedFolder, require_absent
-from tarmac.sources.raw_files import source_file_name
-from tarmac.sources.scratch import materialize
-
-LINES_PER_VOLUME = 500_000
+from tarmac.sources.raw_files import PER_FILE_BROADCAST_BYTES, source_file_name
+from tarmac.sources.scratch import materialize, scratch_path
+from tarmac.sources.tables import write_and_reload
+
+# Volumes of raw lines come to between about 2 and 250 MB.
+_FEWEST_LINES_PER_VOLUME = 20_000
+_MOST_LINES_PER_VOLUME = 2_000_000
+_VOLUMES_PER_CORE = 2
 _RENAME_THREADS = 16
 
 
@@ -29,15 +33,15 @@ def archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     no file has to pass through a single task. Volumes of one file are numbered straight through.
     """
     block = ["file_name", "file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(folder, pathGlobFilter=pattern).select(
-            source_file_name(),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-        )
+    as_read = spark.read.text(folder, pathGlobFilter=pattern).select(
+        source_file_name(),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
     )
+    # Written down, the read order is the same for both of its uses, whatever tasks are retried.
+    lines = write_and_reload(as_read, scratch_path(spark, "lines"))
     # Shorter paths go first, so that volume 9 comes before volume 10.
     in_order = Window.partitionBy("file_name").orderBy(F.length("file_path"), *block)
     lines_so_far = F.sum("n_lines").over(in_order)
@@ -46,7 +50,7 @@ def archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Data
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
         .select(*block, (lines_so_far - F.col("last_read")).alias("offset"))
     )
-    return lines.join(materialize(offsets), block).select(
+    return lines.join(materialize(offsets, PER_FILE_BROADCAST_BYTES), block).select(
         "file_name", (F.col("read_order") + F.col("offset")).alias("line_no"), "line"
     )
 
@@ -56,7 +60,7 @@ def csv_record_lines(lines: DataFrame) -> DataFrame:
     lines = lines.where(F.col("file_name").endswith(".csv"))
     headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
     return (
-        lines.join(materialize(headers), "file_name")
+        lines.join(materialize(headers, PER_FILE_BROADCAST_BYTES), "file_name")
         .where(~is_blank(F.col("line")) & (F.col("line") != F.col("header")))
         .drop("header")
     )
@@ -65,7 +69,7 @@ def csv_record_lines(lines: DataFrame) -> DataFrame:
 def restore_folder(
     lines: DataFrame,
     folder: str,
-    lines_per_volume: int = LINES_PER_VOLUME,
+    lines_per_volume: int | None = None,
     repeat_header: bool = True,
 ) -> str:
     """Write the files under their own names into a new folder, and return a pattern to read it by.
@@ -79,6 +83,7 @@ def restore_folder(
     target = Location(spark, folder)
     (target / "volume=0").make_folder()
 
+    lines_per_volume = lines_per_volume or _even_volume_length(lines)
     lines = lines.withColumn("volume", floor_div(F.col("line_no"), lines_per_volume))
     if repeat_header:
         lines = lines.unionByName(_headers_of_later_volumes(lines), allowMissingColumns=True)
@@ -94,13 +99,18 @@ def restore_folder(
             .options(maxRecordsPerFile=0, compression="none")
             .text(parts.uri)
         )
-        for volume in parts.partition_names():
-            _name_files(parts / volume, target / volume)
+        _name_files(spark, parts, target)
     finally:
         staging.remove()
     return f"{folder}/volume=*"
 
 
+def _even_volume_length(lines: DataFrame) -> int:
+    """A length that keeps all cores busy even if a single file holds most of the lines."""
+    n_volumes = _VOLUMES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(lines.count() // n_volumes, _FEWEST_LINES_PER_VOLUME), _MOST_LINES_PER_VOLUME)
+
+
 def _headers_of_later_volumes(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.min_by("line", "line_no").alias("line"),
@@ -109,14 +119,14 @@ def _headers_of_later_volumes(lines: DataFrame) -> DataFrame:
     return files.select("file_name", "line", F.explode("volumes").alias("volume"))
 
 
-def _name_files(written: Location, target: Location) -> None:
-    """Turn each ``file_name=<name>/part-...`` that Spark wrote into a file called ``<name>``."""
+def _name_files(spark: SparkSession, parts: Location, target: Location) -> None:
+    """Move each ``<volume>/file_name=<name>/part-...`` that Spark wrote to ``<volume>/<name>``."""
 
-    def rename(partition: str) -> None:
-        folder = written / partition
-        (part,) = [name for name in folder.child_names() if name.startswith("part-")]
-        (folder / part).move_to(target / unquote(partition.partition("=")[2]))
+    def rename(part: str) -> None:
+        *_, volume, partition, _ = part.split("/")
+        folder = target / volume
+        folder.make_folder()
+        Location(spark, part).move_to(folder / unquote(partition.removeprefix("file_name=")))
 
-    target.make_folder()
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(rename, written.partition_names()))
+        list(pool.map(rename, (parts / "volume=*/file_name=*/part-*").matches()))

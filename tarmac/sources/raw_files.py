@@ -27,6 +27,9 @@ STANDARD_HEADER = tuple(name.upper() for name in RAW_COLUMNS)
 # Holds the text of a record with more or fewer fields than its header, and is otherwise null.
 IRREGULAR_LINE = "irregular_line"
 
+# Facts about each file are worth broadcasting up to this size, to avoid shuffling all their lines.
+PER_FILE_BROADCAST_BYTES = 256 * 2**20
+
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": IRREGULAR_LINE}
 
 
@@ -56,7 +59,8 @@ def read_lines(spark: SparkSession, folder: Folder, pattern: str = CSV_FILES) ->
 
 def read_header(spark: SparkSession, folder: Folder) -> Sequence[str]:
     """The header of one of the folder's files; the standard one if it has no files."""
-    first = read_lines(spark, folder).where(~is_blank(F.col("line"))).first()
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    first = read_lines(spark, folder).where(in_first_block & ~is_blank(F.col("line"))).first()
     return next(csv.reader([first["line"]])) if first else STANDARD_HEADER
 
 
@@ -120,7 +124,7 @@ def read_aligned(
         .where(~is_blank(F.col("value")))
         .select(source_file_name(), "_metadata.file_path", "_metadata.file_block_start", "value")
     )
-    layouts = materialize(_layouts(lines, columns))
+    layouts = materialize(_layouts(lines, columns), PER_FILE_BROADCAST_BYTES)
     if not allow_missing:
         _require_columns(layouts, columns)
     records = (

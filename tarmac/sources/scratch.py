@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.sources.filesystem import OwnedFolder
+from tarmac.sources.filesystem import Location, OwnedFolder
 from tarmac.sources.tables import write_and_reload
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Compressed, a gigabyte of repetitive rows can pass for a table that is small enough to broadcast.
+_TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -39,15 +43,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder.uri}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, broadcast_bytes: int = 0) -> DataFrame:
     """Compute the rows once and continue from a written copy of them.
 
-    This is how the smaller side of a join is prepared. Spark then plans the join from the copy's
-    measured size: below ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the large
-    side is never shuffled. Above it both sides start from a plain shuffle, which is the shape in
-    which adaptive execution can split a hot key over several tasks.
+    This is also how the smaller side of a join is prepared. Spark plans the join from the copy's
+    measured size: within ``spark.sql.autoBroadcastJoinThreshold``, or within ``broadcast_bytes``
+    if that is more, it is broadcast and the large side is never shuffled. Beyond that both sides
+    start from a plain shuffle, the shape in which adaptive execution can split a hot key.
     """
-    return write_and_reload(rows, scratch_path(rows.sparkSession, "rows"))
+    path = scratch_path(rows.sparkSession, "rows")
+    copy = write_and_reload(rows, path, **_TRUE_TO_SIZE)
+    if broadcast_bytes and Location(rows.sparkSession, path).total_bytes() <= broadcast_bytes:
+        return F.broadcast(copy)
+    return copy
 
 
 @contextmanager
@@ -55,7 +63,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the block ends."""
     folder = _new_folder(rows.sparkSession)
     try:
-        yield write_and_reload(rows, f"{folder.uri}/rows")
+        yield write_and_reload(rows, f"{folder.uri}/rows", **_TRUE_TO_SIZE)
     finally:
         folder.remove()
 

@@ -67,7 +67,9 @@ def read_folders(
     return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
 
-def write_and_reload(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+def write_and_reload(
+    rows: DataFrame, path: str, overwrite: bool = False, **options: str
+) -> DataFrame:
     """Write rows as Parquet, and return them as stored."""
-    rows.write.parquet(path, mode=save_mode(overwrite))
+    rows.write.options(**options).parquet(path, mode=save_mode(overwrite))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

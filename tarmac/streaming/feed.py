@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.clock import utc_date
 from tarmac.operators import messages as feed
-from tarmac.sources.scratch import cached
+from tarmac.sources.scratch import materialized
 from tarmac.sources.versioned import VersionedTable, distinct_days
 from tarmac.streaming.running import start_batches
 
@@ -156,7 +156,7 @@ def _start_counting_once(
     def fold(batch: DataFrame, batch_id: int) -> None:
         if seen.has_batch(batch_id):
             return
-        with cached(_unseen(batch, seen)) as unseen:
+        with materialized(_unseen(batch, seen)) as unseen:
             if not table.has_batch(batch_id):
                 rows, days = add(unseen)
                 table.replace_days(rows, days, batch_id)

@@ -173,3 +173,10 @@ def test_volumes_are_archived_as_the_one_file_that_they_were_cut_from(spark, out
     lines = [{"file_name": "a.csv", "line_no": n, "line": f"line {n}"} for n in range(1, 25)]
     pattern = restore_folder(frame(spark, lines, LINES), output, 2, repeat_header=False)
     assert_rows(archive_folder(spark, pattern), [list(line.values()) for line in lines])
+
+
+def test_a_file_read_in_many_blocks_loses_only_its_header(spark, configure, downloads):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    expected = [[str(n)] for n in range(160)]
+    assert_rows(raw_files.read_records(spark, downloads).select("dep_delay"), expected)
+    assert_rows(raw_files.read_aligned(spark, downloads, ["dep_delay"]).drop("file_name"), expected)

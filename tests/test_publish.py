@@ -5,9 +5,10 @@ from unittest import mock
 
 import pytest
 
+from tarmac.functions.measures import OPERATED, REPORTED
 from tarmac.operators import charts
 from tarmac.plans import end_to_end, publish
-from tarmac.plans.publish import OPERATED_EDITION, REPORTED_EDITION
+from tarmac.plans.publish import OPERATED_EDITION
 from tarmac.schema import CURATED_COLUMNS, all_text
 from tarmac.sources import curated
 from tarmac.sources.curated import StoreFormat
@@ -104,14 +105,13 @@ def test_the_text_job_sets_short_lines_aside_and_refuses_existing_results(spark,
 
 
 @pytest.mark.parametrize(
-    ("store_format", "edition"),
-    [(StoreFormat.PARQUET, OPERATED_EDITION), (StoreFormat.TEXT, REPORTED_EDITION)],
+    ("store_format", "population"), [(StoreFormat.PARQUET, OPERATED), (StoreFormat.TEXT, REPORTED)]
 )
 def test_any_format_goes_with_any_population_and_a_rerun_gives_the_same(
-    spark, downloads, output, store_format, edition
+    spark, downloads, output, store_format, population
 ):
     for _ in range(2):
-        published = end_to_end.run_end_to_end(spark, downloads, output, store_format, edition, 2)
+        published = end_to_end.run_end_to_end(spark, downloads, output, store_format, population, 2)
         assert_rows(published.monthly, [(1, "AA", 36, -1, 100, 0)])
     assert len(part_files(f"{output}/{end_to_end.STORE_FOLDER}")) == 2
 
