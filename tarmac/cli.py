@@ -9,16 +9,31 @@ from pyspark.sql import SparkSession
 from tarmac.functions.measures import POPULATIONS
 from tarmac.operators.delays import RANKING_LENGTH, WATCHED_CARRIERS
 from tarmac.plans import cleaning, incremental, ingest, publish
+from tarmac.plans.corrections import FlightStore
 from tarmac.plans.end_to_end import run_end_to_end
+from tarmac.plans.report import write_chart_tables
 from tarmac.queries.catalog import all_queries
 from tarmac.session import build_session
 from tarmac.sources.curated import StoreFormat
-from tarmac.sources.tables import save_mode
+from tarmac.sources.tables import read_flights, save_mode, stream_table
+from tarmac.streaming import feed, results
+from tarmac.streaming.corrections import start_corrections
 from tarmac.streaming.downloads import start_file_ingest
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each live table's source, and the job that keeps it.
+_LIVE_TABLES = {
+    "monthly-delay": ("flights", results.start_monthly_delay),
+    "carrier-ranking": ("flights", results.start_carrier_ranking),
+    "archive": ("flight_messages", feed.start_archive),
+    "flight-records": ("flight_messages", feed.start_flight_records),
+    "delay-windows": ("flight_messages", feed.start_delay_windows),
+    "disruption-sessions": ("flight_messages", feed.start_disruption_sessions),
+}
+
 _OPTIONS = {
+    "--table": {"choices": list(_LIVE_TABLES), "required": True, "help": "the table to keep"},
     "--format": {
         "type": StoreFormat,
         "choices": list(StoreFormat),
@@ -94,6 +109,27 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     start_file_ingest(spark, args.input, args.output, args.every).awaitTermination()
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn published results into the tables behind their charts."""
+    edition = publish.Edition(POPULATIONS[args.population], args.carriers, args.top)
+    write_chart_tables(spark, args.input, args.output, edition)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored copy of a data folder's flights current with its corrections."""
+    store = FlightStore(spark, args.output)
+    store.create_if_missing(read_flights(spark, args.input))
+    filings = stream_table(spark, args.input, "flight_corrections")
+    start_corrections(filings, store, args.every).awaitTermination()
+    store.merge()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table current from a data folder's flights or messages."""
+    source, start = _LIVE_TABLES[args.table]
+    start(stream_table(spark, args.input, source), args.output, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the tables of a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -118,10 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         add("run", _run, "--format", "--files", *_EDITION_OPTIONS, "--strict"),
         add("ingest", _ingest, "--format", "--files", "--strict", "--overwrite", "--mixed-headers"),
         add("publish", _publish, "--format", *_EDITION_OPTIONS, "--strict", "--overwrite"),
+        add("report", _report, *_EDITION_OPTIONS),
         add("convert", _convert, "--files", "--strict"),
         add("validate", _validate),
         add("load", _load, "--strict"),
         add("watch", _watch, "--every"),
+        add("correct", _correct, "--every"),
+        add("follow", _follow, "--table", "--every"),
     ):
         job.add_argument("input", help="the folder to read")
         job.add_argument("output", help="the folder to write")

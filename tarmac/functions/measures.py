@@ -51,6 +51,7 @@ class Population:
 
 
 REPORTED = Population("reported", flown_only=False)
+# A carrier needs over 500 completed flights, so that a few bad days cannot put it on top.
 OPERATED = Population("operated", flown_only=True, min_flights=501, fill_empty=True)
 POPULATIONS = {population.name: population for population in (REPORTED, OPERATED)}
 

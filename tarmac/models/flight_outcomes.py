@@ -23,6 +23,7 @@ def _schedule() -> Features:
         "origin": F.col("origin"),
         "dest": F.col("dest"),
         "hour": scheduled_hour(),
+        "part_of_day": F.floor(scheduled_hour() / 4),
         "weekday": F.weekday("fl_date"),
     }
 
@@ -40,7 +41,8 @@ def _predict_event(
 
 def predict_late_arrival(flights: DataFrame, cutoff: date) -> DataFrame:
     """For each arrival from ``cutoff`` on: ``is_late``, and ``p_late`` from its schedule alone."""
-    return _predict_event(flights.where(has_arrival()), cutoff, is_late("arr_delay"), "late", 20.0)
+    arrivals = flights.where(has_arrival())
+    return _predict_event(arrivals, cutoff, is_late("arr_delay"), "late", shrinkage=20.0)
 
 
 def predict_cancellation(flights: DataFrame, cutoff: date) -> DataFrame:
@@ -48,7 +50,7 @@ def predict_cancellation(flights: DataFrame, cutoff: date) -> DataFrame:
 
     The rare class is not reweighted, so the probabilities can be added up into expected counts.
     """
-    return _predict_event(flights, cutoff, is_cancelled(), "cancelled", 20.0)
+    return _predict_event(flights, cutoff, is_cancelled(), "cancelled", shrinkage=50.0)
 
 
 def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:

@@ -23,6 +23,7 @@ from tarmac.functions.status import flight_status, is_attributed
 from tarmac.operators.ordering import highest_first, top_k
 from tarmac.schema import CARRIER, CARRIER_MONTH, FLIGHT_KEY
 
+# Unless told otherwise: the carriers of the monthly result, and the places in the ranking.
 WATCHED_CARRIERS = ("AA", "DL")
 RANKING_LENGTH = 10
 

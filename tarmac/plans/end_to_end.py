@@ -66,8 +66,15 @@ def _run_stage(stage: Callable[[], _Outcome], retries: int, wait_seconds: float)
     """Run a stage, again after a failure of Spark or of storage. Wrong arguments fail at once."""
     for _ in range(retries):
         try:
-            return stage()
+            return _timed(stage)
         except (Py4JJavaError, PySparkException, OSError):
             _log.warning("Stage %s failed and will be retried", stage.__name__, exc_info=True)
             time.sleep(wait_seconds)
-    return stage()
+    return _timed(stage)
+
+
+def _timed(stage: Callable[[], _Outcome]) -> _Outcome:
+    started = time.monotonic()
+    outcome = stage()
+    _log.info("Stage %s took %.1f s", stage.__name__, time.monotonic() - started)
+    return outcome

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.functions.measures import OPERATED, REPORTED, Population
 from tarmac.functions.text import empty_to_null
 from tarmac.operators import curation, delays
-from tarmac.schema import CARRIER, CARRIER_MONTH
+from tarmac.schema import CARRIER, CARRIER_MONTH, MONTHLY_RESULT, RANKING_RESULT
 from tarmac.sources import curated, raw_files, results
 from tarmac.sources.filesystem import require_absent, require_apart
 from tarmac.sources.scratch import cached
@@ -72,14 +73,22 @@ class Published:
         return monthly.unionByName(ranking, allowMissingColumns=True)
 
 
+def _in_file_order(schema: StructType, edition: Edition) -> StructType:
+    if edition.has_header:
+        return schema
+    return StructType(sorted(schema, key=lambda field: field.name != CARRIER))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, edition: Edition) -> DataFrame:
+    stored = results.read_result(spark, path, _in_file_order(schema, edition), edition.has_header)
+    return stored.select(*schema.names)
+
+
 def _write(result: DataFrame, path: str, edition: Edition) -> DataFrame:
     """Write a result in the edition's layout, and return it as stored."""
-    in_file = result
-    if not edition.has_header:
-        in_file = result.select(CARRIER, *[name for name in result.columns if name != CARRIER])
+    in_file = result.select(*_in_file_order(result.schema, edition).names)
     results.write_result(in_file, path, edition.has_header, edition.replaces_output)
-    stored = results.read_result(result.sparkSession, path, in_file.schema, edition.has_header)
-    return stored.select(*result.columns)
+    return _read(result.sparkSession, path, result.schema, edition)
 
 
 def publish_monthly_delay(
@@ -152,6 +161,17 @@ def process_text_store(
         return _publish_totals(curation.usable_rows(totals), output_dir, edition)
 
 
+def reload_results(
+    spark: SparkSession, output_dir: str, edition: Edition = REPORTED_EDITION
+) -> tuple[DataFrame, DataFrame]:
+    """The monthly result and the ranking that an earlier job left beneath ``output_dir``."""
+    monthly_path, ranking_path = _result_paths(output_dir)
+    return (
+        _read(spark, monthly_path, MONTHLY_RESULT, edition),
+        _read(spark, ranking_path, RANKING_RESULT, edition),
+    )
+
+
 def _result_paths(output_dir: str) -> tuple[str, str]:
     return f"{output_dir}/{MONTHLY_FOLDER}", f"{output_dir}/{RANKING_FOLDER}"
 

@@ -58,6 +58,8 @@ RAW_COLUMNS = (
     "distance",
     *CAUSES,
 )
+
+# Where a raw record has the curated columns, counted from 0: 1, 3, 13, 16, 17, 19 and 22 to 26.
 CURATED_POSITIONS = {name: RAW_COLUMNS.index(name) for name in CURATED_COLUMNS}
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are kept per airport and month. Past this many groups a task would sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs and stream batches repeat their plans, and code that is generated anew starts out slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several trips to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

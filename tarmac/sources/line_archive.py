@@ -83,9 +83,10 @@ def restore_folder(
     target = Location(spark, folder)
     (target / "volume=0").make_folder()
 
-    lines_per_volume = lines_per_volume or _even_volume_length(lines)
-    lines = lines.withColumn("volume", floor_div(F.col("line_no"), lines_per_volume))
-    if repeat_header:
+    n_lines, first, last = lines.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
+    length = lines_per_volume or _even_volume_length(spark, n_lines)
+    lines = lines.withColumn("volume", floor_div(F.col("line_no"), length))
+    if repeat_header and n_lines and first // length != last // length:
         lines = lines.unionByName(_headers_of_later_volumes(lines), allowMissingColumns=True)
 
     staging = OwnedFolder(spark, f"{folder}/_staging-{uuid.uuid4().hex}")
@@ -105,10 +106,10 @@ def restore_folder(
     return f"{folder}/volume=*"
 
 
-def _even_volume_length(lines: DataFrame) -> int:
+def _even_volume_length(spark: SparkSession, n_lines: int) -> int:
     """A length that keeps all cores busy even if a single file holds most of the lines."""
-    n_volumes = _VOLUMES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(lines.count() // n_volumes, _FEWEST_LINES_PER_VOLUME), _MOST_LINES_PER_VOLUME)
+    n_volumes = _VOLUMES_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(n_lines // n_volumes, _FEWEST_LINES_PER_VOLUME), _MOST_LINES_PER_VOLUME)
 
 
 def _headers_of_later_volumes(lines: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def _reader(spark: SparkSession, header: bool) -> DataFrameReader:
 def read_result(
     spark: SparkSession, path: str, schema: StructType, header: bool = True
 ) -> DataFrame:
-    """A stored result whose columns, in order, are those of ``schema``."""
-    return _reader(spark, header).csv(path, schema=schema)
+    """A stored result with the columns of ``schema``, in order. One that does not fit fails."""
+    return _reader(spark, header).csv(path, schema=schema, mode="FAILFAST")
 
 
 def read_result_inferred(spark: SparkSession, path: str) -> DataFrame:

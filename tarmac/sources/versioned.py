@@ -40,6 +40,10 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
@@ -84,6 +88,15 @@ class VersionedTable:
         """The size of the current version's files."""
         return sum((self._data / folder).total_bytes() for folder in self._current().folders)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version does not need, for whoever keeps house.
+
+        They can be cleared once no update is running and no reader is on an older version.
+        """
+        in_use = {_write_of(folder) for folder in self._current().folders}
+        unused = [name for name in self._data.partition_names() if name not in in_use]
+        return [f"{self._data.uri}/{name}" for name in unused]
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the given days, whose folders alone are listed."""
         current = self._current()
@@ -138,7 +151,7 @@ class VersionedTable:
 
     def _remove_own_writes(self, in_use: list[str]) -> None:
         """Remove superseded folders of this run. The previous version stays, for its readers."""
-        for name in self._own_writes.keys() - {folder.partition("/")[0] for folder in in_use}:
+        for name in self._own_writes.keys() - {_write_of(folder) for folder in in_use}:
             self._own_writes.pop(name).remove()
 
     def _note(self, number: int) -> Location:

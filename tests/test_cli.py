@@ -3,7 +3,20 @@
 import pytest
 
 from tarmac.cli import main
-from tests.builders import HEADER, part_files, raw_line, stored_lines, write_files
+from tarmac.plans.corrections import FlightStore
+from tarmac.schema import TABLES
+from tarmac.streaming.feed import read_flight_records
+from tests.builders import (
+    HEADER,
+    correction,
+    flight,
+    message,
+    part_files,
+    raw_line,
+    stored_lines,
+    write_files,
+    write_parquet,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -14,11 +27,19 @@ def downloads(tmp_path):
     return write_files(tmp_path / "in", {"a.csv": [HEADER, *lines]})
 
 
-def test_run_takes_format_population_and_carriers(downloads, tmp_path):
+def test_run_and_report_take_format_population_and_carriers(downloads, tmp_path):
     options = ["--format", "text", "--population", "operated", "--files", "1", "--carriers", "UA"]
     main(["run", downloads, str(tmp_path / "out"), *options])
     assert stored_lines(tmp_path / "out/monthly_delay") == ["UA,13,5.0,5.0,5.0,0.0"]
 
+    folders = [str(tmp_path / "out"), str(tmp_path / "charts")]
+    main(["report", *folders, "--population", "operated", "--carriers", "UA"])
+    assert stored_lines(tmp_path / "charts/monthly_trend") == [
+        "metric,op_unique_carrier,month,point_no,value",
+        "cancellation_rate,UA,13,1,0.0",
+        "dep_delay_mean,UA,13,1,5.0",
+    ]
+
 
 def test_ingest_convert_and_publish_feed_each_other(downloads, tmp_path, capsys):
     text, table, results = (str(tmp_path / name) for name in ("text", "table", "results"))
@@ -37,6 +58,21 @@ def test_validate_load_and_watch(downloads, tmp_path, capsys):
     assert part_files(tmp_path / "watch")
 
 
+def test_correct_and_follow_leave_their_tables(spark, tmp_path):
+    tables = {
+        "flights": [flight(dep_delay=1)],
+        "flight_corrections": [correction(1, 0, "upsert", dep_delay=2)],
+        "flight_messages": [message(1, "departed")],
+    }
+    for name, rows in tables.items():
+        write_parquet(tmp_path / "data" / f"{name}.parquet", rows, TABLES[name])
+    data, store, records = (str(tmp_path / name) for name in ("data", "store", "records"))
+    main(["correct", data, store])
+    main(["follow", data, records, "--table", "flight-records"])
+    assert FlightStore(spark, store).read().first().dep_delay == 2
+    assert read_flight_records(spark, records).first().status == "en_route"
+
+
 def test_queries_can_be_listed_and_written(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert "head_rows: A repeatable preview" in capsys.readouterr().out

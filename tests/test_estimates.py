@@ -37,6 +37,15 @@ def test_percentiles_lie_within_their_rank_error(spark, sample_dir, arrivals):
             assert np.abs(positions - fraction * len(delays)).min() <= 0.002 * len(delays) + 1
 
 
+def test_percentiles_count_repeats_and_skip_flights_without_an_arrival(spark):
+    rows = [flight(arr_delay=-5, cancelled=None)] * 8 + [flight(month=2, arr_delay=70, diverted=2)]
+    rows += [flight(arr_delay=900, diverted=1), flight(month=3)]
+    assert_rows(
+        sketches.delay_percentiles(frame(spark, rows)),
+        [("AA", 1, 8, -5, -5, -5), ("AA", 2, 1, 70, 70, 70), ("AA", None, 9, -5, 70, 70)],
+    )
+
+
 def test_percentiles_of_many_different_values(spark):
     flights = generated(spark, 400_000, arr_delay="double(id * 7919 % 400000)")
     for row in sketches.delay_percentiles(flights).collect():

@@ -4,8 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tarmac.models import flight_outcomes
 from tarmac.models.daily_forecast import forecast_daily_delay
+from tarmac.models.flight_outcomes import (
+    estimate_delay_causes,
+    predict_arrival_delay,
+    predict_cancellation,
+    predict_late_arrival,
+)
 from tarmac.models.route_profiles import cluster_routes
 from tarmac.queries import estimates
 from tarmac.queries.sql_fragments import COMPLETED
@@ -16,10 +21,10 @@ from tests.comparing import assert_rows, rows_of, run_sql
 CAUSE_COLUMNS, SHARE_COLUMNS = list(CAUSES), list(CAUSE_SHARES)
 
 MODELS = [
-    (flight_outcomes.predict_late_arrival, ["p_late"]),
-    (flight_outcomes.predict_cancellation, ["p_cancelled"]),
-    (flight_outcomes.predict_arrival_delay, ["predicted_arr_delay"]),
-    (flight_outcomes.estimate_delay_causes, SHARE_COLUMNS),
+    (predict_late_arrival, ["p_late"]),
+    (predict_cancellation, ["p_cancelled"]),
+    (predict_arrival_delay, ["predicted_arr_delay"]),
+    (estimate_delay_causes, SHARE_COLUMNS),
     (forecast_daily_delay, ["forecast"]),
 ]
 
@@ -104,6 +109,32 @@ def test_clustering_fewer_routes_than_clusters(spark):
     assert_rows(routes, [("AAA", "BBB", 0.75, 0.25, 0, 0, 0, 0)])
 
 
+def test_a_planted_pattern_is_found_among_odd_rows(spark):
+    def scheduled(n, carrier, **outcome):
+        when = {"fl_date": day(-(n % 20)), "crs_dep_time": None if n % 7 == 0 else 2400}
+        return flight(op_unique_carrier=carrier, **when, **outcome)
+
+    storms, crews = causes(0, 60, 0, 0, 0), causes(15, 0, 0, 0, 0)
+    rows = [scheduled(n, "DL ", dep_delay=50, arr_delay=60, **storms) for n in range(600)]
+    rows += [scheduled(n, "DL ", cancelled=1, diverted=1) for n in range(600)]
+    rows += [scheduled(n, "DL", dep_delay=50, arr_delay=15, **crews) for n in range(100)]
+    rows += [scheduled(n, "DL", dep_delay=0, arr_delay=-9, cancelled=None) for n in range(900)]
+    flights = frame(spark, rows)
+
+    def by_carrier(model, output):
+        scored = model(flights, day(0)).toPandas()
+        return list(scored.groupby("op_unique_carrier")[output].median()[["DL", "DL "]])
+
+    def near(*expected, within):
+        return pytest.approx(list(expected), abs=within)
+
+    assert by_carrier(predict_late_arrival, "p_late") == near(0.1, 1, within=0.15)
+    assert by_carrier(predict_cancellation, "p_cancelled") == near(0, 0.5, within=0.1)
+    assert by_carrier(estimate_delay_causes, "weather_share") == near(0, 1, within=0.1)
+    arrivals = by_carrier(predict_arrival_delay, "predicted_arr_delay")
+    assert arrivals == near(-9, 60, within=2)
+
+
 def past_flights():
     return [
         flight(
@@ -125,9 +156,9 @@ def test_outcomes_of_scored_flights_change_no_prediction(spark, model, outputs):
         return model(frame(spark, past_flights() + scored), day(0)).select(*outputs)
 
     hidden = {
-        flight_outcomes.predict_cancellation: {"cancelled": 1, "cancellation_code": "B"},
-        flight_outcomes.predict_arrival_delay: {"arr_delay": 500},
-        flight_outcomes.estimate_delay_causes: causes(0, 30, 0, 0, 0),
+        predict_cancellation: {"cancelled": 1, "cancellation_code": "B"},
+        predict_arrival_delay: {"arr_delay": 500},
+        estimate_delay_causes: causes(0, 30, 0, 0, 0),
     }.get(model, {"dep_delay": 500, "arr_delay": -20})
     assert_rows(predictions(**hidden), rows_of(predictions()))
 

@@ -60,6 +60,8 @@ def test_appends_are_gathered_and_only_this_runs_old_folders_are_removed(
         later_run.append(flown(spark, (0, delay)))
     assert delays_of(table) == [0, 1, 2, 3, 4] and len(table.read().inputFiles()) == 1
     assert of_earlier_run.exists() and len(list(tmp_path.glob("data/*"))) == 4
+    unused = table.unused_folders()
+    assert len(unused) == 3 and f"file:{of_earlier_run}" in unused
 
 
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):

@@ -158,3 +158,22 @@ def test_a_late_incident_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_rows(deliver("first", [before, after]), apart)
     assert_rows(deliver("second", [message(3, "cancelled", 730), after]), joined)
     assert_rows(deliver("third", [message(4, "arrived"), before]), joined)
+
+
+def test_with_an_interval_a_stream_keeps_running_and_leaves_the_session_as_it_was(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    arrivals, result_dir = tmp_path / "flights.parquet", str(tmp_path / "out")
+    arrivals.mkdir()
+    source = stream_table(spark, str(tmp_path), "flights")
+    query = results.start_monthly_delay(source, result_dir, trigger_interval="100 milliseconds")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+        for n_rows in (1, 2):
+            write_parquet(tmp_path / "incoming", [flight()], FLIGHTS)
+            (tmp_path / "incoming").rename(arrivals / str(n_rows))
+            query.processAllAvailable()
+            assert results.read_current_result(spark, result_dir).first().n_rows == n_rows
+    finally:
+        query.stop()
