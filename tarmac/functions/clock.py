@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.functions.arithmetic import floor_div
+
 MINUTES_PER_DAY = 24 * 60
 
 
@@ -13,11 +15,6 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down and, unlike ``floor(a / b)``, is exact for any bigint."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def scheduled_hour() -> Column:
     """The hour of the scheduled departure, 0 to 23; ``2400`` falls in hour 0."""
     return (F.floor(F.col("crs_dep_time") / 100) % 24).cast("int")

@@ -5,7 +5,7 @@ cell gives the same fit as a row per flight. The flights are read once; the opti
 over the cells, whose number is limited by the timetable and not by the length of the history.
 
 Features are hashed, so no vocabulary is gathered, and missing or unseen codes need no special
-treatment: they add nothing to the prediction.
+treatment.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the rows are kept."""
+"""Transformations from DataFrames to DataFrames, wherever their rows are kept.
+
+Most only build a plan. Those that iterate, or that size one side of a join first, run that part
+when they are called and keep it in the shared scratch folder.
+"""

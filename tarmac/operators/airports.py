@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.arithmetic import named, ratio
-from tarmac.functions.clock import MINUTES_PER_DAY, floor_div, scheduled_minute
+from tarmac.functions.arithmetic import floor_div, named, ratio
+from tarmac.functions.clock import MINUTES_PER_DAY, scheduled_minute
 from tarmac.functions.measures import OPERATED, departure_figures, flight_totals
 from tarmac.functions.status import is_cancelled, is_late
 from tarmac.operators.ordering import highest_first, run_id

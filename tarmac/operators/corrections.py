@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import CARRIER, CORRECTIONS, FLIGHT_KEY, FLIGHTS
 from tarmac.sources.scratch import materialize
+from tarmac.sources.versioned import distinct_days
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -86,7 +87,8 @@ def effects(corrections: DataFrame, flights: DataFrame) -> DataFrame:
             F.max_by("change_type", precedence).alias("standing"),
         )
     )
-    reported = flights.join(per_flight, key, "left_semi").groupBy(*key).count()
+    on_those_days = flights.where(F.col("fl_date").isin(distinct_days(per_flight, "fl_date")))
+    reported = on_those_days.join(per_flight, key, "left_semi").groupBy(*key).count()
     exists = F.col("count").isNotNull()
     upserts, deletes = F.col("standing") == UPSERT, F.col("standing") == DELETE
     return (

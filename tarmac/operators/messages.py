@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.arithmetic import percent, ratio
-from tarmac.functions.clock import floor_div, micros, micros_between, period_number, utc_date
+from tarmac.functions.arithmetic import floor_div, percent, ratio
+from tarmac.functions.clock import micros, micros_between, period_number, utc_date
 from tarmac.functions.status import is_late
 from tarmac.schema import FLIGHT_KEY
 from tarmac.sources.versioned import distinct_days

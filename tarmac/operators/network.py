@@ -1,7 +1,7 @@
 """The route network as a graph: where delay comes from, and how far a carrier reaches.
 
 Both analyses read the flights once, to reduce them to links, and then iterate with joins on the
-links. Each step is written to the shared folder, so a lost executor repeats one step at most.
+links. Progress is written to the shared folder, so a lost executor costs a few steps at most.
 """
 
 import math
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import floor_div
+from tarmac.functions.arithmetic import floor_div
 from tarmac.functions.status import is_completed, is_late
 from tarmac.schema import CARRIER, ROUTE
 from tarmac.sources.scratch import materialize
@@ -22,6 +22,8 @@ from tarmac.sources.scratch import materialize
 AIRPORTS_PER_BLOCK = 2_000
 
 _WORD_BITS = 64
+_WORD_AT_AIRPORT = (CARRIER, "word", "dest")
+_STEPS_PER_JOB = 4
 
 
 def delay_influence(
@@ -109,10 +111,9 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
     ends = [("origin", "dest"), ("origin", "origin"), ("dest", "dest")]
     hops = F.array(*[F.struct(F.col(a).alias("via"), F.col(b).alias("dest")) for a, b in ends])
     links = materialize(flown.select(CARRIER, F.inline(hops)).distinct())
-    stays = F.col("via") == F.col("dest")
 
     number = F.row_number().over(Window.partitionBy(CARRIER).orderBy("dest")) - 1
-    starts = links.where(stays).select(
+    starts = links.where(F.col("via") == F.col("dest")).select(
         CARRIER,
         F.col("dest").alias("origin"),
         floor_div(number, _WORD_BITS).alias("word"),
@@ -121,23 +122,39 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
     reach = starts.select(CARRIER, "word", F.col("origin").alias("dest"), own_bit.alias("bits"))
 
-    bits, bits_before = F.bit_or("bits"), F.bit_or(F.when(stays, F.col("bits")).otherwise(0))
-    steps = []
-    for n_legs in count(1):
-        reach = materialize(
-            reach.withColumnRenamed("dest", "via")
-            .join(links, [CARRIER, "via"])
-            .groupBy(CARRIER, "word", "dest")
-            .agg(bits.alias("bits"), bits.bitwiseXOR(bits_before).alias("new_bits"))
-        )
-        steps.append(reach.where(F.col("new_bits") != 0).withColumn("n_legs", F.lit(n_legs)))
-        if steps[-1].isEmpty():
+    found = []
+    for first in count(1, _STEPS_PER_JOB):
+        steps = [str(n_legs) for n_legs in range(first, first + _STEPS_PER_JOB)]
+        reach = materialize(_spread(reach.select(*_WORD_AT_AIRPORT, "bits"), links, steps))
+        found.append(reach.unpivot(list(_WORD_AT_AIRPORT), steps, "n_legs", "new_bits"))
+        if reach.where(F.col(steps[-1]) != 0).isEmpty():
             break
 
     return (
-        reduce(DataFrame.unionByName, steps)
+        reduce(DataFrame.unionByName, found)
+        .where(F.col("new_bits") != 0)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
         .where(F.bit_get("new_bits", "bit") == 1)
         .join(starts, [CARRIER, "word", "bit"])
-        .select(CARRIER, *ROUTE, "n_legs")
+        .select(CARRIER, *ROUTE, F.col("n_legs").cast("int"))
     )
+
+
+def _spread(reach: DataFrame, links: DataFrame, steps: list[str]) -> DataFrame:
+    """Send ``bits`` one leg further per step, adding a column of the bits that each step sets."""
+
+    def own(column: str) -> Column:
+        return F.bit_or(F.when(F.col("via") == F.col("dest"), F.col(column)).otherwise(0))
+
+    for done, step in enumerate(steps):
+        reach = (
+            reach.withColumnRenamed("dest", "via")
+            .join(links, [CARRIER, "via"])
+            .groupBy(*_WORD_AT_AIRPORT)
+            .agg(
+                F.bit_or("bits").alias("bits"),
+                *[own(earlier).alias(earlier) for earlier in steps[:done]],
+                F.bit_or("bits").bitwiseXOR(own("bits")).alias(step),
+            )
+        )
+    return reach

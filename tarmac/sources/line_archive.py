@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import floor_div
+from tarmac.functions.arithmetic import floor_div
 from tarmac.functions.text import is_blank
 from tarmac.sources.filesystem import Location, OwnedFolder, require_absent
 from tarmac.sources.raw_files import PER_FILE_BROADCAST_BYTES, source_file_name

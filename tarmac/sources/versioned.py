@@ -7,14 +7,14 @@ small numbered note names the folders that make up the table::
     <table>/data/write_id=<id>/<day column>=<day>/part-....parquet
     <table>/versions/00000007.json
 
-An update rewrites only the days it touches. A table has one writer at a time.
+An update rewrites only the days it touches. A table has one writer at a time; an update that
+another overtakes fails instead of undoing it.
 """
 
+import dataclasses
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +23,26 @@ from pyspark.sql.types import StructType
 from tarmac.sources.filesystem import Location, OwnedFolder
 from tarmac.sources.tables import read_folders
 
-# An append rewrites a day that already lies in this many folders as one.
-MAX_FOLDERS_PER_DAY = 32
+# After this many appends, the next one gathers their small files into a single write.
+MAX_LOOSE_APPENDS = 32
 
+_WRITTEN, _APPENDED = "write_id=w", "write_id=a"
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class _Version:
     number: int
     schema: dict
     folders: list[str]
     batch_id: int | None
 
+    def followed_by(self, folders: list[str], batch_id: int | None) -> "_Version":
+        latest_batch = self.batch_id if batch_id is None else batch_id
+        return _Version(self.number + 1, self.schema, folders, latest_batch)
+
+
+_NO_VERSION = _Version(0, {}, [], None)
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that occur in a date column: a list as long as the calendar, not the data."""
@@ -60,20 +69,18 @@ class VersionedTable:
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
         self._day_column = day_column
-        self._known: _Version | None = None
+        self._known = _NO_VERSION
         self._own_writes: dict[str, OwnedFolder] = {}
 
     @property
     def version(self) -> int:
         """How many updates have been completed; 0 before the table exists."""
-        latest = self._latest()
-        return latest.number if latest else 0
+        return self._latest().number
 
     @property
     def last_batch(self) -> int | None:
         """The latest stream batch that has been applied."""
-        latest = self._latest()
-        return latest.batch_id if latest else None
+        return self._latest().batch_id
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already holds the effect of this stream batch."""
@@ -101,35 +108,43 @@ class VersionedTable:
         """The current rows, or only those of the given days, whose folders alone are listed."""
         current = self._current()
         folders = [name for name in current.folders if days is None or _day_of(name) in days]
-        schema = StructType.fromJson(current.schema)
-        return read_folders(self._spark, self._data.uri, folders, schema)
+        return self._read(current, folders)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
         if not self.version:
-            self._commit(schema, [], None)
+            self._commit(_Version(1, schema.jsonValue(), [], None))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows.schema, self._write(rows), batch_id)
+        """Make these rows, and their columns, the whole table."""
+        base = dataclasses.replace(self._latest(), schema=rows.schema.jsonValue())
+        self._commit(base.followed_by(self._write(rows), batch_id))
 
     def replace_days(
         self, rows: DataFrame, days: Collection[date], batch_id: int | None = None
     ) -> None:
         """Drop the stored rows of these days and add ``rows``, in one step."""
-        current = self._current()
-        schema = StructType.fromJson(current.schema)
-        kept = [folder for folder in current.folders if _day_of(folder) not in days]
-        self._commit(schema, kept + self._write(rows.select(*schema.names)), batch_id)
+        base = self._current()
+        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        self._commit(base.followed_by(kept + self._write(rows), batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, and gather the days that frequent appends have scattered."""
-        n_folders = Counter(map(_day_of, self._current().folders))
-        scattered = {day for day, count in n_folders.items() if count >= MAX_FOLDERS_PER_DAY}
-        self.replace_days(self.read(scattered).unionByName(rows), scattered, batch_id)
+        """Add rows. Small appends are gathered from time to time, each row once at most."""
+        base = self._current()
+        loose = [folder for folder in base.folders if folder.startswith(_APPENDED)]
+        if len(set(map(_write_of, loose))) < MAX_LOOSE_APPENDS:
+            folders = base.folders + self._write(rows, _APPENDED)
+        else:
+            kept = [folder for folder in base.folders if not folder.startswith(_APPENDED)]
+            folders = kept + self._write(self._read(base, loose).unionByName(rows))
+        self._commit(base.followed_by(folders, batch_id))
+
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        return read_folders(self._spark, self._data.uri, folders, schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write_id=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
+        name = prefix + uuid.uuid4().hex
         folder = self._own_writes[name] = OwnedFolder(self._spark, f"{self._data.uri}/{name}")
         if self._day_column is None:
             rows.write.parquet(folder.uri, mode="append")
@@ -139,15 +154,12 @@ class VersionedTable:
         by_day.parquet(folder.uri, mode="append")
         return [f"{name}/{child}" for child in folder.partition_names()]
 
-    def _commit(self, schema: StructType, folders: list[str], batch_id: int | None) -> None:
-        previous = self._latest() or _Version(0, {}, [], None)
-        batch_id = previous.batch_id if batch_id is None else batch_id
-        version = _Version(previous.number + 1, schema.jsonValue(), folders, batch_id)
+    def _commit(self, version: _Version) -> None:
         draft = self._versions / f"_{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(asdict(version)))
+        draft.write_text(json.dumps(dataclasses.asdict(version)))
         draft.move_to(self._note(version.number))
-        self._known = version
-        self._remove_own_writes(in_use=previous.folders + folders)
+        previous, self._known = self._known, version
+        self._remove_own_writes(in_use=previous.folders + version.folders)
 
     def _remove_own_writes(self, in_use: list[str]) -> None:
         """Remove superseded folders of this run. The previous version stays, for its readers."""
@@ -157,9 +169,9 @@ class VersionedTable:
     def _note(self, number: int) -> Location:
         return self._versions / f"{number:08d}.json"
 
-    def _latest(self) -> _Version | None:
+    def _latest(self) -> _Version:
         """The newest version. Notes have no gaps, so a few probes do in place of a long listing."""
-        known = number = self._known.number if self._known else 0
+        known = number = self._known.number
         stride = 1
         while stride:
             if self._note(number + stride).exists():
@@ -172,6 +184,6 @@ class VersionedTable:
 
     def _current(self) -> _Version:
         latest = self._latest()
-        if latest is None:
+        if not latest.number:
             raise FileNotFoundError(f"No table version in {self._versions.uri}")
         return latest

@@ -10,7 +10,7 @@ from tarmac.functions.clock import utc_date
 from tarmac.operators import messages as feed
 from tarmac.sources.scratch import materialized
 from tarmac.sources.versioned import VersionedTable, distinct_days
-from tarmac.streaming.running import start_batches
+from tarmac.streaming.running import open_table, start_batches
 
 _SEEN_FOLDER = "seen_messages"
 
@@ -23,8 +23,7 @@ def start_archive(
 ) -> StreamingQuery:
     """Archive each message whole and once, by ``event_date``, marking those that were sent late."""
     dated = _with_event_date(feed.with_lag(messages, late_after))
-    archive = VersionedTable(messages.sparkSession, archive_dir, "event_date")
-    archive.create_if_missing(dated.schema)
+    archive = open_table(messages.sparkSession, archive_dir, dated.schema, "event_date")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if not archive.has_batch(batch_id):
@@ -46,8 +45,7 @@ def start_flight_records(
     The report that stands is the greatest of those seen, so repeats need no special care.
     """
     events = feed.flight_events(messages)
-    table = VersionedTable(messages.sparkSession, table_dir, "fl_date")
-    table.create_if_missing(events.schema)
+    table = open_table(messages.sparkSession, table_dir, events.schema, "fl_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "fl_date")
@@ -70,8 +68,8 @@ def start_delay_windows(
 ) -> StreamingQuery:
     """Keep departure delay per airport current, in one-hour windows that start every 15 minutes."""
     departures = feed.live_departures(messages, late_after)
-    table = VersionedTable(messages.sparkSession, table_dir, "window_date")
-    table.create_if_missing(feed.window_totals(departures).schema)
+    schema = feed.window_totals(departures).schema
+    table = open_table(messages.sparkSession, table_dir, schema, "window_date")
 
     def add(unseen: DataFrame) -> tuple[DataFrame, list[date]]:
         totals = feed.window_totals(unseen)
@@ -99,19 +97,16 @@ def start_disruption_sessions(
     batch's earliest day are left alone.
     """
     incidents = feed.incidents(messages)
-    table = VersionedTable(messages.sparkSession, table_dir, "end_date")
-
-    def dated(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("end_date", utc_date("last_event"))
+    schema = _with_end_date(feed.session_pieces(incidents, gap)).schema
+    table = open_table(messages.sparkSession, table_dir, schema, "end_date")
 
     def add(unseen: DataFrame) -> tuple[DataFrame, list[date]]:
         reach = timedelta(days=gap.days + 1)
         earliest = min(distinct_days(unseen, "event_date"), default=date.max)
         days = [day for day in table.days() if earliest - day <= reach]
         pieces = table.read(days).drop("end_date").unionByName(feed.session_pieces(unseen, gap))
-        return dated(feed.merge_sessions(pieces, gap)), days
+        return _with_end_date(feed.merge_sessions(pieces, gap)), days
 
-    table.create_if_missing(dated(feed.session_pieces(incidents, gap)).schema)
     return _start_counting_once(incidents, table, add, table_dir, trigger_interval)
 
 
@@ -124,6 +119,10 @@ def _with_event_date(messages: DataFrame) -> DataFrame:
     return messages.withColumn("event_date", utc_date("event_time"))
 
 
+def _with_end_date(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("end_date", utc_date("last_event"))
+
+
 def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
     """One copy of each message that ``seen`` lacks.
 

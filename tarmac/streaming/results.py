@@ -14,7 +14,7 @@ from tarmac.functions.measures import OPERATED, REPORTED, Population
 from tarmac.operators import delays
 from tarmac.operators.ordering import numbered_top_k
 from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.running import start_batches
+from tarmac.streaming.running import open_table, start_batches
 
 # Spark gives a query one state store per shuffle partition, for good, and writes to each in every
 # batch. A cluster's thousands would be wasted on a few dozen rows.
@@ -66,8 +66,7 @@ def _keep_current(
     trigger_interval: str | None,
 ) -> StreamingQuery:
     spark = aggregates.sparkSession
-    table = VersionedTable(spark, result_dir)
-    table.create_if_missing(finish(aggregates).schema)
+    table = open_table(spark, result_dir, finish(aggregates).schema)
 
     # Each batch holds the whole state, so storing one twice is harmless. It must not be skipped:
     # Spark saves a batch's state only while the batch is being read.

@@ -2,12 +2,32 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from tarmac.sources.filesystem import Location
+from tarmac.sources.versioned import VersionedTable
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
 
+def open_table(
+    spark: SparkSession, output_dir: str, schema: StructType, day_column: str | None = None
+) -> VersionedTable:
+    """The table that a stream keeps in its output folder, created empty on the first start.
+
+    Without its checkpoint a stream would number its batches from 0 again, and the table would
+    take them for repeats, so a table that has lost its checkpoint is refused.
+    """
+    table = VersionedTable(spark, output_dir, day_column)
+    table.create_if_missing(schema)
+    checkpoint = Location(spark, f"{output_dir}/{CHECKPOINT_FOLDER}")
+    if table.last_batch is not None and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint.uri} is missing; restore it or use a new folder")
+    return table
+
+
 def start(
     writer: DataStreamWriter, output_dir: str, trigger_interval: str | None
 ) -> StreamingQuery:

@@ -68,3 +68,11 @@ def test_a_hub_with_more_spokes_than_one_word_has_bits(spark):
             ("DL", "S0", "END", 1),
         ],
     )
+
+
+@pytest.mark.parametrize("n_airports", [5, 11])
+def test_a_one_way_ring_is_followed_all_the_way(spark, n_airports):
+    ring = range(n_airports)
+    rows = [flight(origin=str(n), dest=str((n + 1) % n_airports)) for n in ring]
+    expected = [("AA", str(a), str(b), (b - a) % n_airports) for a in ring for b in ring if a != b]
+    assert_rows(network.fewest_legs(frame(spark, rows + rows)), expected)

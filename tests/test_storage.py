@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -52,16 +53,26 @@ def test_an_update_that_stops_before_its_note_is_invisible(spark, tmp_path, tabl
 def test_appends_are_gathered_and_only_this_runs_old_folders_are_removed(
     spark, tmp_path, table, monkeypatch
 ):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_DAY", 2)
+    monkeypatch.setattr(versioned, "MAX_LOOSE_APPENDS", 2)
     table.append(flown(spark, (0, 0)))
     (of_earlier_run,) = tmp_path.glob("data/*")
     later_run = VersionedTable(spark, str(tmp_path), "fl_date")
-    for delay in range(1, 5):
+    for delay in range(1, 7):
         later_run.append(flown(spark, (0, delay)))
-    assert delays_of(table) == [0, 1, 2, 3, 4] and len(table.read().inputFiles()) == 1
-    assert of_earlier_run.exists() and len(list(tmp_path.glob("data/*"))) == 4
-    unused = table.unused_folders()
-    assert len(unused) == 3 and f"file:{of_earlier_run}" in unused
+    assert delays_of(table) == list(range(7)) and len(table.read().inputFiles()) == 3
+    assert table.unused_folders() == [f"file:{of_earlier_run}"]
+
+
+def test_an_overtaken_update_fails_instead_of_undoing_the_other(spark, tmp_path, table):
+    rival, write = VersionedTable(spark, str(tmp_path), "fl_date"), table._write
+
+    def write_slowly(*args):
+        rival.append(flown(spark, (0, 1)))
+        return write(*args)
+
+    with mock.patch.object(table, "_write", write_slowly), pytest.raises(FileExistsError):
+        table.append(flown(spark, (0, 2)))
+    assert delays_of(table) == [1]
 
 
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):

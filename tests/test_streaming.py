@@ -177,3 +177,9 @@ def test_with_an_interval_a_stream_keeps_running_and_leaves_the_session_as_it_wa
             assert results.read_current_result(spark, result_dir).first().n_rows == n_rows
     finally:
         query.stop()
+
+
+def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, data_dir, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1), batch_id=5)
+    with pytest.raises(FileNotFoundError, match=CHECKPOINT_FOLDER):
+        feed.start_archive(stream_table(spark, data_dir, "flight_messages"), str(tmp_path))
