@@ -1,5 +1,7 @@
 """The CSV options under which everything that the library writes reads back unchanged."""
 
+import uuid
+
 # Quotes are doubled as in RFC 4180, and spaces are kept because they are part of a code.
 WRITE_OPTIONS = {
     "escape": '"',
@@ -9,4 +11,4 @@ WRITE_OPTIONS = {
 
 # An empty field is null under any null marker. A marker that no field holds keeps Spark from also
 # reading "", the empty string, as null.
-READ_OPTIONS = {"escape": '"', "nullValue": chr(0xFFFF)}
+READ_OPTIONS = {"escape": '"', "nullValue": uuid.uuid4().hex}
