@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import band_start, clamp, sum_of
 from tarmac.functions.clock import scheduled_hour
 from tarmac.functions.status import cause_minutes, has_arrival, is_cancelled, is_completed, is_late
-from tarmac.models.training import Features, fit_classifier, fit_regression
+from tarmac.models.training import CellModel, Features, fit_classifier, fit_regression
 from tarmac.schema import CARRIER, CAUSE_SHARES, CAUSES, FLIGHT_KEY
 
 # Time gained or lost in the air counts up to this many minutes in training. The rare long holds
@@ -16,7 +16,7 @@ from tarmac.schema import CARRIER, CAUSE_SHARES, CAUSES, FLIGHT_KEY
 _USUAL_MINUTES = 20.0
 
 
-def _schedule() -> Features:
+def schedule_features() -> Features:
     """What the timetable says about a flight, none of which can give its outcome away."""
     return {
         "carrier": F.col(CARRIER),
@@ -28,29 +28,43 @@ def _schedule() -> Features:
     }
 
 
-def _predict_event(
-    flights: DataFrame, cutoff: date, happened: Column, name: str, shrinkage: float
-) -> DataFrame:
-    is_history = F.col("fl_date") < cutoff
+def _fit_event(history: DataFrame, happened: Column, shrinkage: float) -> CellModel:
     classes = [(~happened).cast("int"), happened.cast("int")]
-    score = fit_classifier(flights.where(is_history), _schedule(), classes, shrinkage)
-    return score(flights.where(~is_history)).select(
-        *FLIGHT_KEY, happened.alias(f"is_{name}"), F.col("prediction")[1].alias(f"p_{name}")
-    )
+    return fit_classifier(history, schedule_features(), classes, shrinkage)
 
 
-def predict_late_arrival(flights: DataFrame, cutoff: date) -> DataFrame:
-    """For each arrival from ``cutoff`` on: ``is_late``, and ``p_late`` from its schedule alone."""
-    arrivals = flights.where(has_arrival())
-    return _predict_event(arrivals, cutoff, is_late("arr_delay"), "late", shrinkage=20.0)
+def fit_late_arrival(history: DataFrame) -> CellModel:
+    """Learn from its schedule how likely a flight is to arrive late, if it is completed."""
+    return _fit_event(history.where(has_arrival()), is_late("arr_delay"), shrinkage=20.0)
 
 
-def predict_cancellation(flights: DataFrame, cutoff: date) -> DataFrame:
-    """For each flight from ``cutoff`` on: ``is_cancelled``, and ``p_cancelled`` from its schedule.
+def fit_cancellation(history: DataFrame) -> CellModel:
+    """Learn from its schedule how likely a flight is to be cancelled.
 
     The rare class is not reweighted, so the probabilities can be added up into expected counts.
     """
-    return _predict_event(flights, cutoff, is_cancelled(), "cancelled", shrinkage=50.0)
+    return _fit_event(history, is_cancelled(), shrinkage=50.0)
+
+
+def with_probability(flights: DataFrame, model: CellModel, name: str) -> DataFrame:
+    """Add the probability of the event that the model has learnt, under the given name."""
+    return model.score(flights).withColumn(name, F.col("prediction")[1]).drop("prediction")
+
+
+def predict_late_arrival(flights: DataFrame, cutoff: date) -> DataFrame:
+    """For each arrival from ``cutoff`` on: ``is_late``, and ``p_late`` from its schedule alone."""
+    is_history = F.col("fl_date") < cutoff
+    model = fit_late_arrival(flights.where(is_history))
+    scored = with_probability(flights.where(~is_history & has_arrival()), model, "p_late")
+    return scored.select(*FLIGHT_KEY, is_late("arr_delay").alias("is_late"), "p_late")
+
+
+def predict_cancellation(flights: DataFrame, cutoff: date) -> DataFrame:
+    """For each flight from ``cutoff`` on: ``is_cancelled``, and ``p_cancelled`` by its schedule."""
+    is_history = F.col("fl_date") < cutoff
+    model = fit_cancellation(flights.where(is_history))
+    scored = with_probability(flights.where(~is_history), model, "p_cancelled")
+    return scored.select(*FLIGHT_KEY, is_cancelled().alias("is_cancelled"), "p_cancelled")
 
 
 def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:
@@ -68,9 +82,10 @@ def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:
         "dep_delay": band_start(F.col("dep_delay"), width=10, lowest=-20, highest=60),
     }
     lost = clamp(F.col("arr_delay") - F.col("dep_delay"), -_USUAL_MINUTES, _USUAL_MINUTES)
-    score = fit_regression(flown.where(is_history), features, lost, shrinkage=100.0)
+    model = fit_regression(flown.where(is_history), features, lost, shrinkage=100.0)
     predicted = (F.col("dep_delay") + F.col("prediction")).alias("predicted_arr_delay")
-    return score(flown.where(~is_history)).select(*FLIGHT_KEY, "dep_delay", "arr_delay", predicted)
+    scored = model.score(flown.where(~is_history))
+    return scored.select(*FLIGHT_KEY, "dep_delay", "arr_delay", predicted)
 
 
 def estimate_delay_causes(flights: DataFrame, cutoff: date) -> DataFrame:
@@ -93,8 +108,8 @@ def estimate_delay_causes(flights: DataFrame, cutoff: date) -> DataFrame:
         "on_leaving": band_start(F.col("dep_delay") * 100 / F.col("arr_delay"), 10, 0, 100),
     }
     shares = [cause_minutes(cause) / F.col("arr_delay") for cause in CAUSES]
-    score = fit_classifier(late.where(is_history), features, shares, shrinkage=5.0, hash_bits=13)
-    return score(late.where(~is_history)).select(
+    model = fit_classifier(late.where(is_history), features, shares, shrinkage=5.0, hash_bits=13)
+    return model.score(late.where(~is_history)).select(
         *FLIGHT_KEY,
         "arr_delay",
         "is_explained",

@@ -8,9 +8,11 @@ Features are hashed, so no vocabulary is gathered, and missing or unseen codes n
 treatment.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -21,19 +23,42 @@ from tarmac.functions.arithmetic import named
 from tarmac.sources.scratch import materialized
 
 Features = Mapping[str, Column]
-Scorer = Callable[[DataFrame], DataFrame]
 
 _MAX_PASSES = 20
 
 
+@dataclass(frozen=True)
+class CellModel:
+    """A fitted model, with the expressions that derive its features from a flight."""
+
+    features: Features
+    fitted: PipelineModel
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``: a number, or for a classifier an array of class probabilities."""
+        scored = self.fitted.transform(rows.withColumns(_categories(self.features)))
+        if isinstance(self.fitted.stages[-1], LogisticRegressionModel):
+            scored = scored.withColumn("prediction", vector_to_array(F.col("probability")))
+        return scored.select(*rows.columns, "prediction")
+
+    def save(self, path: str) -> None:
+        """Store the fitted stages, replacing an earlier model."""
+        self.fitted.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, path: str, features: Features) -> "CellModel":
+        """A stored model. The features must be those that it was trained with."""
+        return cls(features, PipelineModel.load(path))
+
+
 def fit_classifier(
     history: DataFrame,
     features: Features,
     class_shares: Sequence[Column],
     shrinkage: float,
     hash_bits: int = 14,
-) -> Scorer:
-    """Fit a logistic regression, and return a function that adds an array ``prediction`` to rows.
+) -> CellModel:
+    """Fit a logistic regression.
 
     Args:
         class_shares: For each class, how much of a row belongs to it; 0 or 1 for a plain label.
@@ -53,16 +78,13 @@ def fit_classifier(
         .drop("weights")
     )
     probabilities_only = LogisticRegression(predictionCol="", rawPredictionCol="")
-    score = _fit(probabilities_only, examples, features, shrinkage, hash_bits)
-    return lambda rows: score(rows).select(
-        *rows.columns, vector_to_array(F.col("probability")).alias("prediction")
-    )
+    return _fit(probabilities_only, examples, features, shrinkage, hash_bits)
 
 
 def fit_regression(
     history: DataFrame, features: Features, target: Column, shrinkage: float, hash_bits: int = 14
-) -> Scorer:
-    """Fit a ridge regression, and return a function that adds a number ``prediction`` to rows."""
+) -> CellModel:
+    """Fit a ridge regression of ``target``, with arguments as for ``fit_classifier``."""
     cells = history.groupBy(*named(_categories(features))).agg(
         F.avg(target).alias("label"), F.count(target).alias("weight")
     )
@@ -71,12 +93,11 @@ def fit_regression(
         F.lit(0.0).alias("label"), F.lit(1).alias("weight")
     )
     examples = cells.unionByName(prior, allowMissingColumns=True)
-    score = _fit(LinearRegression(solver="l-bfgs"), examples, features, shrinkage, hash_bits)
-    return lambda rows: score(rows).select(*rows.columns, "prediction")
+    return _fit(LinearRegression(solver="l-bfgs"), examples, features, shrinkage, hash_bits)
 
 
 def _categories(features: Features) -> dict[str, Column]:
-    return {f"feature_{name}": value.cast("string") for name, value in features.items()}
+    return {f"feature_{name}": value for name, value in features.items()}
 
 
 def _fit(
@@ -85,10 +106,10 @@ def _fit(
     features: Features,
     shrinkage: float,
     hash_bits: int,
-) -> Scorer:
-    categories = _categories(features)
+) -> CellModel:
+    names = list(_categories(features))
     hasher = FeatureHasher(
-        inputCols=list(categories), outputCol="features", numFeatures=2**hash_bits
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=2**hash_bits
     )
     # Every pass runs a task per partition, and a written copy has no more than its size calls for.
     with materialized(examples) as stored:
@@ -100,4 +121,4 @@ def _fit(
             standardization=False,
             maxIter=_MAX_PASSES,
         ).fit(hasher.transform(stored))
-    return lambda rows: model.transform(hasher.transform(rows.withColumns(categories)))
+    return CellModel(features, PipelineModel([hasher, model]))

@@ -16,7 +16,7 @@ from tarmac.functions.status import (
     is_diverted,
     is_late,
 )
-from tarmac.operators.ordering import highest_first, top_k_per_group
+from tarmac.operators.ordering import highest_first, in_month_before, top_k_per_group
 from tarmac.schema import CARRIER, CARRIER_MONTH, CAUSES, ROUTE
 from tarmac.sources.scratch import materialize
 
@@ -58,12 +58,10 @@ def monthly_ranking(flights: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_flights"), F.avg("arr_delay").alias("arr_delay_mean"))
         .withColumn("rank", F.row_number().over(in_month))
     )
-    history = Window.partitionBy(CARRIER).orderBy("month_start")
-    follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
     return ranked.withColumns(
         {
-            "previous_rank": F.when(follows_on, F.lag("rank").over(history)),
-            "previous_mean": F.when(follows_on, F.lag("arr_delay_mean").over(history)),
+            "previous_rank": in_month_before("rank", [CARRIER]),
+            "previous_mean": in_month_before("arr_delay_mean", [CARRIER]),
         }
     ).withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
 

@@ -79,17 +79,22 @@ def cast_measures(rows: DataFrame, strict: bool = False) -> DataFrame:
     """
 
     def cast(name: str) -> Column:
-        text = F.col(name)
-        value = _PARSERS[name](text)
-        if not strict:
-            return value
-        error = F.raise_error(F.format_string(f"Malformed {name}: '%s'", text))
-        return F.coalesce(value, F.when(~is_blank(text), error))
+        value = _PARSERS[name](F.col(name))
+        return F.coalesce(value, _fail_unless_blank(name)) if strict else value
 
     still_text = {name.lower() for name, data_type in rows.dtypes if data_type == "string"}
     return rows.withColumns({name: cast(name) for name in _PARSERS if name in still_text})
 
 
+def _fail_unless_blank(name: str) -> Column:
+    def check(text: Column) -> Column:
+        return F.when(~is_blank(text), F.raise_error(F.concat(F.lit(f"Malformed {name}: "), text)))
+
+    # Written inline, ten such checks make a generated method too long for the JVM to compile.
+    # Inside ``transform`` they stay out of it.
+    return F.when(F.col(name) != "", F.transform(F.array(name), check)[0])
+
+
 def cast_and_list_malformed(rows: DataFrame) -> DataFrame:
     """``cast_measures``, plus ``malformed_columns``: the names of those that held bad text."""
     typed = cast_measures(rows.withColumn("as_text", F.struct(*_PARSERS)))
@@ -103,10 +108,10 @@ def is_malformed(name: str, as_text: Column) -> Column:
 
 
 def refuse_short_lines(rows: DataFrame) -> DataFrame:
-    """The same rows, but the job fails as soon as one of them is marked in ``SHORT_LINE``."""
+    """The same rows, except that coming upon a mark in ``SHORT_LINE`` fails the job."""
     short_line = F.col(SHORT_LINE)
-    error = F.raise_error(F.format_string("Short line: '%s'", short_line))
-    return rows.where(F.when(short_line.isNull(), True).otherwise(error))
+    error = F.raise_error(F.concat(F.lit("Short line: "), short_line))
+    return rows.withColumn(SHORT_LINE, F.when(short_line.isNotNull(), error).cast("string"))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

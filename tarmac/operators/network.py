@@ -18,7 +18,7 @@ from tarmac.functions.status import is_completed, is_late
 from tarmac.schema import CARRIER, ROUTE
 from tarmac.sources.scratch import materialize
 
-# The links within a block of this many airports fill a matrix of 32 MB at most.
+# A block of this many airports is a matrix of 32 MB.
 AIRPORTS_PER_BLOCK = 2_000
 
 _WORD_BITS = 64
@@ -42,7 +42,8 @@ def delay_influence(
     ``score = 1 + weights * score`` and normalise. That is done by block Jacobi iteration: airports
     are hashed into blocks, each block's own links are solved exactly in a task, and what flows
     between blocks is passed on by a join until the scores' total grows by less than ``tolerance``
-    of itself. Plain power iteration would take over a hundred shuffles on any network.
+    of itself. A network that fits one block needs a single step, where power iteration would
+    take about a hundred shuffles.
     """
     late = flights.where(is_completed() & is_late("arr_delay") & (F.col("origin") != F.col("dest")))
     inbound_minutes = F.sum("minutes").over(Window.partitionBy("dest"))
@@ -54,26 +55,32 @@ def delay_influence(
     ends = links.select("origin", "minutes").union(links.select("dest", F.lit(0.0)))
     airports = ends.groupBy("origin").agg(F.sum("minutes").alias("exported_minutes"))
     n_blocks = max(1, math.ceil(airports.count() / airports_per_block))
+    scores, total = _solve(airports.select("origin"), links, n_blocks, tolerance)
+    return airports.join(scores, "origin").select(
+        F.col("origin").alias("airport_code"),
+        "exported_minutes",
+        (F.col("score") / F.lit(total)).alias("influence"),
+    )
+
 
+def _solve(
+    airports: DataFrame, links: DataFrame, n_blocks: int, tolerance: float
+) -> tuple[DataFrame, float | None]:
+    """Each airport's score before normalising, and the scores' total."""
     same_block = _block("origin", n_blocks) == _block("dest", n_blocks)
     inner, crossing = links.where(same_block), links.where(~same_block)
-    base = airports.select("origin", F.lit(1.0).alias("inflow"))
+    base = airports.withColumn("inflow", F.lit(1.0))
     inflow, previous_total = base, 0.0
     while True:
         scores = materialize(_solve_blocks(inflow, inner, n_blocks))
         # Scores only ever rise, so the growth of their total is the whole of their change.
         total = scores.agg(F.sum("score")).first()[0]
         if n_blocks == 1 or total - previous_total <= tolerance * total:
-            break
+            return scores, total
         passed = crossing.join(scores.toDF("dest", "score"), "dest")
         flows = base.union(passed.select("origin", F.col("weight") * F.col("score")))
-        inflow, previous_total = flows.groupBy("origin").agg(F.sum("inflow").alias("inflow")), total
-
-    return airports.join(scores, "origin").select(
-        F.col("origin").alias("airport_code"),
-        "exported_minutes",
-        (F.col("score") / F.lit(total)).alias("influence"),
-    )
+        inflow = flows.groupBy("origin").agg(F.sum("inflow").alias("inflow"))
+        previous_total = total
 
 
 def _block(airport: str, n_blocks: int) -> Column:

@@ -1,4 +1,4 @@
-"""Repeatable rankings, and runs of consecutive positions."""
+"""Repeatable rankings, and rows that follow one another in time."""
 
 from collections.abc import Sequence
 
@@ -45,6 +45,13 @@ def run_id(position: Column, group: Sequence[str]) -> Column:
     return position - F.row_number().over(Window.partitionBy(*group).orderBy(position))
 
 
+def in_month_before(column: str, group: Sequence[str]) -> Column:
+    """A group's value in the calendar month before ``month_start``; null if it has no row there."""
+    history = Window.partitionBy(*group).orderBy("month_start")
+    follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+    return F.when(follows_on, F.lag(column).over(history))
+
+
 def preview(rows: DataFrame, n: int = 5, columns: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
     """The first ``n`` rows by the columns shown, so the same ones however the table is stored."""
     order = [F.asc_nulls_last(name) for name in columns]

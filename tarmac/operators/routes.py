@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import band_start, percent, ratio
 from tarmac.functions.status import has_arrival, is_completed, is_late
-from tarmac.operators.ordering import highest_first, run_id, top_k_per_group
+from tarmac.operators.ordering import highest_first, in_month_before, run_id, top_k_per_group
 from tarmac.schema import CARRIER, ROUTE
 
 SERVICE = (CARRIER, "op_carrier_fl_num", *ROUTE)
@@ -70,26 +70,22 @@ def delay_change_split(flights: DataFrame) -> DataFrame:
     at this month's volumes. ``mix_effect`` is the rest: flying other routes, or the same ones in
     other proportions.
     """
-
-    def change_since_last_month(mean: str, *group: str) -> Column:
-        history = Window.partitionBy(*group).orderBy("month_start")
-        follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
-        return F.when(follows_on, F.col(mean) - F.lag(mean).over(history))
-
+    route_change = F.col("route_mean") - in_month_before("route_mean", [CARRIER, *ROUTE])
+    mean_change = F.col("arr_delay_mean") - in_month_before("arr_delay_mean", [CARRIER])
     n_flights = F.sum("n")
     return (
         flights.where(has_arrival())
         .groupBy(CARRIER, *ROUTE, F.trunc("fl_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n"), F.sum("arr_delay").alias("minutes"))
         .withColumn("route_mean", F.col("minutes") / F.col("n"))
-        .withColumn("added", F.col("n") * change_since_last_month("route_mean", CARRIER, *ROUTE))
+        .withColumn("added", F.col("n") * route_change)
         .groupBy(CARRIER, "month_start")
         .agg(
             n_flights.alias("n_flights"),
             (F.sum("minutes") / n_flights).alias("arr_delay_mean"),
             (F.zeroifnull(F.sum("added")) / n_flights).alias("performance_effect"),
         )
-        .withColumn("mean_change", change_since_last_month("arr_delay_mean", CARRIER))
+        .withColumn("mean_change", mean_change)
         .where(F.col("mean_change").isNotNull())
         .withColumn("mix_effect", F.col("mean_change") - F.col("performance_effect"))
     )

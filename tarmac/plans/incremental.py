@@ -46,9 +46,12 @@ def load_new_files(
 
     fields = curation.project_by_name(raw_files.read_records(spark, paths))
     # The files are monthly already, so they fall into their month's folder without a shuffle.
-    curation.cast_measures(fields, strict).write.partitionBy("month").option(
-        "partitionOverwriteMode", "static"
-    ).parquet(f"{table_dir}/flights/load_run={run}", mode="overwrite")
+    (
+        curation.cast_measures(fields, strict)
+        .write.partitionBy("month")
+        .option("partitionOverwriteMode", "static")
+        .parquet(f"{table_dir}/flights/load_run={run}", mode="overwrite")
+    )
 
     manifest_dir = f"{table_dir}/manifest/load_run={run}"
     loaded = raw_files.list_files(spark, paths).groupBy("file_name")

@@ -3,9 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.models import daily_forecast, flight_outcomes, route_profiles
 from tarmac.operators import distributions, sketches
+from tarmac.plans import outlook
+from tarmac.sources.scratch import scratch_path
 from tarmac.sources.tables import read_flights
 
 # Unless told otherwise, the models learn from the flights before this day and score the rest.
@@ -60,3 +63,11 @@ def cluster_routes_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_delay(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each airport's mean departure delay, forecast one day ahead."""
     return daily_forecast.forecast_daily_delay(read_flights(spark, data_dir), cutoff)
+
+
+def daily_outlook(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The cancellations and late arrivals that stored models expect per carrier and day."""
+    flights, model_dir = read_flights(spark, data_dir), scratch_path(spark, "models")
+    is_history = F.col("fl_date") < cutoff
+    outlook.train_schedule_models(flights.where(is_history), model_dir)
+    return outlook.daily_outlook(flights.where(~is_history), model_dir)

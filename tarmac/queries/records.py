@@ -86,7 +86,7 @@ WITH filed AS (
     SELECT DISTINCT *, coalesce(change_type, '') IN ('upsert', 'delete') AS accepted
     FROM flight_corrections
 ),
-judged AS (
+classified AS (
     SELECT filed.*, reported IS NOT NULL AS known,
            accepted AND row_number() OVER (PARTITION BY {sql.KEY}, accepted
                                            ORDER BY filed_at DESC, correction_id DESC) = 1 AS stands
@@ -99,7 +99,7 @@ SELECT op_unique_carrier, count(*) AS n_filed, count(*) FILTER (NOT accepted) AS
        count(*) FILTER (stands AND change_type = 'upsert' AND NOT known) AS n_inserts,
        count(*) FILTER (stands AND change_type = 'delete' AND known) AS n_deletes,
        count(*) FILTER (stands AND change_type = 'delete' AND NOT known) AS n_void
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL
 """
 
 

@@ -86,7 +86,8 @@ def test_parsing_compiles_to_methods_that_the_jvm_will_optimise(spark, sample_di
     ]
     listed = curation.cast_and_list_malformed(read_table(spark, sample_dir, "curated_strings"))
     checked = quality.check_lines(read_table(spark, sample_dir, "ontime_lines"))
-    for rows in [*map(curation.cast_measures, untyped), listed, checked]:
+    typed = [curation.cast_measures(rows, strict) for rows in untyped for strict in (False, True)]
+    for rows in [*typed, listed, checked]:
         stages = rows._jdf.queryExecution().debug().codegenToSeq()
         sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
         assert max(sizes) < COMPILED_METHOD_BYTES

@@ -103,7 +103,7 @@ def test_text_store_is_replaced_only_on_request(spark, downloads, output):
 
 @pytest.mark.parametrize(
     ("line", "error"),
-    [("2025,1", "Short line: '2025,1'"), (raw_line(month="Feb"), "Malformed month")],
+    [("2025,1", "Short line: 2025,1"), (raw_line(month="Feb"), "Malformed month")],
 )
 def test_strict_positional_ingest_fails(spark, tmp_path, output, line, error):
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, raw_line(), line]})

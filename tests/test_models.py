@@ -1,4 +1,4 @@
-"""Models are judged on flights that they have not seen, and must not peek at their outcomes."""
+"""Models are scored on flights that they have not seen, and must not peek at their outcomes."""
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ from tarmac.models.flight_outcomes import (
     predict_late_arrival,
 )
 from tarmac.models.route_profiles import cluster_routes
+from tarmac.plans import outlook
 from tarmac.queries import estimates
 from tarmac.queries.sql_fragments import COMPLETED
 from tarmac.schema import CAUSE_SHARES, CAUSES, FLIGHT_KEY
@@ -91,6 +92,16 @@ def test_forecasts_beat_the_overall_mean(spark, sample_dir, history):
     assert error(scored.forecast) <= 0.97 * error(history[history.cancelled != 1].dep_delay.mean())
 
 
+def test_the_outlook_of_stored_models_is_close_to_what_happened(spark, sample_dir, flights):
+    expected = estimates.daily_outlook(spark, sample_dir).toPandas()
+    flown = flights[flights.fl_date >= estimates.CUTOFF]
+    assert expected.n_scheduled.sum() == len(flown)
+    n_cancelled = (flown.cancelled == 1).sum()
+    assert expected.expected_cancellations.sum() == pytest.approx(n_cancelled, rel=0.3)
+    n_late = (flown.completed & (flown.arr_delay >= 15)).sum()
+    assert expected.expected_late_arrivals.sum() == pytest.approx(n_late, rel=0.1)
+
+
 def test_route_clusters_are_compact_and_settled(spark, sample_dir):
     routes = estimates.cluster_routes_by_cause(spark, sample_dir).toPandas()
     points = routes[SHARE_COLUMNS].to_numpy()
@@ -170,3 +181,13 @@ def test_unseen_codes_and_nulls_are_scored_even_without_history(spark, model, ou
     scored = model(frame(spark, [*past_flights()[30 : 30 + n_past], unseen]), day(0))
     (predictions,) = rows_of(scored.select(*outputs))
     assert np.isfinite(predictions).all()
+
+
+def test_a_stored_model_scores_a_bare_timetable_as_a_fresh_one_scores_flights(spark, tmp_path):
+    flights = frame(spark, [*past_flights(), flight(crs_dep_time=700), flight(origin="NEW")])
+    outlook.train_schedule_models(flights.where(flights.fl_date < day(0)), str(tmp_path))
+    timetable = flights.where(flights.fl_date >= day(0)).select(*FLIGHT_KEY, "dest", "crs_dep_time")
+    assert_rows(
+        outlook.score_timetable(timetable, str(tmp_path)).select("origin", "p_cancelled"),
+        rows_of(predict_cancellation(flights, day(0)).select("origin", "p_cancelled")),
+    )

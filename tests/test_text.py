@@ -64,5 +64,5 @@ def test_strict_casting_names_the_bad_value_but_lets_blanks_pass(spark):
     schema = TABLES["curated_strings"]
     blanks = frame(spark, [{"month": " ", "dep_delay": ""}], schema)
     assert set(curation.cast_measures(blanks, strict=True).first()) == {None}
-    with pytest.raises(PySparkException, match="Malformed arr_delay: 'nan'"):
+    with pytest.raises(PySparkException, match="Malformed arr_delay: nan"):
         curation.cast_measures(frame(spark, [{"arr_delay": "nan"}], schema), strict=True).collect()
