@@ -23,6 +23,9 @@ from tarmac.sources.scratch import materialize
 # What each cancellation code stands for.
 CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "nas", "D": "security"}
 
+# Room for a few hundred thousand pairs of month and carrier.
+_THRESHOLD_BROADCAST_BYTES = 8 * 2**20
+
 
 def scorecard(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """One named line per carrier: size, punctuality, cancellations, diversions and spread."""
@@ -118,8 +121,9 @@ def worst_departures(flights: DataFrame, k: int = 10) -> DataFrame:
         .select(*CARRIER_MONTH, F.col("worst").alias("threshold"))
     )
     flight = ["fl_date", "op_carrier_fl_num", "origin"]
+    lookup = materialize(thresholds, _THRESHOLD_BROADCAST_BYTES)
     contenders = (
-        departures.join(materialize(thresholds), list(CARRIER_MONTH), "left")
+        departures.join(lookup, list(CARRIER_MONTH), "left")
         .where(F.col("threshold").isNull() | (F.col("dep_delay") >= F.col("threshold")))
         .groupBy(*CARRIER_MONTH, *flight)
         .agg(F.max("dep_delay").alias("dep_delay"))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schema import CARRIER, CORRECTIONS, FLIGHT_KEY, FLIGHTS
-from tarmac.sources.scratch import materialize
 from tarmac.sources.versioned import distinct_days
 
 UPSERT, DELETE = "upsert", "delete"
@@ -77,7 +76,7 @@ def effects(corrections: DataFrame, flights: DataFrame) -> DataFrame:
     """
     key = list(FLIGHT_KEY)
     precedence = F.when(_is_accepted(), F.struct("filed_at", "correction_id"))
-    per_flight = materialize(
+    per_flight = (
         corrections.select(*key, *PROVENANCE)
         .distinct()
         .groupBy(*key)
@@ -87,8 +86,8 @@ def effects(corrections: DataFrame, flights: DataFrame) -> DataFrame:
             F.max_by("change_type", precedence).alias("standing"),
         )
     )
-    on_those_days = flights.where(F.col("fl_date").isin(distinct_days(per_flight, "fl_date")))
-    reported = on_those_days.join(per_flight, key, "left_semi").groupBy(*key).count()
+    on_those_days = flights.where(F.col("fl_date").isin(distinct_days(corrections, "fl_date")))
+    reported = on_those_days.groupBy(*key).count()
     exists = F.col("count").isNotNull()
     upserts, deletes = F.col("standing") == UPSERT, F.col("standing") == DELETE
     return (

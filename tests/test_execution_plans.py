@@ -23,9 +23,10 @@ ONE_SCAN_QUERIES = """
     approx_distinct_aircraft approx_frequent_late_routes arrival_delay_histogram audit_flight_rules
     cancellation_reasons carrier_delay_confidence carrier_scorecard cause_shares
     chronically_late_flights compare_monthly_populations compare_ranking_populations
-    daily_delay_trend delay_chains delay_change_split delay_rollup delay_totals departure_congestion
-    hourly_delay_percentiles inbound_delay_effect monthly_carrier_ranking root_cause_minutes
-    route_adjusted_delay status_counts turnaround_slack unmatched_codes worst_routes_per_carrier
+    correction_effects daily_delay_trend delay_chains delay_change_split delay_rollup delay_totals
+    departure_congestion hourly_delay_percentiles inbound_delay_effect monthly_carrier_ranking
+    reconcile_messages root_cause_minutes route_adjusted_delay status_counts turnaround_slack
+    unmatched_codes worst_routes_per_carrier
 """.split()
 
 # Makes a few megabytes look to Spark as terabytes would: too large to broadcast, and skewed.
