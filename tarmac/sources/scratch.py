@@ -51,23 +51,26 @@ def materialize(rows: DataFrame, broadcast_bytes: int = 0) -> DataFrame:
     if that is more, it is broadcast and the large side is never shuffled. Beyond that both sides
     start from a plain shuffle, the shape in which adaptive execution can split a hot key.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    copy = write_and_reload(rows, path, **_TRUE_TO_SIZE)
-    if broadcast_bytes and Location(rows.sparkSession, path).total_bytes() <= broadcast_bytes:
-        return F.broadcast(copy)
-    return copy
+    return _written_copy(rows, scratch_path(rows.sparkSession, "rows"), broadcast_bytes)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, broadcast_bytes: int = 0) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the block ends."""
     folder = _new_folder(rows.sparkSession)
     try:
-        yield write_and_reload(rows, f"{folder.uri}/rows", **_TRUE_TO_SIZE)
+        yield _written_copy(rows, f"{folder.uri}/rows", broadcast_bytes)
     finally:
         folder.remove()
 
 
+def _written_copy(rows: DataFrame, path: str, broadcast_bytes: int) -> DataFrame:
+    copy = write_and_reload(rows, path, **_TRUE_TO_SIZE)
+    if broadcast_bytes and Location(rows.sparkSession, path).total_bytes() <= broadcast_bytes:
+        return F.broadcast(copy)
+    return copy
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of the rows among the actions of a block, then release it.
