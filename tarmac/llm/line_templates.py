@@ -107,7 +107,7 @@ def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> Da
     """
     fields = lines.select("line", F.posexplode("fields").alias("place", "field"))
     counts = fields.groupBy("field").agg(F.count("*").alias("n"))
-    shared = fields.join(workspace.lookup(counts.where(F.col("n") > 1)), "field")
+    shared = fields.join(workspace.store(counts.where(F.col("n") > 1)), "field")
     gathered = F.collect_list(F.struct("n", "place", "field")).alias("shared")
     rows = shared.groupBy("line").agg(gathered).join(lines.drop("fields"), "line")
 
