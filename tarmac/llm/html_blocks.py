@@ -48,13 +48,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Scope(NamedTuple):
-    """What the open elements say of a text. ``article`` is 3 in an article element, 2 in the main
-    element, 1 in an element named like an article, and else 0."""
+    """What the open elements say of a text.
+
+    ``article`` is 3 in an article element, 2 in the main element, 1 in an element named like an
+    article, and else 0. ``furniture`` counts the elements marked as something around the article.
+    """
 
     element: str = ""
     block_element: str = ""
     article: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_unseen: bool = False
 
     def enter(self, element: str, attributes: str) -> "Scope":
@@ -71,7 +74,7 @@ class Scope(NamedTuple):
             element,
             self.block_element if element in _INLINE else element,
             max(self.article, {"article": 3, "main": 2}.get(element, named)),
-            element != "main" and (self.is_furniture or bool(marks)),
+            0 if element == "main" else self.furniture + bool(marks),
             self.is_unseen or is_hidden or element in _UNSEEN,
         )
 
@@ -142,7 +145,7 @@ def _runs(html: str) -> Iterator[list[tuple[str, bool, Scope]]]:
                 run, in_link = [], in_link and not closes
             if element == "a":
                 in_link = not closes and "href" in attributes.lower()
-            elif closes:
+            if closes:
                 elements.close(element)
             else:
                 elements.open(element, attributes)
@@ -176,14 +179,22 @@ FEATURES = (
 )
 
 
+def _wrappers(scopes: list[Scope]) -> int:
+    """How many furniture marks are false, as on a form that encloses the only titled article."""
+    in_articles = [scope for scope in scopes if scope.article > 1]
+    has_title = any(scope.block_element == "h1" for scope in in_articles)
+    return min(scope.furniture for scope in in_articles) if has_title else 0
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block. The article is the page's most clearly marked one."""
     scopes = [block.scope for block in blocks]
-    level = max((scope.article for scope in scopes if not scope.is_furniture), default=0)
+    wrappers = _wrappers(scopes)
+    level = max((scope.article for scope in scopes if scope.furniture <= wrappers), default=0)
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
         (
-            scope.is_furniture,
+            scope.furniture > wrappers,
             scope.article == level > 0,
             level > 0,
             scope.block_element in _HEADINGS,

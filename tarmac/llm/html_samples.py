@@ -18,7 +18,8 @@ _PLACES = {
     "comments": ('section id="comments"', "comments"),
     "footer": ("footer", "footer"),
 }
-_CONTAINERS = ("article", "main", 'div class="post-body"', "div")
+# Most pages get a bare container, since that is where the tree has the most to learn.
+_CONTAINERS = ("article", "main", 'div class="post-body"', "div", "div", "div", "div")
 
 
 def _element(tag: str, inner: str) -> str:
@@ -47,6 +48,7 @@ class _PageMaker:
             kinds = [
                 self._links(8),
                 _element("div", self._text(1, 15)),
+                _element("td", self._text(1, 15)),
                 _element("div", " | ".join(self._link(2) for _ in range(5))),
                 _element("p", " | ".join(self._link(2) for _ in range(4))),
                 _element("h3", self._text(1, 3)) + self._links(8),
@@ -95,6 +97,6 @@ class _PageMaker:
         return "".join(self._furniture(place, self._is_marked) for place in chosen)
 
 
-def sample_pages(count: int = 300) -> list[str]:
+def sample_pages(count: int = 420) -> list[str]:
     """The same pages on every call, with and without marked articles and surroundings."""
     return [_PageMaker(seed).page() for seed in range(count)]
