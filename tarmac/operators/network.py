@@ -4,12 +4,9 @@ Both analyses read the flights once, to reduce them to links, and then iterate w
 links. Progress is written to the shared folder, so a lost executor costs a few steps at most.
 """
 
-import math
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +15,13 @@ from tarmac.functions.status import is_completed, is_late
 from tarmac.schema import CARRIER, ROUTE
 from tarmac.sources.scratch import materialize
 
-# A block of this many airports is a matrix of 32 MB.
-AIRPORTS_PER_BLOCK = 2_000
+# The node through which airports pass their score to all airports alike. Airports' nodes are their
+# codes behind a prefix, so no code can be taken for it.
+_EVERYWHERE = ""
+# Each step leaves this share of a score in place. That keeps the fixed point, and stops scores from
+# swinging to and fro between hubs and their spokes.
+_STAYING_SHARE = 0.2
+_INFLUENCE_STEPS_PER_JOB = 6
 
 _WORD_BITS = 64
 _WORD_AT_AIRPORT = (CARRIER, "word", "dest")
@@ -27,10 +29,7 @@ _STEPS_PER_JOB = 4
 
 
 def delay_influence(
-    flights: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    airports_per_block: int = AIRPORTS_PER_BLOCK,
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Score airports by the delay they send into the network, directly and at any remove.
 
@@ -38,71 +37,71 @@ def delay_influence(
     arrivals, weighted by their minutes. An airport without late arrivals passes its score to all
     airports alike. The scores add up to 1.
 
-    What all airports receive alike only scales the scores, so it is enough to solve
-    ``score = 1 + weights * score`` and normalise. That is done by block Jacobi iteration: airports
-    are hashed into blocks, each block's own links are solved exactly in a task, and what flows
-    between blocks is passed on by a join until the scores' total grows by less than ``tolerance``
-    of itself. A network that fits one block needs a single step, where power iteration would
-    take about a hundred shuffles.
+    It is found by power iteration, a join and a sum per step, until a job of several steps moves
+    the scores by no more than ``tolerance`` in all.
     """
     late = flights.where(is_completed() & is_late("arr_delay") & (F.col("origin") != F.col("dest")))
-    inbound_minutes = F.sum("minutes").over(Window.partitionBy("dest"))
-    links = materialize(
-        late.groupBy(*ROUTE)
-        .agg(F.sum("arr_delay").alias("minutes"))
-        .withColumn("weight", damping * F.col("minutes") / inbound_minutes)
+    routes = materialize(late.groupBy(*ROUTE).agg(F.sum("arr_delay").alias("minutes")))
+    leaving = routes.select(F.col("origin").alias("code"), F.col("minutes").alias("exported"))
+    arriving = routes.select(F.col("dest").alias("code"), F.col("minutes").alias("imported"))
+    airports = materialize(
+        leaving.unionByName(arriving, allowMissingColumns=True)
+        .groupBy("code")
+        .agg(F.sum("exported").alias("exported"), F.sum("imported").alias("imported"))
     )
-    ends = links.select("origin", "minutes").union(links.select("dest", F.lit(0.0)))
-    airports = ends.groupBy("origin").agg(F.sum("minutes").alias("exported_minutes"))
-    n_blocks = max(1, math.ceil(airports.count() / airports_per_block))
-    scores, total = _solve(airports.select("origin"), links, n_blocks, tolerance)
-    return airports.join(scores, "origin").select(
-        F.col("origin").alias("airport_code"),
-        "exported_minutes",
+    even_share = F.lit(1 / max(airports.count(), 1))
+    links = materialize(_score_links(routes, airports, damping, even_share))
+    scores = airports.select(_node("code").alias("node"), even_share.alias("score"))
+    while True:
+        scores = materialize(_pass_scores(scores, links))
+        of_airports = F.sum(F.when(F.col("node") != _EVERYWHERE, F.col("score")))
+        moved = F.sum(F.abs(F.col("score") - F.col("earlier")))
+        total, change = scores.agg(of_airports, F.zeroifnull(moved)).first()
+        if change <= tolerance:
+            break
+    return airports.join(scores, _node("code") == F.col("node")).select(
+        F.col("code").alias("airport_code"),
+        F.zeroifnull("exported").alias("exported_minutes"),
         (F.col("score") / F.lit(total)).alias("influence"),
     )
 
 
-def _solve(
-    airports: DataFrame, links: DataFrame, n_blocks: int, tolerance: float
-) -> tuple[DataFrame, float | None]:
-    """Each airport's score before normalising, and the scores' total."""
-    same_block = _block("origin", n_blocks) == _block("dest", n_blocks)
-    inner, crossing = links.where(same_block), links.where(~same_block)
-    base = airports.withColumn("inflow", F.lit(1.0))
-    inflow, previous_total = base, 0.0
-    while True:
-        scores = materialize(_solve_blocks(inflow, inner, n_blocks))
-        # Scores only ever rise, so the growth of their total is the whole of their change.
-        total = scores.agg(F.sum("score")).first()[0]
-        if n_blocks == 1 or total - previous_total <= tolerance * total:
-            return scores, total
-        passed = crossing.join(scores.toDF("dest", "score"), "dest")
-        flows = base.union(passed.select("origin", F.col("weight") * F.col("score")))
-        inflow = flows.groupBy("origin").agg(F.sum("inflow").alias("inflow"))
-        previous_total = total
-
-
-def _block(airport: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(airport), F.lit(n_blocks))
+def _node(code: str) -> Column:
+    return F.concat(F.lit("@"), code)
 
 
-def _solve_blocks(inflow: DataFrame, inner_links: DataFrame, n_blocks: int) -> DataFrame:
-    """Solve ``score = inflow + weights * score`` within each block of airports."""
-
-    def solve(airports: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        codes = pd.Index(airports["origin"])
-        system = np.identity(len(codes))
-        cells = codes.get_indexer(links["receiver"]), codes.get_indexer(links["sender"])
-        system[cells] -= links["weight"].to_numpy(dtype=float)
-        return pd.DataFrame({"origin": codes, "score": np.linalg.solve(system, airports["inflow"])})
-
-    links = inner_links.select(*ROUTE, "weight").toDF("receiver", "sender", "weight")
-    return (
-        inflow.groupBy(_block("origin", n_blocks))
-        .cogroup(links.groupBy(_block("receiver", n_blocks)))
-        .applyInPandas(solve, "origin string, score double")
+def _score_links(
+    routes: DataFrame, airports: DataFrame, damping: float, even_share: Column
+) -> DataFrame:
+    """The ``share`` of its score that each ``sender`` passes to each ``receiver``; 1 in all."""
+
+    def link(sender: Column, receiver: Column, share: Column) -> Column:
+        return F.struct(sender.alias("sender"), receiver.alias("receiver"), share.alias("share"))
+
+    moving, airport, everywhere = 1 - _STAYING_SHARE, _node("code"), F.lit(_EVERYWHERE)
+    by_minutes = moving * damping * F.col("minutes") / F.col("imported")
+    to_origins = F.array(link(_node("dest"), _node("origin"), by_minutes))
+    others = F.array(
+        link(airport, airport, F.lit(_STAYING_SHARE)),
+        link(airport, everywhere, moving * F.nvl2("imported", F.lit(1 - damping), F.lit(1.0))),
+        link(everywhere, airport, even_share),
     )
+    arrivals = routes.join(airports, F.col("dest") == F.col("code"))
+    return arrivals.select(F.inline(to_origins)).union(airports.select(F.inline(others)))
+
+
+def _pass_scores(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Take one job's steps. An airport's link to itself carries its ``earlier`` score along."""
+    scores = scores.withColumn("earlier", F.col("score"))
+    own = F.when(F.col("sender") == F.col("receiver"), F.col("earlier"))
+    for _ in range(_INFLUENCE_STEPS_PER_JOB):
+        scores = (
+            scores.withColumnRenamed("node", "sender")
+            .join(links, "sender")
+            .groupBy(F.col("receiver").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("score"), F.max(own).alias("earlier"))
+        )
+    return scores
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:

@@ -37,16 +37,16 @@ def test_influence_on_the_sample_is_the_fixed_point(spark, sample_dir):
     assert_rows(airport_delay_influence(spark, sample_dir), expected)
 
 
-def test_influence_is_the_same_when_the_network_is_cut_into_blocks(spark):
+def test_influence_reaches_the_fixed_point_with_a_hub_and_dangling_airports(spark):
     rng = random.Random(0)
     codes = ["A", "a", "A ", "", "B", "C", "D"]
     late = [(*rng.sample(codes, 2), rng.randint(15, 99)) for _ in range(12)]
-    late.append(("only sends", "A", 20))
+    late += [(f"only sends {n}", "HUB", 20 + n) for n in range(5)]
+    late += [(*ends, 30) for code in codes for ends in ((code, "HUB"), ("HUB", code))]
     rows = [flight(origin=origin, dest=dest, arr_delay=minutes) for origin, dest, minutes in late]
     rows += [flight(dest="AAA", arr_delay=50), flight(arr_delay=14)]
     rows += [flight(arr_delay=50, diverted=1)]
-    scores = network.delay_influence(frame(spark, rows), damping=0.1, airports_per_block=3)
-    assert_rows(scores, power_iteration(late, damping=0.1))
+    assert_rows(network.delay_influence(frame(spark, rows)), power_iteration(late))
 
 
 @pytest.mark.parametrize("analysis", [network.delay_influence, network.fewest_legs])
