@@ -7,7 +7,7 @@ A table folder holds the rows, by run and month, and a manifest of the files tha
 
 A run counts only once its manifest is complete, and the manifest is written last. Whatever a
 stopped run leaves behind is invisible to readers and overwritten by the next, which takes the same
-number. Files are known by their names, so they must arrive whole and not change afterwards.
+number. Files are known by their paths, so they must arrive whole and not change afterwards.
 """
 
 import logging
@@ -25,7 +25,7 @@ from tarmac.sources.tables import read_folders
 
 _SOURCE = struct_of(file_name=StringType(), load_run=IntegerType())
 _ROWS = StructType([*_SOURCE, *CURATED])
-_MANIFEST = StructType([*_SOURCE, *struct_of(n_bytes=LongType())])
+_MANIFEST = StructType([*_SOURCE, *struct_of(path=StringType(), n_bytes=LongType())])
 
 _log = logging.getLogger(__name__)
 
@@ -33,16 +33,23 @@ _log = logging.getLogger(__name__)
 def load_new_files(
     spark: SparkSession, input_dir: str, table_dir: str, *, strict: bool = False
 ) -> int:
-    """Append the folder's ``*.csv`` files that are not in the manifest; return how many."""
+    """Append the folder's ``*.csv`` files that are not in the manifest; return how many.
+
+    Files of the same name in different folders are different files. But a file that has the name
+    of a loaded one which is no longer in its place is refused, since it may be that one, moved.
+    """
     require_apart(spark, input_dir, table_dir)
     run = _completed_runs(spark, table_dir) + 1
-    files = raw_files.list_files(spark, input_dir)
+    files, manifest = raw_files.list_files(spark, input_dir), read_manifest(spark, table_dir)
+    new_files = files.join(manifest, "path", "left_anti")
     # The listing is fixed here, so a file that lands meanwhile is neither loaded nor recorded. It
     # is no longer than the one that Spark itself holds to plan any scan of the folder.
-    new_files = files.join(read_manifest(spark, table_dir), "file_name", "left_anti").collect()
-    if not new_files:
+    paths = [_literal_pattern(file["path"]) for file in new_files.select("path").collect()]
+    if not paths:
         return 0
-    paths = [_literal_pattern(file["path"]) for file in new_files]
+    gone = manifest.join(files, "path", "left_anti")
+    if moved := new_files.join(gone, "file_name", "left_semi").first():
+        raise ValueError(f"{moved['path']} may be a loaded file that was moved; rename it if not")
 
     fields = curation.project_by_name(raw_files.read_records(spark, paths))
     # The files are monthly already, so they fall into their month's folder without a shuffle.
@@ -54,13 +61,11 @@ def load_new_files(
     )
 
     manifest_dir = f"{table_dir}/manifest/load_run={run}"
-    loaded = raw_files.list_files(spark, paths).groupBy("file_name")
-    loaded.agg(F.sum("n_bytes").alias("n_bytes")).write.parquet(manifest_dir, mode="overwrite")
+    raw_files.list_files(spark, paths).write.parquet(manifest_dir, mode="overwrite")
     _completion_mark(spark, table_dir, run).write_text("")
 
-    n_loaded = len({file["file_name"] for file in new_files})
-    _log.info("Run %d loaded %d files", run, n_loaded)
-    return n_loaded
+    _log.info("Run %d loaded %d files", run, len(paths))
+    return len(paths)
 
 
 def read_loaded_flights(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -69,23 +74,27 @@ def read_loaded_flights(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``file_name``, ``load_run`` and ``n_bytes`` of every file that has been loaded."""
+    """``file_name``, ``load_run``, ``path`` and ``n_bytes`` of every file that has been loaded."""
     return _read_completed(spark, table_dir, "manifest", _MANIFEST)
 
 
 def control_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each loaded file with the rows and delay minutes found for it in the table.
 
-    A file that was lost or loaded twice would show here against its source.
+    A file that was lost or loaded twice would show here against its source. Files of one name that
+    came in the same run, such as the volumes of a long file, share a row.
     """
+    file = list(_SOURCE.names)
     stored = (
         read_loaded_flights(spark, table_dir)
-        .groupBy("file_name")
+        .groupBy(file)
         .agg(F.count("*").alias("n_rows"), F.sum("dep_delay").alias("dep_delay_sum"))
     )
     return (
         read_manifest(spark, table_dir)
-        .join(stored, "file_name", "left")
+        .select(file)
+        .distinct()
+        .join(stored, file, "left")
         .select("file_name", "load_run", F.zeroifnull("n_rows").alias("n_rows"), "dep_delay_sum")
     )
 

@@ -37,6 +37,21 @@ def test_each_run_loads_only_what_is_new(spark, tmp_path, table):
     assert months == ["month=1", "month=2"]
 
 
+def test_files_of_the_same_name_in_different_folders_both_load(spark, tmp_path, table):
+    for year in (2024, 2025):
+        write_files(tmp_path / f"in/{year}", {"01.csv": [HEADER, raw_line(dep_delay=str(year))]})
+        assert incremental.load_new_files(spark, f"{tmp_path}/in/*", table) == 1
+    assert incremental.load_new_files(spark, f"{tmp_path}/in/*", table) == 0
+    expected = [("01.csv", 1, 1, 2024), ("01.csv", 2, 1, 2025)]
+    assert_rows(incremental.control_totals(spark, table), expected)
+
+
+def test_a_moved_file_is_refused_and_not_loaded_twice(spark, tmp_path, table):
+    incremental.load_new_files(spark, deliver(tmp_path, "jan.csv", 1), table)
+    with pytest.raises(ValueError, match="jan.csv"):
+        incremental.load_new_files(spark, deliver(tmp_path / "elsewhere", "jan.csv", 1), table)
+
+
 def test_a_loaded_file_is_not_opened_again(spark, tmp_path, table):
     downloads = deliver(tmp_path, "jan.csv", 1)
     incremental.load_new_files(spark, downloads, table)
