@@ -43,10 +43,10 @@ class Settings:
 
     bits: int = 18
     longest_ngram: int = 2
-    alpha: float = 0.5
-    beta: float = 0.5
+    alpha: float = 2.0
+    beta: float = 1.0
     l1: float = 0.05
-    l2: float = 1.0
+    l2: float = 0.1
 
 
 class Features(NamedTuple):
