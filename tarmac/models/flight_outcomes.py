@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import band_start, clamp, sum_of
 from tarmac.functions.clock import scheduled_hour
 from tarmac.functions.status import cause_minutes, has_arrival, is_cancelled, is_completed, is_late
-from tarmac.models.training import CellModel, Features, fit_classifier, fit_regression
+from tarmac.models.training import CellModel, Features, Stopping, fit_classifier, fit_regression
 from tarmac.schema import CARRIER, CAUSE_SHARES, CAUSES, FLIGHT_KEY
 
 # Time gained or lost in the air counts up to this many minutes in training. The rare long holds
@@ -28,22 +28,24 @@ def schedule_features() -> Features:
     }
 
 
-def _fit_event(history: DataFrame, happened: Column, shrinkage: float) -> CellModel:
+def _fit_event(
+    history: DataFrame, happened: Column, stopping: Stopping, shrinkage: float
+) -> CellModel:
     classes = [(~happened).cast("int"), happened.cast("int")]
-    return fit_classifier(history, schedule_features(), classes, shrinkage)
+    return fit_classifier(history, schedule_features(), classes, shrinkage, stopping=stopping)
 
 
-def fit_late_arrival(history: DataFrame) -> CellModel:
+def fit_late_arrival(history: DataFrame, stopping: Stopping = Stopping()) -> CellModel:
     """Learn from its schedule how likely a flight is to arrive late, if it is completed."""
-    return _fit_event(history.where(has_arrival()), is_late("arr_delay"), shrinkage=20.0)
+    return _fit_event(history.where(has_arrival()), is_late("arr_delay"), stopping, shrinkage=20.0)
 
 
-def fit_cancellation(history: DataFrame) -> CellModel:
+def fit_cancellation(history: DataFrame, stopping: Stopping = Stopping()) -> CellModel:
     """Learn from its schedule how likely a flight is to be cancelled.
 
     The rare class is not reweighted, so the probabilities can be added up into expected counts.
     """
-    return _fit_event(history, is_cancelled(), shrinkage=50.0)
+    return _fit_event(history, is_cancelled(), stopping, shrinkage=50.0)
 
 
 def with_probability(flights: DataFrame, model: CellModel, name: str) -> DataFrame:
@@ -51,23 +53,29 @@ def with_probability(flights: DataFrame, model: CellModel, name: str) -> DataFra
     return model.score(flights).withColumn(name, F.col("prediction")[1]).drop("prediction")
 
 
-def predict_late_arrival(flights: DataFrame, cutoff: date) -> DataFrame:
+def predict_late_arrival(
+    flights: DataFrame, cutoff: date, stopping: Stopping = Stopping()
+) -> DataFrame:
     """For each arrival from ``cutoff`` on: ``is_late``, and ``p_late`` from its schedule alone."""
     is_history = F.col("fl_date") < cutoff
-    model = fit_late_arrival(flights.where(is_history))
+    model = fit_late_arrival(flights.where(is_history), stopping)
     scored = with_probability(flights.where(~is_history & has_arrival()), model, "p_late")
     return scored.select(*FLIGHT_KEY, is_late("arr_delay").alias("is_late"), "p_late")
 
 
-def predict_cancellation(flights: DataFrame, cutoff: date) -> DataFrame:
+def predict_cancellation(
+    flights: DataFrame, cutoff: date, stopping: Stopping = Stopping()
+) -> DataFrame:
     """For each flight from ``cutoff`` on: ``is_cancelled``, and ``p_cancelled`` by its schedule."""
     is_history = F.col("fl_date") < cutoff
-    model = fit_cancellation(flights.where(is_history))
+    model = fit_cancellation(flights.where(is_history), stopping)
     scored = with_probability(flights.where(~is_history), model, "p_cancelled")
     return scored.select(*FLIGHT_KEY, is_cancelled().alias("is_cancelled"), "p_cancelled")
 
 
-def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:
+def predict_arrival_delay(
+    flights: DataFrame, cutoff: date, stopping: Stopping = Stopping()
+) -> DataFrame:
     """For each arrival from ``cutoff`` on: ``predicted_arr_delay`` as known when it departs.
 
     The model learns only the minutes gained or lost on the way, which depend mostly on how long
@@ -82,13 +90,16 @@ def predict_arrival_delay(flights: DataFrame, cutoff: date) -> DataFrame:
         "dep_delay": band_start(F.col("dep_delay"), width=10, lowest=-20, highest=60),
     }
     lost = clamp(F.col("arr_delay") - F.col("dep_delay"), -_USUAL_MINUTES, _USUAL_MINUTES)
-    model = fit_regression(flown.where(is_history), features, lost, shrinkage=100.0)
+    history = flown.where(is_history)
+    model = fit_regression(history, features, lost, shrinkage=100.0, stopping=stopping)
     predicted = (F.col("dep_delay") + F.col("prediction")).alias("predicted_arr_delay")
     scored = model.score(flown.where(~is_history))
     return scored.select(*FLIGHT_KEY, "dep_delay", "arr_delay", predicted)
 
 
-def estimate_delay_causes(flights: DataFrame, cutoff: date) -> DataFrame:
+def estimate_delay_causes(
+    flights: DataFrame, cutoff: date, stopping: Stopping = Stopping()
+) -> DataFrame:
     """Estimate how late arrivals split over the five causes, without using their own causes.
 
     An arrival ``is_explained`` if all five causes are given and add up to its delay. Explained
@@ -108,7 +119,9 @@ def estimate_delay_causes(flights: DataFrame, cutoff: date) -> DataFrame:
         "on_leaving": band_start(F.col("dep_delay") * 100 / F.col("arr_delay"), 10, 0, 100),
     }
     shares = [cause_minutes(cause) / F.col("arr_delay") for cause in CAUSES]
-    model = fit_classifier(late.where(is_history), features, shares, shrinkage=5.0, hash_bits=13)
+    model = fit_classifier(
+        late.where(is_history), features, shares, shrinkage=5.0, hash_bits=13, stopping=stopping
+    )
     return model.score(late.where(~is_history)).select(
         *FLIGHT_KEY,
         "arr_delay",

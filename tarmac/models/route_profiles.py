@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import ratio, sum_of
 from tarmac.functions.status import cause_minutes, is_attributed
+from tarmac.models.training import Stopping
 from tarmac.schema import CAUSE_SHARES, CAUSES, ROUTE
 from tarmac.sources.scratch import materialize
 
@@ -23,12 +24,16 @@ def route_cause_shares(flights: DataFrame) -> DataFrame:
     )
 
 
-def cluster_routes(flights: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
+def cluster_routes(
+    flights: DataFrame, k: int = 4, seed: int = 1, stopping: Stopping = Stopping(tolerance=0.002)
+) -> DataFrame:
     """Label each route with one of ``k`` profiles, by k-means on its unscaled cause shares."""
     routes = materialize(route_cause_shares(flights))
     # Spark's k-means needs two different points to start from.
     if routes.select(*CAUSE_SHARES).distinct().count() < 2:
         return routes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(CAUSE_SHARES), outputCol="features").transform(routes)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.002, predictionCol="cluster").fit(points)
+    k_means = KMeans(k=k, seed=seed, tol=stopping.tolerance, maxIter=stopping.max_passes)
+    model = k_means.setPredictionCol("cluster").fit(points)
+    stopping.report(model.summary.numIter)
     return model.transform(points).drop("features")

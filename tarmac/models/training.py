@@ -8,6 +8,7 @@ Features are hashed, so no vocabulary is gathered, and missing or unseen codes n
 treatment.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,15 +25,32 @@ from tarmac.sources.scratch import materialized
 
 Features = Mapping[str, Column]
 
-_MAX_PASSES = 20
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """A fit ends when a pass improves it by less than ``tolerance``, or else at ``max_passes``."""
+
+    tolerance: float = 1e-5
+    max_passes: int = 1_000
+
+    def report(self, passes: int) -> None:
+        """Warn of a fit that was cut short."""
+        if passes >= self.max_passes:
+            _log.warning("A fit stopped at its limit of %d passes before it had settled", passes)
 
 
 @dataclass(frozen=True)
 class CellModel:
-    """A fitted model, with the expressions that derive its features from a flight."""
+    """A fitted model, with the expressions that derive its features from a flight.
+
+    ``passes`` is how many the fit took, which a model that was loaded no longer knows.
+    """
 
     features: Features
     fitted: PipelineModel
+    passes: int | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: a number, or for a classifier an array of class probabilities."""
@@ -57,6 +75,7 @@ def fit_classifier(
     class_shares: Sequence[Column],
     shrinkage: float,
     hash_bits: int = 14,
+    stopping: Stopping = Stopping(),
 ) -> CellModel:
     """Fit a logistic regression.
 
@@ -64,6 +83,7 @@ def fit_classifier(
         class_shares: For each class, how much of a row belongs to it; 0 or 1 for a plain label.
         shrinkage: The ridge penalty, which pulls the effects of rare categories towards none.
         hash_bits: The binary logarithm of the number of coefficients per class.
+        stopping: When the optimiser is done.
     """
     weights = F.array(*[F.sum(share).cast("double") for share in class_shares]).alias("weights")
     cells = history.groupBy(*named(_categories(features))).agg(weights)
@@ -78,11 +98,16 @@ def fit_classifier(
         .drop("weights")
     )
     probabilities_only = LogisticRegression(predictionCol="", rawPredictionCol="")
-    return _fit(probabilities_only, examples, features, shrinkage, hash_bits)
+    return _fit(probabilities_only, examples, features, shrinkage, hash_bits, stopping)
 
 
 def fit_regression(
-    history: DataFrame, features: Features, target: Column, shrinkage: float, hash_bits: int = 14
+    history: DataFrame,
+    features: Features,
+    target: Column,
+    shrinkage: float,
+    hash_bits: int = 14,
+    stopping: Stopping = Stopping(),
 ) -> CellModel:
     """Fit a ridge regression of ``target``, with arguments as for ``fit_classifier``."""
     cells = history.groupBy(*named(_categories(features))).agg(
@@ -93,7 +118,8 @@ def fit_regression(
         F.lit(0.0).alias("label"), F.lit(1).alias("weight")
     )
     examples = cells.unionByName(prior, allowMissingColumns=True)
-    return _fit(LinearRegression(solver="l-bfgs"), examples, features, shrinkage, hash_bits)
+    least_squares = LinearRegression(solver="l-bfgs")
+    return _fit(least_squares, examples, features, shrinkage, hash_bits, stopping)
 
 
 def _categories(features: Features) -> dict[str, Column]:
@@ -106,6 +132,7 @@ def _fit(
     features: Features,
     shrinkage: float,
     hash_bits: int,
+    stopping: Stopping,
 ) -> CellModel:
     names = list(_categories(features))
     hasher = FeatureHasher(
@@ -119,6 +146,9 @@ def _fit(
             weightCol="weight",
             regParam=shrinkage / total_weight,
             standardization=False,
-            maxIter=_MAX_PASSES,
+            tol=stopping.tolerance,
+            maxIter=stopping.max_passes,
         ).fit(hasher.transform(stored))
-    return CellModel(features, PipelineModel([hasher, model]))
+        passes = model.summary.totalIterations
+    stopping.report(passes)
+    return CellModel(features, PipelineModel([hasher, model]), passes)

@@ -7,15 +7,18 @@ import pytest
 from tarmac.models.daily_forecast import forecast_daily_delay
 from tarmac.models.flight_outcomes import (
     estimate_delay_causes,
+    fit_late_arrival,
     predict_arrival_delay,
     predict_cancellation,
     predict_late_arrival,
 )
 from tarmac.models.route_profiles import cluster_routes
+from tarmac.models.training import Stopping
 from tarmac.plans import outlook
 from tarmac.queries import estimates
 from tarmac.queries.sql_fragments import COMPLETED
 from tarmac.schema import CAUSE_SHARES, CAUSES, FLIGHT_KEY
+from tarmac.sources.tables import read_flights
 from tests.builders import causes, day, flight, frame
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -30,6 +33,12 @@ MODELS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def every_fit_settles_before_its_limit(caplog):
+    yield
+    assert not [record for record in caplog.get_records("call") if "its limit" in record.message]
+
+
 @pytest.fixture(scope="module")
 def flights(sample_dir) -> pd.DataFrame:
     return run_sql(f"SELECT *, {COMPLETED} AS completed FROM flights", sample_dir).to_pandas()
@@ -113,6 +122,12 @@ def test_route_clusters_are_compact_and_settled(spark, sample_dir):
     assert to_own.sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_a_fit_that_reaches_its_limit_says_so(spark, sample_dir, caplog):
+    model = fit_late_arrival(read_flights(spark, sample_dir), Stopping(max_passes=2))
+    assert model.passes == 2 and "its limit of 2 passes" in caplog.text
+    caplog.clear()
+
+
 def test_clustering_fewer_routes_than_clusters(spark):
     without_minutes = flight(dest="CCC", **causes(0, 0, -3, None, 0))
     assert_rows(cluster_routes(frame(spark, [without_minutes])), [])
