@@ -22,8 +22,8 @@ class FlightStore:
 
     A delivery is first *filed*: its accepted and its rejected corrections are written to folders
     of their own, which costs nothing but their size. *Merging* then rewrites the days that the
-    filed deliveries touch and publishes them in one step. Readers see filed corrections whether
-    they have been merged or not, so merging can wait until it is worth its price.
+    filed deliveries touch and publishes them in one step. Every job does both; should it stop in
+    between, readers see the filed corrections all the same.
 
     Stopping at any point leaves a readable table, and a restart can simply deliver the same
     corrections again, because a repeated correction changes nothing.
@@ -53,7 +53,7 @@ class FlightStore:
 
     def merge(self) -> None:
         """Upsert into and delete from the table as the unmerged deliveries say."""
-        deliveries = self._unmerged()
+        deliveries = self.unmerged()
         if not deliveries:
             return
         corrections = self._read_accepted(deliveries)
@@ -65,7 +65,7 @@ class FlightStore:
     def read(self) -> DataFrame:
         """The corrected flights, with the ``correction_id`` of those that were upserted."""
         # In this order, a merge that ends meanwhile is at worst applied twice, and never missed.
-        deliveries, tracked = self._unmerged(), self._table.read()
+        deliveries, tracked = self.unmerged(), self._table.read()
         if deliveries:
             standing = changes.standing_after(tracked, self._read_accepted(deliveries))
             tracked = changes.overlay(tracked, materialize(standing))
@@ -77,21 +77,14 @@ class FlightStore:
         rejected = read_folders(self._spark, self._rejected.uri, folders, CORRECTIONS)
         return rejected.dropDuplicates(["correction_id"])
 
-    def table_bytes(self) -> int:
-        """The size of the merged table."""
-        return self._table.total_bytes()
-
-    def unmerged_bytes(self) -> int:
-        """The size of the deliveries that wait to be merged."""
-        return sum((self._accepted / f"delivery={n}").total_bytes() for n in self._unmerged())
+    def unmerged(self) -> list[int]:
+        """The numbers of the deliveries that are filed but not merged, as after a stop."""
+        merged = self._table.last_batch or 0
+        return [number for number in self._deliveries() if number > merged]
 
     def _deliveries(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self._accepted.partition_names())
 
-    def _unmerged(self) -> list[int]:
-        merged = self._table.last_batch or 0
-        return [number for number in self._deliveries() if number > merged]
-
     def _read_accepted(self, deliveries: list[int]) -> DataFrame:
         folders = [f"delivery={number}" for number in deliveries]
         return read_folders(self._spark, self._accepted.uri, folders, CORRECTIONS)

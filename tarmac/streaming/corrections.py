@@ -8,22 +8,16 @@ from tarmac.streaming.running import start_batches
 
 
 def start_corrections(
-    corrections: DataFrame,
-    store: FlightStore,
-    trigger_interval: str | None = None,
-    merge_at_share: float = 0.01,
+    corrections: DataFrame, store: FlightStore, trigger_interval: str | None = None
 ) -> StreamingQuery:
     """Keep a flight store current from corrections that arrive twice and out of order.
 
-    Every batch is filed, and seen by readers, at once. Corrections reach back two months, so even
-    a small batch touches much of the table; the table is therefore rewritten only when the waiting
-    corrections amount to ``merge_at_share`` of its size. With 0 it is rewritten in every batch.
+    When a batch ends, its upserts and deletes are in the stored table. That rewrites the days that
+    it touches, so on a large table choose a ``trigger_interval`` that gathers many corrections.
     """
-    merge_at_bytes = merge_at_share * store.table_bytes()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.file(batch, label=f"batch-{batch_id}")
-        if store.unmerged_bytes() >= merge_at_bytes:
-            store.merge()
+        store.merge()
 
     return start_batches(corrections, apply, store.path, trigger_interval)

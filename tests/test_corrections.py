@@ -44,7 +44,7 @@ def test_merging_twice_gives_the_same_table_and_spares_untouched_days(spark, sto
     for filed in (FILED, FILED[::-1]):
         jobs.merge_corrections(store, frame(spark, filed, CORRECTIONS))
         assert_rows(delays_and_ids(store), CORRECTED)
-    assert untouched in store.read().inputFiles() and store.unmerged_bytes() == 0
+    assert untouched in store.read().inputFiles() and not store.unmerged()
     assert_rows(store.read_rejected().select("correction_id"), [[5], [6]])
 
 
@@ -59,12 +59,12 @@ def test_a_stopped_merge_leaves_a_readable_table_and_a_restart_completes_it(spar
         jobs.merge_corrections(store, frame(spark, FILED, CORRECTIONS))
     restarted = jobs.FlightStore(spark, store.path)
     assert_rows(delays_and_ids(restarted), CORRECTED)
-    assert restarted.unmerged_bytes() > 0
+    assert restarted.unmerged() == [1]
 
     restarted.create_if_missing(frame(spark, FLIGHTS))
     restarted.merge()
     assert_rows(delays_and_ids(restarted), CORRECTED)
-    assert restarted.unmerged_bytes() == 0
+    assert not restarted.unmerged()
 
 
 def test_restating_drops_removed_extremes_and_a_second_refresh_changes_nothing(spark, tmp_path):
