@@ -14,7 +14,7 @@ another overtakes fails instead of undoing it.
 import dataclasses
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,10 +91,6 @@ class VersionedTable:
         """The days that have rows."""
         return {_day_of(folder) for folder in self._current().folders}
 
-    def total_bytes(self) -> int:
-        """The size of the current version's files."""
-        return sum((self._data / folder).total_bytes() for folder in self._current().folders)
-
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not need, for whoever keeps house.
 
@@ -128,15 +124,20 @@ class VersionedTable:
         kept = [folder for folder in base.folders if _day_of(folder) not in days]
         self._commit(base.followed_by(kept + self._write(rows), batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Small appends are gathered from time to time, each row once at most."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows. Appends are gathered and compacted from time to time, each row once at most."""
         base = self._current()
         loose = [folder for folder in base.folders if folder.startswith(_APPENDED)]
         if len(set(map(_write_of, loose))) < MAX_LOOSE_APPENDS:
             folders = base.folders + self._write(rows, _APPENDED)
         else:
             kept = [folder for folder in base.folders if not folder.startswith(_APPENDED)]
-            folders = kept + self._write(self._read(base, loose).unionByName(rows))
+            folders = kept + self._write(compact(self._read(base, loose).unionByName(rows)))
         self._commit(base.followed_by(folders, batch_id))
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """Tables kept from the live status feed: its archive, flight records, windows and sessions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.clock import utc_date
@@ -13,6 +15,8 @@ from tarmac.sources.versioned import VersionedTable, distinct_days
 from tarmac.streaming.running import open_table, start_batches
 
 _SEEN_FOLDER = "seen_messages"
+# Up to this size, some eight million of them, a batch's ids are broadcast against the stored ones.
+_BATCH_IDS_BROADCAST_BYTES = 64 * 2**20
 
 
 def start_archive(
@@ -27,7 +31,8 @@ def start_archive(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if not archive.has_batch(batch_id):
-            archive.append(_unseen(batch, archive), batch_id)
+            with _unseen(batch, archive) as unseen:
+                archive.append(unseen, batch_id)
 
     return start_batches(dated, store, archive_dir, trigger_interval)
 
@@ -42,22 +47,24 @@ def start_flight_records(
 ) -> StreamingQuery:
     """Upsert each flight's provisional record as its messages come in.
 
-    The report that stands is the greatest of those seen, so repeats need no special care.
+    The report that stands is the greatest of those seen, so repeats need no special care. A batch
+    stores one row for each flight that it touches and reads nothing, however large the flight's day
+    is. A flight's rows are merged when appends are gathered, and by ``read_flight_records``.
     """
     events = feed.flight_events(messages)
     table = open_table(messages.sparkSession, table_dir, events.schema, "fl_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch, "fl_date")
-        merged = feed.merge_flight_events(table.read(days).unionByName(batch))
-        table.replace_days(merged, days, batch_id)
+        if not table.has_batch(batch_id):
+            table.append(feed.merge_flight_events(batch), batch_id, feed.merge_flight_events)
 
     return start_batches(events, upsert, table_dir, trigger_interval)
 
 
 def read_flight_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each flight's status, times and delays as of the last completed batch."""
-    return feed.provisional_flights(VersionedTable(spark, table_dir).read())
+    states = VersionedTable(spark, table_dir).read()
+    return feed.provisional_flights(feed.merge_flight_events(states))
 
 
 def start_delay_windows(
@@ -123,14 +130,22 @@ def _with_end_date(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("end_date", utc_date("last_event"))
 
 
-def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
-    """One copy of each message that ``seen`` lacks.
+@contextmanager
+def _unseen(batch: DataFrame, seen: VersionedTable) -> Iterator[DataFrame]:
+    """One copy of each message that ``seen`` lacks, for the length of the block.
 
     Copies are equal and so share their event date. However far apart they are delivered, only the
-    ids of the batch's own days have to be read.
+    ids of the batch's own days have to be read. Those are cut down to the batch's ids in the scan,
+    so what is shuffled follows the size of the batch and not that of the days.
     """
-    known = seen.read(distinct_days(batch, "event_date")).select("message_id")
-    return batch.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
+    messages = batch.dropDuplicates(["message_id"])
+    days = seen.days() and seen.days().intersection(distinct_days(batch, "event_date"))
+    if not days:
+        yield messages
+        return
+    with materialized(batch.select("message_id"), _BATCH_IDS_BROADCAST_BYTES) as ids:
+        repeats = seen.read(days).select("message_id").join(ids, "message_id", "left_semi")
+        yield messages.join(repeats, "message_id", "left_anti")
 
 
 def _start_counting_once(
@@ -155,7 +170,7 @@ def _start_counting_once(
     def fold(batch: DataFrame, batch_id: int) -> None:
         if seen.has_batch(batch_id):
             return
-        with materialized(_unseen(batch, seen)) as unseen:
+        with _unseen(batch, seen) as fresh, materialized(fresh) as unseen:
             if not table.has_batch(batch_id):
                 rows, days = add(unseen)
                 table.replace_days(rows, days, batch_id)
