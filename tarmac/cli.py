@@ -14,7 +14,7 @@ from tarmac.plans.end_to_end import run_end_to_end
 from tarmac.plans.report import write_chart_tables
 from tarmac.queries.catalog import all_queries
 from tarmac.session import build_session
-from tarmac.sources.curated import StoreFormat
+from tarmac.sources.curated import DEFAULT_FILE_COUNT, FileCount, StoreFormat
 from tarmac.sources.tables import read_flights, save_mode, stream_table
 from tarmac.streaming import feed, results
 from tarmac.streaming.corrections import start_corrections
@@ -32,6 +32,11 @@ _LIVE_TABLES = {
     "disruption-sessions": ("flight_messages", feed.start_disruption_sessions),
 }
 
+
+def _file_count(text: str) -> FileCount:
+    return text if text == "auto" else int(text)
+
+
 _OPTIONS = {
     "--table": {"choices": list(_LIVE_TABLES), "required": True, "help": "the table to keep"},
     "--format": {
@@ -40,7 +45,11 @@ _OPTIONS = {
         "default": StoreFormat.PARQUET,
         "help": "how the curated store is kept (default: %(default)s)",
     },
-    "--files": {"type": int, "help": "files in the store (default: 16, more for very large input)"},
+    "--files": {
+        "type": _file_count,
+        "default": DEFAULT_FILE_COUNT,
+        "help": "files in the store, or 'auto' for one per GiB of input (default: %(default)s)",
+    },
     "--population": {
         "choices": list(POPULATIONS),
         "default": "reported",
@@ -121,7 +130,6 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     store.create_if_missing(read_flights(spark, args.input))
     filings = stream_table(spark, args.input, "flight_corrections")
     start_corrections(filings, store, args.every).awaitTermination()
-    store.merge()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -59,6 +59,18 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(split_at_commas(line))
 
 
+def has_commas(line: Column, count: int) -> Column:
+    """Whether the line has at least so many commas, found without splitting it."""
+    before = F.substring_index(line, ",", count)
+    return F.octet_length(before) < F.octet_length(line) if count else F.lit(True)
+
+
+def has_csv_fields(line: Column, count: int) -> Column:
+    """Whether the CSV record has at least so many fields."""
+    is_wide_enough = F.array_size(csv_fields(line)) >= count
+    return has_commas(line, count - 1) & (~line.contains('"') | is_wide_enough)
+
+
 def unquote(field: Column) -> Column:
     """The value of a CSV field: enclosing quotes gone, doubled ones single, null if empty."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import (
-    csv_fields,
     empty_to_null,
+    has_commas,
+    has_csv_fields,
     is_blank,
     join_with_commas,
     parse_decimal,
@@ -15,7 +16,7 @@ from tarmac.functions.text import (
     split_at_commas,
 )
 from tarmac.schema import CURATED_COLUMNS, CURATED_POSITIONS, MEASURES
-from tarmac.sources.raw_files import IRREGULAR_LINE
+from tarmac.sources.raw_files import RAW_LINE
 
 # Holds the text of a line with too few fields, and is null for every usable row.
 SHORT_LINE = "short_line"
@@ -38,16 +39,15 @@ def project_by_position(
 
     A record that ends before the last position is marked in ``SHORT_LINE``.
     """
-    n_fields = len([name for name in records.columns if name not in ("file_name", IRREGULAR_LINE)])
+    n_fields = len(records.drop("file_name", RAW_LINE).columns)
     n_needed = max(positions.values()) + 1
     if n_fields < n_needed:
         raise ValueError(f"The header has {n_fields} fields, but {n_needed} are needed")
-    numbered = records.toDF("file_name", *[f"field_{i}" for i in range(n_fields)], IRREGULAR_LINE)
-    irregular = F.col(IRREGULAR_LINE)
+    numbered = records.toDF("file_name", RAW_LINE, *[f"field_{i}" for i in range(n_fields)])
     return numbered.select(
         "file_name",
         *[F.col(f"field_{position}").alias(name) for name, position in positions.items()],
-        F.when(F.array_size(csv_fields(irregular)) < n_needed, irregular).alias(SHORT_LINE),
+        F.when(~has_csv_fields(F.col(RAW_LINE), n_needed), F.col(RAW_LINE)).alias(SHORT_LINE),
     )
 
 
@@ -60,10 +60,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def parse_curated_lines(lines: DataFrame) -> DataFrame:
     """Turn each unquoted ``line`` into the curated columns, as text, and ``SHORT_LINE``."""
     others = [name for name in lines.columns if name != "line"]
+    is_short = ~has_commas(F.col("line"), len(CURATED_COLUMNS) - 1)
     return split_lines(lines).select(
         *others,
         *[empty_to_null(F.get("fields", i)).alias(name) for i, name in enumerate(CURATED_COLUMNS)],
-        F.when(F.col("n_fields") < len(CURATED_COLUMNS), F.col("line")).alias(SHORT_LINE),
+        F.when(is_short, F.col("line")).alias(SHORT_LINE),
     )
 
 
@@ -119,11 +120,7 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SHORT_LINE).isNull()).drop(SHORT_LINE)
 
 
-def short_lines(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Each different ``line`` marked in ``SHORT_LINE``, and its ``n_copies``.
-
-    ``weight`` says how many lines a row stands for, if rows have been aggregated already.
-    """
-    n_copies = F.count("*") if weight is None else F.sum(weight)
+def short_lines(rows: DataFrame) -> DataFrame:
+    """Each different ``line`` marked in ``SHORT_LINE``, and its ``n_copies``."""
     marked = rows.where(F.col(SHORT_LINE).isNotNull())
-    return marked.groupBy(F.col(SHORT_LINE).alias("line")).agg(n_copies.alias("n_copies"))
+    return marked.groupBy(F.col(SHORT_LINE).alias("line")).agg(F.count("*").alias("n_copies"))

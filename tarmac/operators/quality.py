@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import any_of, named, percent, sum_of
 from tarmac.functions.status import flag_set, is_cancelled, is_completed, is_late
-from tarmac.functions.text import csv_fields, is_blank, parse_decimal, unquote
+from tarmac.functions.text import csv_fields, has_csv_fields, is_blank, parse_decimal, unquote
 from tarmac.operators.curation import cast_measures, is_malformed
 from tarmac.schema import (
     CARRIER,
@@ -20,7 +20,7 @@ from tarmac.schema import (
     RAW_COLUMNS,
     ROUTE,
 )
-from tarmac.sources.raw_files import IRREGULAR_LINE, parse_record
+from tarmac.sources.raw_files import split_records
 from tarmac.sources.scratch import materialize
 
 
@@ -31,8 +31,10 @@ def check_lines(record_lines: DataFrame) -> DataFrame:
     ``malformed_number`` and ``out_of_range``, and null for a clean line. ``column_name`` is the
     leftmost column with that fault.
     """
-    parsed = record_lines.withColumn("record", parse_record(F.col("line")))
-    typed = cast_measures(parsed.select("*", *[f"record.{name}" for name in CURATED_COLUMNS]))
+    # A generator keeps a later filter on the fault from splitting the line anew for each field.
+    record = F.explode(F.array(F.struct(*CURATED_COLUMNS))).alias("record")
+    parsed = split_records(record_lines, "line", RAW_COLUMNS).select(*record_lines.columns, record)
+    typed = cast_measures(parsed.select("*", "record.*"))
     faults = list(_faults())
     found = [F.when(applies, F.array(F.lit(reason), F.lit(at))) for reason, at, applies in faults]
     is_bad = any_of(applies for _, _, applies in faults)
@@ -47,7 +49,7 @@ def check_lines(record_lines: DataFrame) -> DataFrame:
 def _faults() -> Iterator[tuple[str, str | None, Column]]:
     """Each possible fault's reason, column and condition, in order of precedence."""
     text = F.col("record")
-    yield "short_line", None, F.array_size(csv_fields(text[IRREGULAR_LINE])) < len(RAW_COLUMNS)
+    yield "short_line", None, ~has_csv_fields(F.col("line"), len(RAW_COLUMNS))
     for name in ("month", CARRIER, *FLAGS):
         yield "missing_value", name, is_blank(text[name])
     for name in ("month", *MEASURES):

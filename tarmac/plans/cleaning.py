@@ -11,7 +11,6 @@ from tarmac.sources.curated import StoreFormat
 from tarmac.sources.filesystem import require_apart
 from tarmac.sources.line_archive import archive_folder, csv_record_lines
 from tarmac.sources.raw_files import CSV_FILES
-from tarmac.sources.scratch import cached
 from tarmac.sources.tables import write_and_reload
 
 CLEAN_FOLDER = "curated"
@@ -30,16 +29,14 @@ def validate_lines(lines: DataFrame, output_dir: str) -> Validated:
     """Split an archived download into a typed curated table and a quarantine of bad lines.
 
     A quarantined line keeps its file, line number and text, with the ``reason`` and the
-    ``column_name`` of its first fault.
+    ``column_name`` of its first fault. Each output is a scan of its own, so nothing is cached.
     """
     clean_dir = f"{output_dir}/{CLEAN_FOLDER}"
     is_bad = F.col("reason").isNotNull()
     checked = quality.check_lines(csv_record_lines(lines))
-    # Only bad lines need their text, which keeps what the two writes share small.
-    with cached(checked.withColumn("line", F.when(is_bad, F.col("line")))) as rows:
-        curated.write_store(rows.where(~is_bad), clean_dir, StoreFormat.PARQUET, overwrite=True)
-        bad = rows.where(is_bad).select("file_name", "line_no", "reason", "column_name", "line")
-        quarantine = write_and_reload(bad, f"{output_dir}/{QUARANTINE_FOLDER}", overwrite=True)
+    curated.write_store(checked.where(~is_bad), clean_dir, StoreFormat.PARQUET, overwrite=True)
+    bad = checked.where(is_bad).select("file_name", "line_no", "reason", "column_name", "line")
+    quarantine = write_and_reload(bad, f"{output_dir}/{QUARANTINE_FOLDER}", overwrite=True)
     clean = curated.read_store(lines.sparkSession, clean_dir, StoreFormat.PARQUET)
     return Validated(clean, quarantine)
 

@@ -13,7 +13,7 @@ from tarmac.functions.measures import REPORTED, Population
 from tarmac.operators.delays import RANKING_LENGTH, WATCHED_CARRIERS
 from tarmac.plans.ingest import ingest_by_name, ingest_by_position
 from tarmac.plans.publish import Edition, Published, publish_results
-from tarmac.sources.curated import StoreFormat
+from tarmac.sources.curated import DEFAULT_FILE_COUNT, FileCount, StoreFormat
 
 STORE_FOLDER = "curated"
 
@@ -27,7 +27,7 @@ def run_end_to_end(
     output_dir: str,
     store_format: StoreFormat = StoreFormat.PARQUET,
     population: Population = REPORTED,
-    n_files: int | None = None,
+    n_files: FileCount = DEFAULT_FILE_COUNT,
     *,
     carriers: Sequence[str] | None = WATCHED_CARRIERS,
     ranking_length: int = RANKING_LENGTH,
@@ -38,7 +38,7 @@ def run_end_to_end(
     """Write the curated store and both results beneath ``output_dir``.
 
     A Parquet store is filled by header name and a text store by position. Either goes with either
-    ``population``. The store has ``n_files`` files: 16 by default, more for very large input.
+    ``population``. The store has ``n_files`` files, or with "auto" one per GiB of input.
 
     The results are computed only after the ingest has succeeded. A stage that fails is retried on
     its own, so a finished ingest is not repeated. Every stage replaces what it finds, which makes

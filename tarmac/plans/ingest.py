@@ -1,13 +1,13 @@
 """Jobs that fill the curated store from raw monthly files or from an older text store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import curation
 from tarmac.schema import CURATED_COLUMNS
 from tarmac.sources import curated, raw_files
-from tarmac.sources.curated import StoreFormat
+from tarmac.sources.curated import DEFAULT_FILE_COUNT, FileCount, StoreFormat
 from tarmac.sources.filesystem import require_absent, require_apart
-from tarmac.sources.scratch import cached
 from tarmac.sources.tables import save_mode
 
 
@@ -15,7 +15,7 @@ def ingest_by_name(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    n_files: int | None = None,
+    n_files: FileCount = DEFAULT_FILE_COUNT,
     *,
     strict: bool = False,
     mixed_headers: bool = False,
@@ -26,16 +26,16 @@ def ingest_by_name(
     missing from a short line are null. Earlier output is replaced.
 
     Args:
-        n_files: How many evenly sized files to write: 16 by default, more for very large input.
+        n_files: How many evenly sized files to write, or "auto" for one per GiB of input.
         strict: Fail on a malformed number instead of storing null.
-        mixed_headers: Allow each file its own header, at the price of reading the files twice.
+        mixed_headers: Allow each file its own order and choice of columns.
     """
     require_apart(spark, input_dir, output_dir)
     if mixed_headers:
         fields = raw_files.read_aligned(spark, input_dir, CURATED_COLUMNS, allow_missing=False)
     else:
         fields = curation.project_by_name(raw_files.read_records(spark, input_dir))
-    n_files = n_files or curated.default_file_count(spark, input_dir)
+    n_files = curated.file_count(spark, input_dir, n_files)
     flights = curation.cast_measures(fields, strict)
     curated.write_store(flights, output_dir, StoreFormat.PARQUET, n_files, overwrite=True)
     return curated.read_store(spark, output_dir, StoreFormat.PARQUET)
@@ -45,7 +45,7 @@ def ingest_by_position(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    n_files: int | None = None,
+    n_files: FileCount = DEFAULT_FILE_COUNT,
     *,
     strict: bool = False,
     overwrite: bool = False,
@@ -56,15 +56,15 @@ def ingest_by_position(
     Lines that end too early are set aside (see ``curated.read_short_lines``).
 
     Args:
-        n_files: How many evenly sized files to write: 16 by default, more for very large input.
+        n_files: How many evenly sized files to write, or "auto" for one per GiB of input.
         strict: Fail on a short line or a malformed number.
         overwrite: Replace an existing output folder instead of refusing it.
     """
     require_apart(spark, input_dir, output_dir)
     if not overwrite:
         require_absent(spark, output_dir)
-    fields = curation.project_by_position(raw_files.read_records(spark, input_dir))
-    n_files = n_files or curated.default_file_count(spark, input_dir)
+    fields = curation.project_by_position(raw_files.read_records(spark, input_dir, by_name=False))
+    n_files = curated.file_count(spark, input_dir, n_files)
     return _store_usable_rows(fields, output_dir, StoreFormat.TEXT, n_files, strict, overwrite)
 
 
@@ -72,20 +72,32 @@ def convert_text_store(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    n_files: int | None = None,
+    n_files: FileCount = DEFAULT_FILE_COUNT,
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Migrate a store of unquoted, unchecked text lines to typed Parquet, and return the new store.
+    """Migrate a text store (see ``read_text_store``) to typed Parquet, and return the new store.
 
     Lines with fewer than eleven fields are set aside. Earlier output is replaced.
     """
     require_apart(spark, input_dir, output_dir)
-    fields = curation.parse_curated_lines(raw_files.read_lines(spark, input_dir, pattern="*"))
-    n_files = n_files or curated.default_file_count(spark, input_dir)
+    fields = read_text_store(spark, input_dir)
+    n_files = curated.file_count(spark, input_dir, n_files)
     return _store_usable_rows(fields, output_dir, StoreFormat.PARQUET, n_files, strict, True)
 
 
+def read_text_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The curated columns and ``curation.SHORT_LINE`` of a headerless text store.
+
+    A store that this library wrote is read as the CSV that it is. Any other holds unquoted,
+    unchecked lines, which are split at every comma.
+    """
+    if curated.is_quoted_text_store(spark, store_dir):
+        stored = curated.read_store(spark, store_dir, StoreFormat.TEXT)
+        return stored.withColumn(curation.SHORT_LINE, F.lit(None).cast("string"))
+    return curation.parse_curated_lines(raw_files.read_lines(spark, store_dir, pattern="*"))
+
+
 def _store_usable_rows(
     fields: DataFrame,
     output_dir: str,
@@ -94,13 +106,12 @@ def _store_usable_rows(
     strict: bool,
     overwrite: bool,
 ) -> DataFrame:
-    """Write the store and the short lines from one reading of the input."""
+    """Write the store, and then the short lines, found by a scan that splits and casts nothing."""
     if strict:
         fields = curation.refuse_short_lines(fields)
-    with cached(curation.cast_measures(fields.drop("file_name"), strict)) as rows:
-        flights = curation.usable_rows(rows)
-        curated.write_store(flights, output_dir, store_format, n_files, overwrite)
-        curated.write_short_lines(curation.short_lines(rows), output_dir)
+    flights = curation.cast_measures(curation.usable_rows(fields), strict)
+    curated.write_store(flights, output_dir, store_format, n_files, overwrite)
+    curated.write_short_lines(curation.short_lines(fields), output_dir)
     return curated.read_store(fields.sparkSession, output_dir, store_format)
 
 

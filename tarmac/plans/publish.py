@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from tarmac.functions.measures import OPERATED, REPORTED, Population
 from tarmac.functions.text import empty_to_null
 from tarmac.operators import curation, delays
+from tarmac.plans.ingest import read_text_store
 from tarmac.schema import CARRIER, CARRIER_MONTH, MONTHLY_RESULT, RANKING_RESULT
-from tarmac.sources import curated, raw_files, results
+from tarmac.sources import curated, results
 from tarmac.sources.filesystem import require_absent, require_apart
 from tarmac.sources.scratch import cached
 
@@ -143,22 +144,20 @@ def process_text_store(
     *,
     strict: bool = False,
 ) -> Published:
-    """Publish both results from a store of headerless, unquoted, unchecked text lines.
+    """Publish both results from a headerless text store (see ``ingest.read_text_store``).
 
-    Short lines are set aside (see ``curated.read_short_lines``); with ``strict`` they fail the
-    job, as malformed numbers do. They travel through the one scan as groups of their own, so the
-    store is neither read twice nor cached whole.
+    The flights are loaded once for both results. Short lines are set aside by a scan that splits
+    nothing (see ``curated.read_short_lines``); with ``strict`` they fail the job, as malformed
+    numbers do.
     """
     _check_input(spark, store_dir, output_dir)
     _check_output(spark, output_dir, edition)
-    fields = curation.parse_curated_lines(raw_files.read_lines(spark, store_dir, pattern="*"))
+    fields = read_text_store(spark, store_dir)
     if strict:
         fields = curation.refuse_short_lines(fields)
-    rows = curation.cast_measures(fields, strict)
-    keys = [*CARRIER_MONTH, curation.SHORT_LINE]
-    with cached(delays.totals_by(rows, keys, edition.population)) as totals:
-        curated.write_short_lines(curation.short_lines(totals, weight=F.col("n_rows")), output_dir)
-        return _publish_totals(curation.usable_rows(totals), output_dir, edition)
+    curated.write_short_lines(curation.short_lines(fields), output_dir)
+    flights = curation.cast_measures(curation.usable_rows(fields), strict)
+    return publish_results(flights, output_dir, edition)
 
 
 def reload_results(

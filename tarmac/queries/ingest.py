@@ -37,7 +37,7 @@ SCAN_CSV_DIRECTORY_SQL = f"SELECT file_name, {', '.join(RAW_COLUMNS)} FROM {sql.
 def scan_csv_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files as one table of 27 text fields, each row with its source file."""
     records = raw_files.read_records(spark, download_folder(spark, data_dir))
-    return records.drop(raw_files.IRREGULAR_LINE)
+    return records.drop(raw_files.RAW_LINE)
 
 
 SCAN_TEXT_GLOB_SQL = "SELECT file_name, line FROM ontime_lines WHERE ends_with(file_name, '.csv')"
@@ -73,7 +73,7 @@ PROJECT_BY_POSITION_SQL = f"SELECT {sql.CURATED} FROM {sql.RAW_RECORDS} WHERE le
 
 def project_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven curated fields of each complete raw record, still as text, taken by position."""
-    records = raw_files.read_records(spark, download_folder(spark, data_dir))
+    records = raw_files.read_records(spark, download_folder(spark, data_dir), by_name=False)
     return curation.usable_rows(curation.project_by_position(records)).drop("file_name")
 
 

@@ -93,9 +93,8 @@ REBALANCE_SQL = SCAN_PARQUET_SQL
 
 
 def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flights' curated columns as evenly sized files, sixteen unless they are huge."""
-    n_files = curated.default_file_count(spark, table_path(data_dir, "flights"))
-    return _stored_flights(spark, data_dir, StoreFormat.PARQUET, n_files)
+    """Store the flights' curated columns as sixteen evenly sized files."""
+    return _stored_flights(spark, data_dir, StoreFormat.PARQUET, curated.DEFAULT_FILE_COUNT)
 
 
 def _stored_result(result: DataFrame, header: bool) -> str:

@@ -2,6 +2,7 @@
 
 import math
 from enum import StrEnum
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,15 @@ from tarmac.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
 from tarmac.sources.filesystem import Location
 from tarmac.sources.tables import save_mode
 
+# A number of files, or "auto" for one per ``INPUT_BYTES_PER_FILE`` of input.
+FileCount = int | Literal["auto"]
 DEFAULT_FILE_COUNT = 16
 INPUT_BYTES_PER_FILE = 2**30
 
 # The underscore hides the folder from readers of the store that it lies in.
 SHORT_LINES_FOLDER = "_set_aside/short_lines"
+# Marks a text store whose fields are quoted where they need it. In older stores quotes are data.
+_QUOTED_MARK = "_QUOTED_CSV"
 
 
 class StoreFormat(StrEnum):
@@ -24,10 +29,11 @@ class StoreFormat(StrEnum):
     TEXT = "text"
 
 
-def default_file_count(spark: SparkSession, input_dir: str) -> int:
-    """Sixteen files, or one per GiB of input where sixteen writers would hold up a cluster."""
-    needed = math.ceil(Location(spark, input_dir).total_bytes() / INPUT_BYTES_PER_FILE)
-    return max(DEFAULT_FILE_COUNT, needed)
+def file_count(spark: SparkSession, input_dir: str, asked: FileCount) -> int:
+    """The number asked for. Ask for "auto" where sixteen writers would hold up a cluster."""
+    if asked != "auto":
+        return asked
+    return max(1, math.ceil(Location(spark, input_dir).total_bytes() / INPUT_BYTES_PER_FILE))
 
 
 def rebalance(rows: DataFrame, n_files: int | None) -> DataFrame:
@@ -48,6 +54,12 @@ def write_store(
         writer.parquet(path)
     else:
         writer.options(**WRITE_OPTIONS).csv(path)
+        (Location(flights.sparkSession, path) / _QUOTED_MARK).write_text("")
+
+
+def is_quoted_text_store(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_store`` wrote this text store, so that it must be read by ``read_store``."""
+    return bool((Location(spark, path) / _QUOTED_MARK).matches())
 
 
 def read_store(spark: SparkSession, path: str, store_format: StoreFormat) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import floor_div
 from tarmac.functions.text import is_blank
 from tarmac.sources.filesystem import Location, OwnedFolder, require_absent
-from tarmac.sources.raw_files import PER_FILE_BROADCAST_BYTES, source_file_name
+from tarmac.sources.raw_files import PER_FILE_BROADCAST_BYTES, require_visible, source_file_name
 from tarmac.sources.scratch import materialize, scratch_path
 from tarmac.sources.tables import write_and_reload
 
@@ -32,6 +32,7 @@ def archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     Each task numbers the block it reads, and only the blocks' line counts are brought together, so
     no file has to pass through a single task. Volumes of one file are numbered straight through.
     """
+    require_visible(spark, folder)
     block = ["file_name", "file_path", "file_block_start"]
     as_read = spark.read.text(folder, pathGlobFilter=pattern).select(
         source_file_name(),

@@ -3,6 +3,9 @@
 Each line is one record, and double quotes protect commas. A file's first line is its header.
 Downloads that were glued together repeat it further down; such lines and blank ones are no
 records. A *folder* may also be a glob pattern of folders, or a list of files.
+
+Files are read as text and split by ``split_records``. Spark's CSV reader is not used, because it
+passes over some lines that are not blank and cuts others short.
 """
 
 import csv
@@ -14,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tarmac.functions.arithmetic import all_of
 from tarmac.functions.text import csv_fields, is_blank, unquote
-from tarmac.schema import RAW_COLUMNS, all_text
+from tarmac.schema import RAW_COLUMNS
 from tarmac.sources.filesystem import Location
 from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import MAX_FILES_PER_BATCH, file_stream
@@ -22,21 +25,14 @@ from tarmac.sources.tables import MAX_FILES_PER_BATCH, file_stream
 Folder = str | list[str]
 
 CSV_FILES = "*.csv"
-STANDARD_HEADER = tuple(name.upper() for name in RAW_COLUMNS)
+STANDARD_HEADER = ",".join(RAW_COLUMNS).upper()
 
-# Holds the text of a record with more or fewer fields than its header, and is otherwise null.
-IRREGULAR_LINE = "irregular_line"
+# Holds the whole text of a record.
+RAW_LINE = "raw_line"
 
 # Facts about each file are worth broadcasting up to this size, to avoid shuffling all their lines.
 PER_FILE_BROADCAST_BYTES = 256 * 2**20
 
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": IRREGULAR_LINE}
-
-
-def parse_record(line: Column) -> Column:
-    """A line in the standard layout as a struct of its text fields and ``IRREGULAR_LINE``."""
-    return F.from_csv(line, all_text([*RAW_COLUMNS, IRREGULAR_LINE]).toDDL(), _DIALECT)
-
 
 def source_file_name() -> Column:
     """The name, without its folder, of the file that a row was read from."""
@@ -45,65 +41,97 @@ def source_file_name() -> Column:
     return F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("file_name")
 
 
+def require_visible(spark: SparkSession, folder: Folder) -> None:
+    """Refuse CSV files that Spark would pass over in silence, for the way their names begin."""
+    if isinstance(folder, str):
+        hidden = (Location(spark, folder) / f"[_.]{CSV_FILES}").matches()
+        if hidden:
+            raise ValueError(f"Rename {hidden[0]}: Spark reads no file that starts with _ or .")
+
+
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``file_name``, ``path`` and ``n_bytes`` of the CSV files, none of which is opened."""
+    require_visible(spark, folder)
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=CSV_FILES)
     return files.select(source_file_name(), "path", F.col("length").alias("n_bytes"))
 
 
 def read_lines(spark: SparkSession, folder: Folder, pattern: str = CSV_FILES) -> DataFrame:
     """``file_name`` and ``line`` for every line of the files whose names fit the pattern."""
+    require_visible(spark, folder)
     text = spark.read.text(folder, pathGlobFilter=pattern)
     return text.select(source_file_name(), F.col("value").alias("line"))
 
 
-def read_header(spark: SparkSession, folder: Folder) -> Sequence[str]:
-    """The header of one of the folder's files; the standard one if it has no files."""
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    first = read_lines(spark, folder).where(in_first_block & ~is_blank(F.col("line"))).first()
-    return next(csv.reader([first["line"]])) if first else STANDARD_HEADER
+def _filled_lines(
+    reader: DataFrameReader | DataStreamReader, folder: Folder, pattern: str = CSV_FILES
+) -> DataFrame:
+    """``RAW_LINE`` of the lines that are not blank, with the file and the block that each is in."""
+    text = reader.text(folder, pathGlobFilter=pattern).where(~is_blank(F.col("value")))
+    place = [source_file_name(), "_metadata.file_path", "_metadata.file_block_start"]
+    return text.select(*place, F.col("value").alias(RAW_LINE))
+
 
+def _of_first_line(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per ``file_path``, the value on the file's first line."""
+    return (
+        lines.where(F.col("file_block_start") == 0)
+        .withColumn("read_order", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by(value, "read_order").alias(name))
+    )
 
-def read_records(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The records of CSV files that share one header, in a single pass.
 
-    The columns are ``file_name``, the header's names in lower case, and ``IRREGULAR_LINE``. All
-    are text; empty and missing fields are null. The task that opens a file checks its header, and
-    fails the job rather than read a file with other columns into the wrong ones.
-    """
-    return _records(spark.read, folder, read_header(spark, folder))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``header`` line, and the ``names`` in it in lower case."""
+    names = F.transform(csv_fields(F.lower("header")), unquote)
+    return _of_first_line(lines, F.col(RAW_LINE), "header").withColumn("names", names)
+
 
+def split_records(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add the fields of the CSV records in a column, as text. Empty and missing ones are null."""
+    fields = [unquote(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
+    return lines.withColumn("fields", csv_fields(F.col(column))).select(*lines.columns, *fields)
 
-def stream_records(
+
+def read_records(spark: SparkSession, folder: Folder, by_name: bool = True) -> DataFrame:
+    """The records of CSV files that have the same columns (see ``records_of``)."""
+    require_visible(spark, folder)
+    lines = _filled_lines(spark.read, folder)
+    first = lines.where(F.col("file_block_start") == 0).first()
+    return records_of(lines, first[RAW_LINE] if first else STANDARD_HEADER, by_name)
+
+
+def stream_lines(
     spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """``read_records`` as a stream of files that have the standard header."""
+    """The lines of CSV files as they appear, in batches that ``records_of`` can take."""
     if not Location(spark, folder).is_folder():
         raise FileNotFoundError(folder)
+    require_visible(spark, folder)
     # Given one file with a bracket or brace in its name, Spark's plain lookup reads all the others
     # in the batch twice. The recursive lookup does not, and the pattern keeps it out of subfolders.
     reader = file_stream(spark, max_files_per_batch).option("recursiveFileLookup", True)
-    return _records(reader, f"{folder}/{CSV_FILES}", STANDARD_HEADER)
+    return _filled_lines(reader, f"{folder}/{CSV_FILES}")
 
 
-def _records(
-    reader: DataFrameReader | DataStreamReader, folder: Folder, header: Sequence[str]
-) -> DataFrame:
-    parsed = reader.csv(
-        folder,
-        schema=all_text([*header, IRREGULAR_LINE]),
-        header=True,
-        enforceSchema=False,
-        pathGlobFilter=CSV_FILES,
-        **_DIALECT,
-    )
-    fields = {name: F.col("`" + name.replace("`", "``") + "`") for name in header}
-    repeats_header = all_of(field.eqNullSafe(name or None) for name, field in fields.items())
-    return parsed.where(~(repeats_header & F.col(IRREGULAR_LINE).isNull())).select(
-        source_file_name(),
-        *[field.alias(name.lower()) for name, field in fields.items()],
-        IRREGULAR_LINE,
-    )
+def records_of(lines: DataFrame, header: str = STANDARD_HEADER, by_name: bool = True) -> DataFrame:
+    """``file_name``, ``RAW_LINE`` and a text column for each of the header's names, in lower case.
+
+    A first pass, which splits nothing, compares every file's first line with the header. A file
+    that names other columns is refused rather than read into the wrong ones. Without ``by_name``
+    it may call its columns anything, as long as it has as many.
+    """
+    names = next(csv.reader([header.lower()]))
+    is_header = F.col(RAW_LINE) == header
+    if not _of_first_line(lines, is_header, "agrees").where(~F.col("agrees")).isEmpty():
+        headers = materialize(_headers(lines), PER_FILE_BROADCAST_BYTES)
+        expected = F.lit([name or None for name in names])
+        fits = F.col("names") == expected if by_name else F.size("names") == len(names)
+        if other := headers.where(~fits).first():
+            raise ValueError(f"The headers differ: {other['file_path']} does not have {header}")
+        lines, is_header = lines.join(headers, "file_path"), F.col(RAW_LINE) == F.col("header")
+    return split_records(lines.where(~is_header).select("file_name", RAW_LINE), RAW_LINE, names)
 
 
 def read_aligned(
@@ -119,18 +147,15 @@ def read_aligned(
     ``allow_missing``. A first pass notes where each file keeps the columns and a second picks the
     fields, so the plan is the same however many layouts there are, and long files stay split.
     """
-    lines = (
-        spark.read.text(folder, pathGlobFilter=pattern)
-        .where(~is_blank(F.col("value")))
-        .select(source_file_name(), "_metadata.file_path", "_metadata.file_block_start", "value")
-    )
+    require_visible(spark, folder)
+    lines = _filled_lines(spark.read, folder, pattern)
     layouts = materialize(_layouts(lines, columns), PER_FILE_BROADCAST_BYTES)
     if not allow_missing:
         _require_columns(layouts, columns)
     records = (
         lines.join(layouts, "file_path")
-        .where(F.col("value") != F.col("header"))
-        .select("file_name", "positions", csv_fields(F.col("value")).alias("fields"))
+        .where(F.col(RAW_LINE) != F.col("header"))
+        .select("file_name", "positions", csv_fields(F.col(RAW_LINE)).alias("fields"))
     )
     values = [unquote(F.get("fields", F.col("positions")[name])).alias(name) for name in columns]
     return records.select("file_name", *values)
@@ -138,18 +163,11 @@ def read_aligned(
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's header, and a struct of where it has the columns (from 0; null if nowhere)."""
-    headers = (
-        lines.where(F.col("file_block_start") == 0)
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("value", "read_order").alias("header"))
-        .withColumn("names", F.transform(csv_fields(F.lower("header")), unquote))
-    )
     positions = [
         (F.nullifzero(F.array_position("names", name.lower())) - 1).cast("int").alias(name)
         for name in columns
     ]
-    return headers.select("file_path", "header", F.struct(*positions).alias("positions"))
+    return _headers(lines).select("file_path", "header", F.struct(*positions).alias("positions"))
 
 
 def _require_columns(layouts: DataFrame, columns: Sequence[str]) -> None:

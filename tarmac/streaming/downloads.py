@@ -9,7 +9,10 @@ from tarmac.schema import CURATED, all_text
 from tarmac.sources import raw_files
 from tarmac.sources.filesystem import require_apart
 from tarmac.sources.tables import MAX_FILES_PER_BATCH
-from tarmac.streaming.running import start
+from tarmac.sources.versioned import VersionedTable
+from tarmac.streaming.running import open_table, start_batches
+
+_ROWS = StructType([*all_text(["file_name"]), *CURATED])
 
 
 def start_file_ingest(
@@ -21,15 +24,21 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Append each ``*.csv`` file of the folder to a typed curated table, exactly once.
 
-    Files must appear whole, for instance by being renamed into place.
+    Files must appear whole, for instance by being renamed into place, and have the standard 27
+    columns. One with other columns stops the stream.
     """
     require_apart(spark, input_dir, table_dir)
-    records = raw_files.stream_records(spark, input_dir, max_files_per_batch)
-    flights = curation.cast_measures(curation.project_by_name(records))
-    writer = flights.writeStream.format("parquet").option("path", table_dir)
-    return start(writer, table_dir, trigger_interval)
+    lines = raw_files.stream_lines(spark, input_dir, max_files_per_batch)
+    table = open_table(spark, table_dir, _ROWS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            fields = curation.project_by_name(raw_files.records_of(batch))
+            table.append(curation.cast_measures(fields), batch_id)
+
+    return start_batches(lines, append, table_dir, trigger_interval)
 
 
 def read_ingested_flights(spark: SparkSession, table_dir: str) -> DataFrame:
     """``file_name`` and the curated columns of all completed batches."""
-    return spark.read.schema(StructType([*all_text(["file_name"]), *CURATED])).parquet(table_dir)
+    return VersionedTable(spark, table_dir).read()

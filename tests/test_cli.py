@@ -5,13 +5,13 @@ import pytest
 from tarmac.cli import main
 from tarmac.plans.corrections import FlightStore
 from tarmac.schema import TABLES
+from tarmac.streaming.downloads import read_ingested_flights
 from tarmac.streaming.feed import read_flight_records
 from tests.builders import (
     HEADER,
     correction,
     flight,
     message,
-    part_files,
     raw_line,
     stored_lines,
     write_files,
@@ -50,12 +50,27 @@ def test_ingest_convert_and_publish_feed_each_other(downloads, tmp_path, capsys)
     assert len(stored_lines(f"{results}/carrier_ranking")) == 2
 
 
-def test_validate_load_and_watch(downloads, tmp_path, capsys):
+def test_a_run_equals_its_steps_for_codes_with_commas_and_quotes(tmp_path):
+    codes = ['"Q,2"', '"Q""3"']
+    lines = [raw_line(op_unique_carrier=code, arr_delay=str(n)) for n, code in enumerate(codes)]
+    downloads = write_files(tmp_path / "in", {"a.csv": [HEADER, *lines]})
+    run, text, table = (str(tmp_path / name) for name in ("run", "text", "table"))
+    main(["run", downloads, run, "--format", "text", "--files", "auto"])
+    main(["ingest", downloads, text, "--format", "text", "--files", "1"])
+    main(["publish", text, f"{text}_results", "--format", "text"])
+    main(["convert", text, table, "--files", "1"])
+    main(["publish", table, f"{table}_results"])
+    for results in (run, f"{text}_results", f"{table}_results"):
+        ranking = stored_lines(f"{results}/carrier_ranking")
+        assert ranking[1:] == ['"Q""3",1,1.0,,,,,', '"Q,2",1,0.0,,,,,']
+
+
+def test_validate_load_and_watch(spark, downloads, tmp_path, capsys):
     for command in ("validate", "load", "watch"):
         main([command, downloads, str(tmp_path / command)])
     printed = capsys.readouterr().out
     assert "out_of_range" in printed and "1 new files" in printed
-    assert part_files(tmp_path / "watch")
+    assert read_ingested_flights(spark, str(tmp_path / "watch")).count() == 2
 
 
 def test_correct_and_follow_leave_their_tables(spark, tmp_path):

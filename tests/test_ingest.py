@@ -4,6 +4,7 @@ The damaged lines are made up for the tests.
 """
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tarmac.plans import cleaning, ingest
 from tarmac.schema import LINES, TABLES
 from tarmac.sources import curated, raw_files
 from tarmac.sources.line_archive import archive_folder, restore_folder
+from tarmac.streaming.downloads import read_ingested_flights, start_file_ingest
 from tests.builders import HEADER, frame, part_files, raw_line, stored_lines, write_files
 from tests.comparing import assert_rows
 
@@ -36,10 +38,60 @@ def test_parquet_store_has_sixteen_even_files_and_a_rerun_replaces_it(spark, dow
     assert len(part_files(output)) == 3
 
 
-def test_the_default_file_count_grows_with_very_large_input(spark, downloads, monkeypatch):
+def test_the_file_count_follows_the_input_size_only_on_request(
+    spark, downloads, output, monkeypatch
+):
     n_bytes = sum(path.stat().st_size for path in Path(downloads).iterdir())
     monkeypatch.setattr(curated, "INPUT_BYTES_PER_FILE", n_bytes / 39.5)
-    assert curated.default_file_count(spark, downloads) == 40
+    ingest.ingest_by_name(spark, downloads, output)
+    assert len(part_files(output)) == 16
+    ingest.ingest_by_name(spark, downloads, output, "auto")
+    assert len(part_files(output)) == 40
+
+
+def test_every_reader_keeps_each_line_that_is_neither_blank_nor_the_header(spark, tmp_path, output):
+    quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    beyond_text = raw_line(origin_city_name="a\uffffb", dep_delay="7")
+    lines = [HEADER, "\t", " ", quoted_header, HEADER, beyond_text, raw_line() + "\0"]
+    folder = write_files(tmp_path / "in", {"a.csv": lines})
+    assert_rows(
+        raw_files.read_records(spark, folder).select("year", "dep_delay", "late_aircraft_delay"),
+        [
+            ("\t", None, None),
+            ("YEAR", "DEP_DELAY", "LATE_AIRCRAFT_DELAY"),
+            (None, "7", None),
+            (None, None, "\0"),
+        ],
+    )
+    assert ingest.ingest_by_name(spark, folder, f"{output}/name", 1).count() == 4
+    assert ingest.ingest_by_position(spark, folder, f"{output}/position", 1).count() == 3
+    assert_rows(curated.read_short_lines(spark, f"{output}/position"), [("\t", 1)])
+    start_file_ingest(spark, folder, f"{output}/stream").awaitTermination()
+    assert read_ingested_flights(spark, f"{output}/stream").count() == 4
+    validated = cleaning.validate_folder(spark, folder, f"{output}/checked")
+    assert_rows(validated.clean.select("dep_delay"), [[7]])
+    assert_rows(validated.quarantine.select("line_no"), [[2], [4], [7]])
+
+
+@pytest.mark.parametrize("read", [raw_files.read_records, raw_files.list_files, archive_folder])
+def test_a_csv_file_that_spark_would_skip_is_refused(spark, downloads, read):
+    write_files(Path(downloads), {"_202502.csv": [HEADER, raw_line()]})
+    with pytest.raises(ValueError, match="_202502.csv"):
+        read(spark, downloads)
+
+
+def test_a_header_may_differ_in_case_or_by_position_in_its_names(spark, downloads, output):
+    write_files(Path(downloads), {"c.csv": [HEADER.lower(), raw_line(), HEADER.lower(), HEADER]})
+    assert raw_files.read_records(spark, downloads).count() == 162
+    write_files(Path(downloads), {"d.csv": [HEADER.replace("NAS_", "AIRSPACE_"), raw_line()]})
+    assert ingest.ingest_by_position(spark, downloads, output).count() == 163
+
+
+def test_no_job_caches_its_whole_input(spark, downloads, output):
+    with mock.patch.object(type(spark.range(0)), "persist", side_effect=AssertionError):
+        ingest.ingest_by_position(spark, downloads, f"{output}/text", 1)
+        ingest.convert_text_store(spark, downloads, f"{output}/table", 1)
+        cleaning.validate_folder(spark, downloads, f"{output}/checked")
 
 
 @pytest.mark.parametrize("mixed_headers", [False, True])
@@ -51,7 +103,7 @@ def test_a_header_without_a_kept_column_fails(spark, tmp_path, output, mixed_hea
 
 def test_differing_headers_fail_unless_they_are_allowed(spark, downloads, output):
     write_files(Path(downloads), {"c.csv": REORDERED})
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(ValueError, match="headers differ"):
         raw_files.read_records(spark, downloads).count()
     stored = ingest.ingest_by_name(spark, downloads, output, 1, mixed_headers=True)
     assert stored.where("dep_delay = 9").count() == 2

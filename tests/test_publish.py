@@ -13,6 +13,7 @@ from tarmac.schema import CURATED_COLUMNS, all_text
 from tarmac.sources import curated
 from tarmac.sources.curated import StoreFormat
 from tarmac.sources.results import read_result_inferred
+from tarmac.sources.scratch import cached
 from tests.builders import (
     HEADER,
     flight,
@@ -104,6 +105,21 @@ def test_the_text_job_sets_short_lines_aside_and_refuses_existing_results(spark,
     assert nothing_is_cached(spark)
 
 
+def test_only_shuffled_totals_of_usable_lines_reach_the_single_writer(spark, tmp_path, output):
+    lines = ["1,AA,5,,0,0,,,,,", *[f"1,AA,{n}" for n in range(100)]]
+    store, sizes, plans = write_files(tmp_path / "in", {"part-0": lines}), [], []
+
+    def observed(totals):
+        sizes.append(totals.count())
+        plans.append(totals._jdf.queryExecution().executedPlan().toString())
+        return cached(totals)
+
+    with mock.patch.object(publish, "cached", observed):
+        published = publish.process_text_store(spark, store, output)
+    assert sizes == [1] and "Exchange SinglePartition" in plans[0]
+    assert published.n_rows + curated.read_short_lines(spark, output).count() == len(lines)
+
+
 @pytest.mark.parametrize(
     ("store_format", "population"), [(StoreFormat.PARQUET, OPERATED), (StoreFormat.TEXT, REPORTED)]
 )

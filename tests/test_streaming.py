@@ -5,16 +5,27 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tarmac.plans.corrections import FlightStore
 from tarmac.queries import live
-from tarmac.schema import FLIGHTS, MESSAGES
+from tarmac.schema import CORRECTIONS, FLIGHTS, MESSAGES
 from tarmac.sources.tables import read_flights, stream_table
 from tarmac.sources.versioned import VersionedTable
 from tarmac.streaming import corrections, downloads, feed, results
 from tarmac.streaming.running import CHECKPOINT_FOLDER
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import HEADER, at, flight, message, raw_line, write_files, write_parquet
+from tests.builders import (
+    DAY,
+    HEADER,
+    at,
+    correction,
+    flight,
+    message,
+    raw_line,
+    write_files,
+    write_parquet,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import failing
 
@@ -97,20 +108,19 @@ def test_a_stream_survives_stops_within_and_after_a_batch(spark, data_dir, tmp_p
     assert_matches_sql(read(spark, str(tmp_path)), statement, data_dir)
 
 
-@pytest.mark.parametrize("merge_at_share", [0, 100])
-def test_corrections_give_the_same_table_merged_at_once_or_left_waiting(
-    spark, data_dir, tmp_path, merge_at_share
-):
+def test_corrections_survive_stops_within_and_after_a_batch(spark, data_dir, tmp_path):
     store = FlightStore(spark, str(tmp_path))
     store.create_if_missing(read_flights(spark, data_dir))
     source = stream_table(spark, data_dir, "flight_corrections", max_files_per_batch=1)
-    start = partial(corrections.start_corrections, source, store, merge_at_share=merge_at_share)
+    start = partial(corrections.start_corrections, source, store)
+    with failing(VersionedTable, "_write", calls=(2,)), pytest.raises(StreamingQueryException):
+        start().awaitTermination()
     start().awaitTermination()
     forget_last_commit(tmp_path)
     start().awaitTermination()
 
     assert_matches_sql(store.read(), live.STREAM_APPLY_CORRECTIONS_SQL, data_dir)
-    assert (store.unmerged_bytes() == 0) == (merge_at_share == 0)
+    assert not store.unmerged()
     rejected = """
         SELECT DISTINCT * FROM flight_corrections
         WHERE coalesce(change_type, '') NOT IN ('upsert', 'delete')
@@ -118,6 +128,53 @@ def test_corrections_give_the_same_table_merged_at_once_or_left_waiting(
     assert_matches_sql(store.read_rejected(), rejected, data_dir)
 
 
+def test_a_single_correction_is_in_the_stored_table_when_its_batch_ends(
+    spark, sample_dir, tmp_path
+):
+    store = FlightStore(spark, str(tmp_path / "store"))
+    store.create_if_missing(read_flights(spark, sample_dir).withColumn("fl_date", F.lit(DAY)))
+    filed = [correction(7, 0, "upsert", dep_delay=12)]
+    write_parquet(tmp_path / "flight_corrections.parquet", filed, CORRECTIONS)
+    source = stream_table(spark, str(tmp_path), "flight_corrections")
+    corrections.start_corrections(source, store).awaitTermination()
+    stored = VersionedTable(spark, f"{store.path}/flights", "fl_date").read()
+    assert_rows(stored.where("correction_id = 7").select("dep_delay"), [[12]])
+
+
+def shuffled_rows(spark):
+    """The rows that each stage so far has written to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).take(60)
+    stages = map(newest_first.apply, range(newest_first.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+@pytest.mark.parametrize("job", ["archive", "records", "windows", "sessions"])
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_day(spark, configure, tmp_path, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _, start, _, _ = JOBS[job]
+
+    def deliver(name, numbers):
+        rows = [message(n, "departed", op_carrier_fl_num=n, delay_minutes=30) for n in numbers]
+        write_parquet(tmp_path / "flight_messages.parquet" / name, rows, MESSAGES)
+        source = stream_table(spark, str(tmp_path), "flight_messages")
+        start(source, str(tmp_path / "out")).awaitTermination()
+        return set((tmp_path / "out").rglob("*.parquet")), shuffled_rows(spark)
+
+    files_before, stages_before = deliver("large", range(5_000))
+    files, stages = deliver("small", range(4_998, 5_003))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files - files_before) < 20
+    assert 0 < sum(rows for stage, rows in stages.items() if stage > max(stages_before)) < 100
+
+
+def test_a_file_with_other_columns_stops_the_stream(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": [HEADER.replace("NAS_", "X_"), raw_line()]})
+    with pytest.raises(StreamingQueryException, match="headers differ"):
+        downloads.start_file_ingest(spark, folder, str(tmp_path / "table")).awaitTermination()
+
+
 def test_each_file_is_ingested_once_across_restarts(spark, tmp_path):
     table_dir = tmp_path / "table"
 

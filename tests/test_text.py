@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import text
 from tarmac.operators import curation
 from tarmac.schema import RAW_COLUMNS, TABLES, all_text
-from tarmac.sources.raw_files import parse_record
+from tarmac.sources.raw_files import split_records
 from tests.builders import frame
 
 
@@ -43,7 +43,7 @@ def test_integers_are_plain_digits_within_32_bits(spark):
     st.lists(st.lists(st.text('",a é\\', max_size=5), min_size=27, max_size=27), min_size=5),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
-def test_both_csv_readings_invert_the_standard_writer(spark, records, quoting):
+def test_splitting_and_counting_fields_invert_the_standard_writer(spark, records, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     lines = written.getvalue().splitlines()
@@ -51,8 +51,11 @@ def test_both_csv_readings_invert_the_standard_writer(spark, records, quoting):
 
     split = apply(spark, lambda line: F.transform(text.csv_fields(line), text.unquote), lines)
     assert split == expected
-    parsed = apply(spark, parse_record, lines)
+    rows = frame(spark, [{"line": line} for line in lines], all_text(["line"]))
+    parsed = split_records(rows, "line", RAW_COLUMNS).collect()
     assert [[record[name] for name in RAW_COLUMNS] for record in parsed] == expected
+    assert all(apply(spark, lambda line: text.has_csv_fields(line, 27), lines))
+    assert not any(apply(spark, lambda line: text.has_csv_fields(line, 28), lines))
 
 
 def test_a_very_long_quoted_field_is_one_field(spark):
