@@ -1,4 +1,9 @@
-"""The corpus operators bound to a data folder, each with its production parameters."""
+"""The corpus operators bound to a data folder, each with its production parameters.
+
+Where SQL can state a result, it stands beside the query, for tests to run in DuckDB.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +24,9 @@ from tarmac.llm.tokens import read_tokenizer
 from tarmac.sources.scratch import scratch_path
 from tarmac.sources.tables import table_path
 
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -50,6 +58,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS n, doc_id, {_WORDS} AS words FROM documents),
+windows AS (
+    SELECT item_id::VARCHAR AS item, least(len(words), 10) AS size,
+           unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM (SELECT item_id, {_WORDS} AS words FROM benchmark) WHERE len(words) > 0
+),
+runs AS (
+    SELECT n, unnest(range(1, len(words) + 1)) AS first,
+           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) + 1)]) AS phrase
+    FROM docs, (SELECT DISTINCT size FROM windows)
+),
+hits AS (
+    SELECT n, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT n, item, unnest(range(first, first + size)) AS word
+          FROM runs JOIN windows USING (phrase))
+    GROUP BY n
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       items IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (n)
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
     found = decontamination.find_contamination(
@@ -75,6 +109,30 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.unnest_pieces(packing.pack_documents(docs, read_tokenizer())).drop("ids")
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
+                                  FOR i IN range(1, greatest(len(words) - 3, 2))
+                                  IF len(words) > 0]) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)
+),
+members AS (SELECT DISTINCT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reach (doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY ALL) USING (doc_id)
+"""
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates at a similarity of 0.85, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -87,6 +145,19 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", "n_chars")
 
 
+LICENSE_PHRASES_SQL = f"""
+SELECT doc_id, len(words) AS n_words, len(places) AS n_base, list_min(places) AS first_word,
+       list_max(places) AS last_word,
+       coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
+FROM (SELECT doc_id, words, labels, [i - 1 FOR label, i IN labels IF label IS NOT NULL] AS places
+      FROM (SELECT *, [CASE WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
+                            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
+                            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved'
+                       END FOR i IN range(1, len(words) + 1)] AS labels
+            FROM (SELECT doc_id, {_WORDS} AS words FROM documents)))
+"""
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where its telltale phrases stand."""
     return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -99,6 +170,15 @@ def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
+ARCHIVED_PAYLOADS_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(first < page_id, 'revisit', 'response') AS record_type,
+       if(first < page_id, first, NULL) AS refers_to
+FROM (SELECT *, min(page_id) FILTER (strlen(payload) >= 100) OVER (PARTITION BY payload) AS first
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
 def archived_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read them back: each record's type, and its payload's size and hash."""
     folder = scratch_path(spark, "warc")
