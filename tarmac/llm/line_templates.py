@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import tasks
-from tarmac.llm.words import Words, expand, mix, offsets_of, run_sums
+from tarmac.llm.words import NON_SPACE, Words, expand, mix, offsets_of, run_sums
 from tarmac.llm.workspace import Workspace, lasting_lookup
 
 _LINES = pa.schema(
@@ -100,7 +100,7 @@ def _tokens_in(fields: Column, settings: Settings) -> Column:
 
 
 def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
-    """The lines that have a ``template``, with its number of ``fixed_tokens``.
+    """The lines that have a ``template``, with its ``fixed_tokens`` and ``fixed_places``.
 
     A line's support is the highest frequency that enough of its fields reach. Fields that are at
     least half that frequent are fixed, so a variable stays one even if some of its values recur.
@@ -126,10 +126,12 @@ def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> Da
         "line_no",
         F.xxhash64(F.sort_array(fixed["field"])).alias("template"),
         _tokens_in(fixed, settings).alias("fixed_tokens"),
+        fixed["place"].alias("fixed_places"),
     )
 
 
 def _recurring_lines(docs: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
+    """The lines of recurring templates, with the number of ``texts`` and the ``first_text``."""
     parsed = tasks.map_partitions(tasks.keyed_texts(docs), partial(_parse, settings), _LINES)
     with Workspace() as parsing:
         lines = parsing.store(parsed.withColumn("line", F.monotonically_increasing_id()))
@@ -141,9 +143,27 @@ def _recurring_lines(docs: DataFrame, settings: Settings, workspace: Workspace)
     spread = texts.groupBy(*template).agg(F.count("*").alias("texts"), first)
     repeated = (F.col("texts") - 1) * F.col("fixed_tokens")
     recurs = (F.col("texts") >= settings.min_documents) & (repeated >= settings.min_repeated_tokens)
-    recurring = workspace.lookup(spread.where(recurs).select("template", "first_text"))
-    found = templated.join(recurring, "template")
-    return found.where(F.col("text_key") != F.col("first_text")) if settings.keep_first else found
+    return templated.join(workspace.lookup(spread.where(recurs).drop("fixed_tokens")), "template")
+
+
+def recurring_templates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """What ``drop_recurring_lines`` would drop: each ``template`` in words, and its ``texts``."""
+    with Workspace() as workspace:
+        example = F.min(F.struct("text_key", "doc_id", "line_no", "fixed_places")).alias("example")
+        lines = _recurring_lines(docs, settings, workspace).groupBy("template", "texts")
+        examples = lasting_lookup(lines.agg(example).select("texts", "example.*"))
+    texts = docs.select("doc_id", "text")
+    line = F.lower(F.split("text", "\n")[F.col("line_no")])
+    rows = texts.join(examples, tasks.same_row(texts, examples))
+    rows = rows.withColumn("tokens", F.regexp_extract_all(line, F.lit(f"{NON_SPACE}+"), 0))
+
+    def shown(token: Column, at: Column) -> Column:
+        length, in_tail = F.size("tokens") - settings.leading_tokens, at - settings.leading_tokens
+        place = F.floor(((in_tail + 1) * F.least(length, F.lit(settings.max_fields)) - 1) / length)
+        is_variable = (in_tail >= 0) & ~F.array_contains("fixed_places", place)
+        return F.when(is_variable, "<*>").when(token.rlike("[0-9]"), "<number>").otherwise(token)
+
+    return rows.select(F.array_join(F.transform("tokens", shown), " ").alias("template"), "texts")
 
 
 def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -155,7 +175,10 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings()) -> Da
     and has no lines. A text without an id is first only where none has one.
     """
     with Workspace() as workspace:
-        per_row = _recurring_lines(docs, settings, workspace).groupBy("doc_id", "text_key")
+        found = _recurring_lines(docs, settings, workspace)
+        if settings.keep_first:
+            found = found.where(F.col("text_key") != F.col("first_text"))
+        per_row = found.groupBy("doc_id", "text_key")
         cuts = lasting_lookup(per_row.agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
     dropped = F.coalesce(cuts["lines"], F.array())
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
-from tarmac.llm.line_templates import Settings, drop_recurring_lines
+from tarmac.llm.line_templates import Settings, drop_recurring_lines, recurring_templates
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -70,6 +70,10 @@ def test_variable_fields_are_generalised_and_the_content_is_left_alone(spark):
         expected.append((n, "\n".join(content), 6, [0, 5]))
     cleaned = drop_recurring_lines(documents(spark, rows), Settings(keep_first=False))
     assert_rows(cleaned, expected)
+    assert_rows(
+        recurring_templates(documents(spark, rows)),
+        [("posted by <*> in <*> on <number> may", 30), ("page <number> of <number>", 30)],
+    )
 
 
 def test_a_passage_stays_in_its_first_text_and_odd_rows_stay_as_they_are(spark):
