@@ -5,6 +5,7 @@ a block of text matches a template if it contains enough of the template's disti
 breaks, names, years and small changes of wording do not hide it.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -65,9 +66,7 @@ TEMPLATES = (
 BLOCK_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_PREFIX_INDEX = (
-    "token string, place int, template int, label string, needed int, wanted array<string>"
-)
+_TEMPLATE_ROWS = "array<struct<template: int, label: string, needed: int, wanted: array<string>>>"
 
 
 def _split(phrase: str) -> list[str]:
@@ -127,17 +126,18 @@ def _join_templates(
     sets = [set(_split(text)) for _, text in templates]
     order = sorted(set().union(*sets), key=lambda token: (counts.get(token, 0), token))
 
-    entries = []
+    entries, in_prefixes = [], set()
     for number, ((label, _), tokens) in enumerate(zip(templates, sets)):
         wanted = [token for token in order if token in tokens]
         needed = max(1, -(-percent * len(wanted) // 100))
-        # Prefix filter: a match has one of these rarest tokens of the template.
-        prefix = wanted[: len(wanted) - needed + 1]
-        entries += [(token, at, number, label, needed, wanted) for at, token in enumerate(prefix)]
-    index = texts.sparkSession.createDataFrame(entries, _PREFIX_INDEX)
-    fewest = min((needed for *_, needed, _ in entries), default=1)
-    in_prefixes = {token for token, *_ in entries}
-
+        entries.append({"template": number, "label": label, "needed": needed, "wanted": wanted})
+        in_prefixes.update(wanted[: len(wanted) - needed + 1])
+    fewest = min((entry["needed"] for entry in entries), default=1)
+
+    # Prefix filter: a block and a template that match share one of the rarest tokens of each.
+    listed = F.inline(F.from_json(F.lit(json.dumps(entries)), _TEMPLATE_ROWS))
+    prefix = F.posexplode(F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1))
+    index = texts.sparkSession.range(1).select(listed).select("*", prefix.alias("place", "token"))
     hopeful = blocks.where(F.exists("tokens", lambda token: token.isin(in_prefixes)))
     ordered = hopeful.withColumn("tokens", F.array_intersect(_strings(order), "tokens"))
     size, needed = F.size("tokens"), F.col("needed")
