@@ -66,7 +66,7 @@ class Scope(NamedTuple):
         if element in ("html", "body"):
             names, is_hidden = frozenset(), False
         marks = names & _FURNITURE_NAMES | {element} & _FURNITURE
-        if self.article > 1:
+        if self.article > 1 or names & _ARTICLE_NAMES - {"main"}:
             # An article's own header holds its title.
             marks -= {"header"}
         named = int(not names.isdisjoint(_ARTICLE_NAMES))

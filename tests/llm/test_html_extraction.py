@@ -30,6 +30,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Last changed today</table>",
     "strays": f"""<div><p>{CHATTER}</p></div><article>{STORY}{LINKS}
         <form><label>Your mail</label><button>Send</button></form></article><p>{CHATTER}""",
+    "titled post": f"""<div class="main-header"><h2>Site</h2></div><div class="post">
+        <div class="post-header">{STORY.replace("</h1>", "</h1></div>")}</div>""",
     "one large form": f'<form id="page"><nav>{LINKS}</nav><article>{STORY}</article></form>',
     "misleading wrapper": f"""<div class="content-sidebar-wrap"><article class="post comments-open">
         {STORY}</article><div class="sidebar"><p>{CHATTER}</p></div></div>""",
