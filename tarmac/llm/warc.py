@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, islice
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -62,8 +62,8 @@ class Settings:
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves the path of a URI unescaped, and Arrow expects it escaped."""
-    return fs.FileSystem.from_uri(quote(folder, "/:@") if urlsplit(folder).scheme else folder)
+    """Arrow's view of a Hadoop URI, which leaves its path unescaped and calls S3 "s3a"."""
+    return fs.FileSystem.from_uri(quote(folder, "/:@").replace("s3a://", "s3://", 1))
 
 
 def _record_id() -> Column:

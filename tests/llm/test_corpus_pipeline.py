@@ -42,7 +42,8 @@ def results(spark, corpus, tmp_path_factory):
     labels = [(n, int(n not in JUNK)) for n in corpus]
     data_dir = write_tables(spark, folder, [*corpus.items(), *ODD_ROWS], labels)
     corpus_pipeline.run(spark, data_dir, f"{data_dir}/out")
-    return {name: spark.read.parquet(f"{data_dir}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    return {name: spark.read.parquet(f"{data_dir}/out/{name}") for name in names}
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(corpus, results):

@@ -39,7 +39,8 @@ def test_the_gradient_matches_finite_differences():
 
     steps = 1e-6 * np.eye(shape.size)
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    assert np.allclose(WindowNetwork(shape, weights).gradient(contexts, classes), numeric, atol=1e-5)
+    gradient = WindowNetwork(shape, weights).gradient(contexts, classes)
+    assert np.allclose(gradient, numeric, atol=1e-5)
 
 
 def test_all_words_are_counted_and_the_rare_ones_share_their_mass(spark):

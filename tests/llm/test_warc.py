@@ -59,7 +59,8 @@ def test_later_copies_of_large_payloads_revisit_the_first(spark, folder):
 def test_the_index_covers_the_archives_with_gzip_members_of_their_own(spark, folder):
     index = warc.read_index(spark, str(folder)).collect()
     archives = {path.name: path.read_bytes() for path in folder.glob("archives/*")}
-    assert len(archives) > 4 and sum(row.length for row in index) == sum(map(len, archives.values()))
+    assert len(archives) > 4
+    assert sum(row.length for row in index) == sum(map(len, archives.values()))
     for row in index:
         record = gzip.decompress(archives[row.archive][row.offset : row.offset + row.length])
         head, _, block = record.partition(b"\r\n\r\n")
