@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import floor_div
 from tarmac.functions.text import is_blank
 from tarmac.sources.filesystem import Location, OwnedFolder, require_absent
-from tarmac.sources.raw_files import PER_FILE_BROADCAST_BYTES, require_visible, source_file_name
+from tarmac.sources.raw_files import (
+    PER_FILE_BROADCAST_BYTES,
+    header_mark,
+    is_marked_header,
+    require_visible,
+    source_file_name,
+)
 from tarmac.sources.scratch import materialize, scratch_path
 from tarmac.sources.tables import write_and_reload
 
@@ -59,10 +65,10 @@ def archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Data
 def csv_record_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``.csv`` files that are neither blank nor equal to their file's first."""
     lines = lines.where(F.col("file_name").endswith(".csv"))
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
+    headers = lines.groupBy("file_name").agg(header_mark(F.min_by("line", "line_no")))
     return (
         lines.join(materialize(headers, PER_FILE_BROADCAST_BYTES), "file_name")
-        .where(~is_blank(F.col("line")) & (F.col("line") != F.col("header")))
+        .where(~is_blank(F.col("line")) & ~is_marked_header(F.col("line")))
         .drop("header")
     )
 

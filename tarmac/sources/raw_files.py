@@ -41,6 +41,18 @@ def source_file_name() -> Column:
     return F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("file_name")
 
 
+def header_mark(header: Column) -> Column:
+    """A header's length and SHA-256: small enough to broadcast for millions of files."""
+    digest = F.unhex(F.sha2(header, 256)).alias("digest")
+    return F.struct(F.octet_length(header).alias("length"), digest).alias("header")
+
+
+def is_marked_header(line: Column) -> Column:
+    """Whether the line has the row's ``header_mark``. Only lines of that length are hashed."""
+    is_as_long = F.octet_length(line) == F.col("header.length")
+    return is_as_long & (header_mark(line)["digest"] == F.col("header.digest"))
+
+
 def require_visible(spark: SparkSession, folder: Folder) -> None:
     """Refuse CSV files that Spark would pass over in silence, for the way their names begin."""
     if isinstance(folder, str):
@@ -83,9 +95,10 @@ def _of_first_line(lines: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` line, and the ``names`` in it in lower case."""
-    names = F.transform(csv_fields(F.lower("header")), unquote)
-    return _of_first_line(lines, F.col(RAW_LINE), "header").withColumn("names", names)
+    """Each file's ``header_mark``, and the ``names`` in its header in lower case."""
+    names = F.transform(csv_fields(F.lower("first")), unquote).alias("names")
+    firsts = _of_first_line(lines, F.col(RAW_LINE), "first")
+    return firsts.select("file_path", header_mark(F.col("first")), names)
 
 
 def split_records(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
@@ -125,12 +138,13 @@ def records_of(lines: DataFrame, header: str = STANDARD_HEADER, by_name: bool =
     names = next(csv.reader([header.lower()]))
     is_header = F.col(RAW_LINE) == header
     if not _of_first_line(lines, is_header, "agrees").where(~F.col("agrees")).isEmpty():
-        headers = materialize(_headers(lines), PER_FILE_BROADCAST_BYTES)
         expected = F.lit([name or None for name in names])
         fits = F.col("names") == expected if by_name else F.size("names") == len(names)
-        if other := headers.where(~fits).first():
+        checked = _headers(lines).select("file_path", "header", fits.alias("fits"))
+        headers = materialize(checked, PER_FILE_BROADCAST_BYTES)
+        if other := headers.where(~F.col("fits")).first():
             raise ValueError(f"The headers differ: {other['file_path']} does not have {header}")
-        lines, is_header = lines.join(headers, "file_path"), F.col(RAW_LINE) == F.col("header")
+        lines, is_header = lines.join(headers, "file_path"), is_marked_header(F.col(RAW_LINE))
     return split_records(lines.where(~is_header).select("file_name", RAW_LINE), RAW_LINE, names)
 
 
@@ -154,7 +168,7 @@ def read_aligned(
         _require_columns(layouts, columns)
     records = (
         lines.join(layouts, "file_path")
-        .where(F.col(RAW_LINE) != F.col("header"))
+        .where(~is_marked_header(F.col(RAW_LINE)))
         .select("file_name", "positions", csv_fields(F.col(RAW_LINE)).alias("fields"))
     )
     values = [unquote(F.get("fields", F.col("positions")[name])).alias(name) for name in columns]

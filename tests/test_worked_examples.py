@@ -107,11 +107,12 @@ def test_a_run_of_chronic_months_crosses_the_year_and_ends_at_a_good_or_empty_mo
 
 def test_airports_are_ranked_overall_and_within_their_state(spark):
     means = {"B": 20, "A": 20, "C": 30, "D": 10, "unlisted": 15}
-    rows = [flight(origin=code, dep_delay=mean + n) for code, mean in means.items() for n in (-1, 1)]
+    rows = [flight(origin=code, dep_delay=means[code] + n) for code in means for n in (-1, 1)]
     rows += [flight(origin="E", dep_delay=99), flight(origin="E", dep_delay=99, cancelled=1)]
     states = {"A": "TX", "B": "TX", "C": "NY", "D": "NY", "E": "TX"}
     listed = [{"airport_code": code, "state_abr": state} for code, state in states.items()]
-    ranking = airports.delay_ranking(frame(spark, rows), frame(spark, listed, TABLES["airports"]), 2)
+    names = frame(spark, listed, TABLES["airports"])
+    ranking = airports.delay_ranking(frame(spark, rows), names, min_departures=2)
     assert_rows(
         ranking.select("origin", "cancellation_rate", "rank", "state_rank"),
         [
