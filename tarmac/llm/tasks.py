@@ -67,9 +67,7 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    # A stated count is not coalesced, which matters where few bytes stand for much work.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    together = rows.repartition(*keys).sortWithinPartitions(*keys)
     return together.mapInArrow(run, from_arrow_schema(schema))
 
 
