@@ -31,9 +31,12 @@ class HashTable:
 
     @classmethod
     def draw(cls, centre: np.ndarray, bits: int, random: np.random.Generator) -> "HashTable":
-        """A table of ``2**bits`` buckets. The last polytope has only as many axes as that takes."""
+        """A table of ``2**bits`` buckets, or of one whole polytope if that has more.
+
+        The last of several polytopes has only as many axes as the count takes.
+        """
         width = 1 << (len(centre) - 1).bit_length()
-        whole, rest = divmod(bits, width.bit_length())
+        whole, rest = divmod(max(bits, width.bit_length()), width.bit_length())
         axes = (width,) * whole + (1 << rest >> 1,) * (rest > 0)
         return cls(centre, random.choice([-1.0, 1.0], (len(axes), 3, width, 1)), axes)
 

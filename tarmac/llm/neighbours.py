@@ -30,7 +30,7 @@ class Settings:
     """``k`` neighbours are sought in ``tables`` hash tables, at ``target_recall``.
 
     The number of probes is fitted on at most ``sample_queries`` queries, against all rows. Buckets
-    are sized for about ``bucket_rows`` rows, and fuller ones are cut into tiles of ``tile_rows``.
+    hold at most ``bucket_rows`` on average, and fuller ones are cut into tiles of ``tile_rows``.
     """
 
     k: int = 10
@@ -211,7 +211,7 @@ def nearest_neighbours(
         some_rows = rows.orderBy(by_hash).limit(settings.sample_queries).toArrow()
         centre = _matrix(some_rows["embedding"]).mean(axis=0)
         random = np.random.default_rng(settings.seed)
-        bits = max(1, math.ceil(math.log2(rows.count() / settings.bucket_rows)))
+        bits = math.ceil(math.log2(rows.count() / settings.bucket_rows))
         tables = [HashTable.draw(centre, bits, random) for _ in range(settings.tables)]
         probes, recall = _fit_probes(tables, rows, sample, settings)
         index = workspace.store(_with_buckets(rows, tables, 1))

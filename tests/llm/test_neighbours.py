@@ -34,7 +34,7 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert np.allclose(hadamard(np.eye(16)), np.array(signs) / 4)
 
 
-@pytest.mark.parametrize(("dimension", "bits"), [(1, 2), (5, 3), (5, 9), (64, 8)])
+@pytest.mark.parametrize(("dimension", "bits"), [(1, 2), (5, 4), (5, 9), (64, 8)])
 def test_probing_starts_at_a_vectors_own_bucket_and_can_reach_all(dimension, bits):
     random = np.random.default_rng(0)
     hashes = HashTable.draw(np.zeros(dimension), bits, random)
@@ -50,7 +50,7 @@ def test_recall_is_high_and_clusters_need_few_probes(spark, shape):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3000, 24))
     if shape == "clustered":
-        vectors = 0.1 * vectors + random.normal(size=(40, 24))[np.arange(3000) % 61 % 41 % 40] + 5
+        vectors = 0.1 * vectors + random.normal(size=(40, 24))[random.integers(0, 40, 3000)] + 5
     else:
         vectors *= random.uniform(0.5, 2, (3000, 1))
     rows = embeddings(spark, enumerate(vectors.tolist()))
