@@ -7,7 +7,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Split:
-    """Rows whose feature is at most the threshold go ``left``. A leaf is its verdict."""
+    """Rows whose feature is at most the threshold go ``left``. A leaf is just its label."""
 
     feature: int
     threshold: float
@@ -47,11 +47,11 @@ def grow(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) ->
 
 
 def predict(tree: Tree, rows: np.ndarray) -> np.ndarray:
-    """The verdict for each row."""
+    """The label for each row."""
     if isinstance(tree, bool):
         return np.full(len(rows), tree)
-    verdicts = np.empty(len(rows), bool)
+    labels = np.empty(len(rows), bool)
     goes_left = rows[:, tree.feature] <= tree.threshold
-    verdicts[goes_left] = predict(tree.left, rows[goes_left])
-    verdicts[~goes_left] = predict(tree.right, rows[~goes_left])
-    return verdicts
+    labels[goes_left] = predict(tree.left, rows[goes_left])
+    labels[~goes_left] = predict(tree.right, rows[~goes_left])
+    return labels

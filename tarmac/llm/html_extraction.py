@@ -68,8 +68,8 @@ def extract_main_text(pages: DataFrame, tree: decision_tree.Tree | None = None)
 
     def extract(htmls: list[bytes]) -> tasks.Columns:
         parsed = [text_blocks(html.decode(errors="replace")) for html in htmls]
-        verdicts = decision_tree.predict(tree, np.concatenate(list(map(block_features, parsed))))
-        per_page = np.split(verdicts, offsets_of(list(map(len, parsed)))[1:-1])
+        is_kept = decision_tree.predict(tree, np.concatenate(list(map(block_features, parsed))))
+        per_page = np.split(is_kept, offsets_of(list(map(len, parsed)))[1:-1])
         texts = [
             "\n\n".join(block.text for block in compress(blocks, is_main))
             for blocks, is_main in zip(parsed, per_page)

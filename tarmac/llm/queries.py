@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def is_held_out() -> Column:
-    """The fifth of the documents whose labels are kept back, to judge the classifier by."""
+    """The fifth of the documents whose labels are kept back, to test the classifier on."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -52,7 +52,7 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and class, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = quality.classify_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -57,8 +57,8 @@ def test_the_article_is_found_in_each_layout(tree, layout):
 def test_blocks_of_held_out_pages_are_classified_right(tree):
     parsed = [text_blocks(html) for html in sample_pages(700)[len(sample_pages()) :]]
     labels = [ARTICLE_WORD in block.text for blocks in parsed for block in blocks]
-    verdicts = decision_tree.predict(tree, np.concatenate(list(map(block_features, parsed))))
-    assert (verdicts == labels).mean() > 0.98
+    predicted = decision_tree.predict(tree, np.concatenate(list(map(block_features, parsed))))
+    assert (predicted == labels).mean() > 0.98
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ SHAPE = Shape(symbols=64, hidden=16, classes=16)
 
 
 def counting(random, length=60):
-    """A made-up language that counts round a ring of twelve words."""
+    """A made-up language that counts along a ring of twelve words."""
     start = random.randrange(12)
     return [f"w{(start + step) % 12}" for step in range(length)]
 
