@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, with every stage's result stored as Parquet."""
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tarmac.llm import decontamination, line_templates, near_duplicates, packing
 from tarmac.llm.queries import quality_model, read_corpus_table
 from tarmac.llm.tokens import read_tokenizer
 from tarmac.llm.words import ALPHANUMERIC
+from tarmac.session import build_session
 from tarmac.sources.scratch import scratch_path
 from tarmac.sources.tables import write_and_reload
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_and_reload(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder to write each stage's result to")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
