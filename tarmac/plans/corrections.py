@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.measures import REPORTED
 from tarmac.operators import corrections as changes
 from tarmac.operators import delays
-from tarmac.schema import CARRIER_MONTH, CORRECTIONS
+from tarmac.schema import CARRIER_MONTH, CORRECTIONS, FLIGHT_KEY
 from tarmac.sources.filesystem import Location
 from tarmac.sources.scratch import materialize, materialized
 from tarmac.sources.tables import read_folders
@@ -16,13 +16,16 @@ from tarmac.sources.versioned import VersionedTable, distinct_days
 
 _OLD_FIGURES = {f"old_{name}": name for name in ("n_rows", "dep_delay_mean", "cancellation_rate")}
 
+# Up to this size, about a million of them, corrected keys are broadcast against the stored flights.
+_KEYS_BROADCAST_BYTES = 32 * 2**20
+
 
 class FlightStore:
     """A stored flight table, laid out by day, that takes corrections in numbered deliveries.
 
     A delivery is first *filed*: its accepted and its rejected corrections are written to folders
-    of their own, which costs nothing but their size. *Merging* then rewrites the days that the
-    filed deliveries touch and publishes them in one step. Every job does both; should it stop in
+    of their own, which costs nothing but their size. *Merging* then rewrites the files that hold
+    the corrected flights and publishes them in one step. Every job does both; should it stop in
     between, readers see the filed corrections all the same.
 
     Stopping at any point leaves a readable table, and a restart can simply deliver the same
@@ -57,10 +60,11 @@ class FlightStore:
         if not deliveries:
             return
         corrections = self._read_accepted(deliveries)
-        days = distinct_days(corrections, "fl_date")
-        stored = self._table.read(days)
+        with materialized(corrections.select(*FLIGHT_KEY), _KEYS_BROADCAST_BYTES) as keys:
+            files = self._table.files_holding(keys, distinct_days(corrections, "fl_date"))
+        stored = self._table.read_files(files)
         with materialized(changes.standing_after(stored, corrections)) as standing:
-            self._table.replace_days(changes.overlay(stored, standing), days, max(deliveries))
+            self._table.replace_files(changes.overlay(stored, standing), files, max(deliveries))
 
     def read(self) -> DataFrame:
         """The corrected flights, with the ``correction_id`` of those that were upserted."""

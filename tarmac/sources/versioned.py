@@ -7,8 +7,9 @@ small numbered note names the folders that make up the table::
     <table>/data/write_id=<id>/<day column>=<day>/part-....parquet
     <table>/versions/00000007.json
 
-An update rewrites only the days it touches. A table has one writer at a time; an update that
-another overtakes fails instead of undoing it.
+An update rewrites only the days, or the files, that it touches; a folder that lost some files is
+named by its remaining ones. A table has one writer at a time; an update that another overtakes
+fails instead of undoing it.
 """
 
 import dataclasses
@@ -18,6 +19,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.sources.filesystem import Location, OwnedFolder
@@ -54,7 +56,7 @@ def _write_of(folder: str) -> str:
 
 
 def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    return date.fromisoformat(folder.split("/")[1].partition("=")[2])
 
 
 class VersionedTable:
@@ -124,6 +126,24 @@ class VersionedTable:
         kept = [folder for folder in base.folders if _day_of(folder) not in days]
         self._commit(base.followed_by(kept + self._write(rows), batch_id))
 
+    def files_holding(self, keys: DataFrame, days: Collection[date]) -> list[str]:
+        """The files of these days with a row for one of the keys. Only key columns are read."""
+        file = F.substring_index(F.input_file_name(), "/", -3).alias("file")
+        holding = self.read(days).select(*keys.columns, file).join(keys, keys.columns, "left_semi")
+        return sorted(row["file"] for row in holding.select("file").distinct().collect())
+
+    def read_files(self, files: list[str]) -> DataFrame:
+        """All rows of some files that ``files_holding`` has named."""
+        return self._read(self._current(), files)
+
+    def replace_files(self, rows: DataFrame, files: list[str], batch_id: int | None = None) -> None:
+        """Drop the rows of these files and add ``rows``, in one step."""
+        base = self._current()
+        opened = {file.rpartition("/")[0] for file in files}.intersection(base.folders)
+        inside = {f"{name}/{file}" for name in opened for file in (self._data / name).child_names()}
+        kept = inside.union(base.folders).difference(opened, files)
+        self._commit(base.followed_by(sorted(kept) + self._write(rows), batch_id))
+
     def append(
         self,
         rows: DataFrame,

@@ -12,8 +12,8 @@ def start_corrections(
 ) -> StreamingQuery:
     """Keep a flight store current from corrections that arrive twice and out of order.
 
-    When a batch ends, its upserts and deletes are in the stored table. That rewrites the days that
-    it touches, so on a large table choose a ``trigger_interval`` that gathers many corrections.
+    When a batch ends, its upserts and deletes are in the stored table. That rewrites each file with
+    a corrected flight, so a longer ``trigger_interval`` makes each correction cheaper.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:

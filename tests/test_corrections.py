@@ -48,6 +48,21 @@ def test_merging_twice_gives_the_same_table_and_spares_untouched_days(spark, sto
     assert_rows(store.read_rejected().select("correction_id"), [[5], [6]])
 
 
+def test_a_correction_rewrites_only_the_files_of_its_day_that_hold_the_flight(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.files.maxRecordsPerFile": "10"})
+    rows = [flight(op_carrier_fl_num=number % 99, dep_delay=0) for number in range(100)]
+    store = jobs.FlightStore(spark, str(tmp_path))
+    store.create_if_missing(frame(spark, rows).coalesce(1))
+    for number, n_holding in ((0, 2), (50, 1), (500, 0)):
+        before = set(store.read().inputFiles())
+        filed = [correction(number, 0, "upsert", op_carrier_fl_num=number, dep_delay=1)]
+        jobs.merge_corrections(store, frame(spark, filed, CORRECTIONS))
+        assert len(before - set(store.read().inputFiles())) == n_holding
+    assert_rows(delays_and_ids(store), [(1, 0), (1, 50), (1, 500), *[(0, None)] * 97])
+
+
 def test_an_older_upsert_does_not_revive_a_flight_whose_delete_was_merged(spark, store):
     jobs.merge_corrections(store, frame(spark, [correction(1, 5, "delete")], CORRECTIONS))
     jobs.merge_corrections(store, frame(spark, [correction(2, 4, "upsert")], CORRECTIONS))
