@@ -57,7 +57,7 @@ def _candidates(nodes: DataFrame, settings: Settings, workspace: Workspace) -> D
     """
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "posting"))
     lengths = postings.groupBy("posting").agg(F.count("*").alias("length"))
-    shared = postings.join(workspace.lookup(lengths.where(F.col("length") > 1)), "posting")
+    shared = postings.join(workspace.store(lengths.where(F.col("length") > 1)), "posting")
     by_rarity = F.sort_array(F.collect_list(F.struct("length", "coordinate")))
     ranked = shared.groupBy("node").agg(by_rarity.alias("shared"))
     count = F.size("shared")
