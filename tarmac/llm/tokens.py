@@ -3,6 +3,8 @@
 import json
 import os
 import re
+from collections.abc import Iterable
+from itertools import batched, count, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,9 @@ _VISIBLE = byte_class(r"[\x21-\x7E]")
 _LETTER_LEAD = byte_class(r"[\xC3-\xDF]")
 _LETTER = byte_class(r"[A-Za-z]")
 _PUNCTUATION = byte_class(r'[!"#$%&)*,.:;?]')
-_WORDS_PER_CALL = 256
+_WORDS_PER_RUN, _RUNS_PER_CALL = 64, 8
+# What is remembered of words is forgotten once it comes to this many ids.
+_MAX_REMEMBERED_IDS = 3_000_000
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -46,7 +50,7 @@ def _splits_at_spaces(definition: dict) -> bool:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer is asked only once for each distinct word, which saves most of its time.
+    A byte-level tokenizer is asked only about words not seen before, which saves most of its time.
     """
 
     def __init__(self, definition: str):
@@ -59,34 +63,59 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each UTF-8 text."""
         if not self._by_word:
-            return [self._ids(text.decode(), is_pretokenized=False) for text in texts]
+            return [self._ids([text]) for text in texts]
         data, text_starts = b"".join(texts), offsets_of(list(map(len, texts)))
-        cuts = _word_cuts(data, text_starts)
+        is_cut = _is_word_bound(data)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        per_word = self._look_up(words.dictionary).take(words.indices)
         bounds = per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
         return np.split(per_word.values.to_numpy(), bounds[1:-1])
 
-    def _ids(self, text: str | list[str], is_pretokenized: bool) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], is_pretokenized, False)
+    def _ids(self, texts: Iterable[bytes]) -> np.ndarray:
+        """The ids of the texts, each encoded on its own, end to end."""
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [[text.decode() for text in texts]], is_pretokenized=True, add_special_tokens=False
+        )
         return np.array(encoding.ids, np.uint32)
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        calls = range(0, len(words) + 1, _WORDS_PER_CALL)
-        lists = (words.slice(first, _WORDS_PER_CALL).to_pylist() for first in calls)
-        ids = np.concatenate([self._ids(some, is_pretokenized=True) for some in lists])
-        word_starts = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
-        return pa.LargeListArray.from_arrays(bounds, ids)
-
-
-def _word_cuts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
-    """Where texts end, a space follows a visible character, or punctuation follows a letter."""
+    def _forget(self) -> None:
+        self._rows: dict[bytes, int] = {}
+        self._remembered = pa.array([], pa.large_list(pa.uint32()))
+
+    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+        if len(self._remembered.values) > _MAX_REMEMBERED_IDS:
+            self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            rows[new] = len(self._rows) + np.arange(len(new))
+            self._remember(words[new].tolist())
+        return self._remembered.take(rows)
+
+    def _remember(self, words: list[bytes]) -> None:
+        """Words are encoded as running text wherever they part by themselves, which is quicker."""
+        data, starts = b"".join(words), offsets_of(list(map(len, words)))
+        runs_on = _is_word_bound(data)[starts]
+        runs_on[::_WORDS_PER_RUN] = runs_on[-1] = False
+        runs = (data[start:end] for start, end in pairwise(starts[~runs_on].tolist()))
+        ids = np.concatenate([self._ids(some) for some in batched(runs, _RUNS_PER_CALL)])
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), starts)
+        self._rows.update(zip(words, count(len(self._rows))))
+        learnt = pa.LargeListArray.from_arrays(bounds, ids)
+        self._remembered = pa.concat_arrays([self._remembered, learnt])
+
+
+def _is_word_bound(data: bytes) -> np.ndarray:
+    """For each place, whether a space follows a visible character, or punctuation a letter."""
 
     def among(table: bytes) -> np.ndarray:
         return np.frombuffer(data.translate(table), bool)
@@ -96,5 +125,4 @@ def _word_cuts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
     is_cut[2:] |= among(_LETTER_LEAD)[:-1]
     is_cut[:-1] &= among(_SPACE)
     is_cut[1:-1] |= among(_LETTER)[:-1] & among(_PUNCTUATION)[1:]
-    is_cut[text_starts] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tarmac.llm import packing
+from tarmac.llm import packing, tokens
 from tarmac.llm.tokens import Encoder, read_tokenizer
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -31,6 +31,14 @@ def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])] == expected
 
 
+def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_IDS", 10)
+    encoder, plain = encoders
+    for text in [prose(Random(seed % 2), 20) for seed in range(4)]:
+        [ids] = encoder.encode([text.encode()])
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def pieces(sizes):
     return [packing.Piece(n, size, 0, np.arange(size)) for n, size in enumerate(sizes)]
 
