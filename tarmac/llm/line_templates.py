@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import tasks
+from tarmac.llm.minhash import signatures_of
 from tarmac.llm.words import NON_SPACE, Words, expand, mix, offsets_of, run_sums
 from tarmac.llm.workspace import Workspace, lasting_lookup
 
@@ -29,11 +30,13 @@ _LINES = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_key": pa.int64(),
+        "text_sketch": pa.int64(),
         "line_no": pa.int32(),
         "n_tokens": pa.int32(),
         "fields": pa.list_(pa.int64()),
     }
 )
+_SKETCH_BITS, _SHINGLE_WORDS = 64, 5
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,31 @@ class Settings:
     min_repeated_tokens: int = 50
     # Whether a recurring template stays in the text with the smallest id, so that nothing is lost.
     keep_first: bool = True
+    # If given, a template stays where the texts that have it are on average more alike than this.
+    # They are then near copies, which are better removed whole than stripped of what they share.
+    max_resemblance: float | None = None
+
+
+def _text_sketches(words: Words, tokens: np.ndarray, settings: Settings) -> np.ndarray:
+    """Per text, one bit from each of 64 min-hashes of its shingles; zero if not needed."""
+    sketches = np.zeros(len(words.counts), np.int64)
+    if settings.max_resemblance is not None:
+        shingles, owners = words.ngrams(tokens, _SHINGLE_WORDS)
+        filled = np.flatnonzero(words.counts)
+        signatures = signatures_of(shingles, np.searchsorted(owners, filled), _SKETCH_BITS)
+        sketches[filled] = np.packbits(signatures & 1).view(np.int64)
+    return sketches
+
+
+def _resemblance() -> Column:
+    """The mean Jaccard similarity among a group's texts, from bit counts and without pairing them.
+
+    Two sketches agree on a bit with probability (1 + similarity) / 2.
+    """
+    n = F.count("*").cast("double")
+    ones = [F.sum(F.bit_get("text_sketch", F.lit(bit))) for bit in range(_SKETCH_BITS)]
+    squares = F.aggregate(F.array(*ones), F.lit(0.0), lambda total, k: total + (2 * k - n) ** 2)
+    return F.try_divide(squares / _SKETCH_BITS - n, n * (n - 1))
 
 
 def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -60,6 +88,7 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
     for part in tasks.slices(batches, "text"):
         words = Words(part["text"].to_pylist())
         tokens = words.hashes()
+        sketches = _text_sketches(words, tokens, settings)
         digits = np.flatnonzero(words.data - ord("0") < 10)
         tokens[np.searchsorted(words.starts, digits, "right") - 1] = 0
 
@@ -81,6 +110,7 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
         yield (
             part["doc_id"].take(owners),
             part["text_key"].take(owners),
+            sketches[owners],
             line_numbers,
             lengths + settings.leading_tokens,
             pa.ListArray.from_arrays(offsets_of(counts), fields),
@@ -123,6 +153,7 @@ def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> Da
     return supported.select(
         "doc_id",
         "text_key",
+        "text_sketch",
         "line_no",
         F.xxhash64(F.sort_array(fixed["field"])).alias("template"),
         _tokens_in(fixed, settings).alias("fixed_tokens"),
@@ -136,14 +167,20 @@ def _recurring_lines(docs: DataFrame, settings: Settings, workspace: Workspace)
     with Workspace() as parsing:
         lines = parsing.store(parsed.withColumn("line", F.monotonically_increasing_id()))
         templated = workspace.store(_templates(lines, settings, parsing))
+    return templated.join(workspace.lookup(_recurring(templated, settings)), "template")
+
 
+def _recurring(templated: DataFrame, settings: Settings) -> DataFrame:
     template = ["template", "fixed_tokens"]
-    texts = templated.groupBy(*template, "text_key").agg(F.min("doc_id").alias("id"))
+    texts = templated.groupBy(*template, "text_key", "text_sketch").agg(F.min("doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))["text_key"].alias("first_text")
-    spread = texts.groupBy(*template).agg(F.count("*").alias("texts"), first)
-    repeated = (F.col("texts") - 1) * F.col("fixed_tokens")
-    recurs = (F.col("texts") >= settings.min_documents) & (repeated >= settings.min_repeated_tokens)
-    return templated.join(workspace.lookup(spread.where(recurs).drop("fixed_tokens")), "template")
+    count = F.count("*")
+    repeated = (count - 1) * F.col("fixed_tokens")
+    recurs = (count >= settings.min_documents) & (repeated >= settings.min_repeated_tokens)
+    if settings.max_resemblance is not None:
+        recurs &= F.zeroifnull(_resemblance()) <= settings.max_resemblance
+    spread = texts.groupBy(*template).agg(count.alias("texts"), first, recurs.alias("recurs"))
+    return spread.where("recurs").select("template", "texts", "first_text")
 
 
 def recurring_templates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

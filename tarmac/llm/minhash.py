@@ -73,22 +73,25 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[fresh], offsets_of(fresh)[bounds]
 
 
-def sketch(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """Per text: the size and a 128-bit digest of its set, and its signature, unless it is empty.
+def signatures_of(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A row of ``size`` min-hashes for each run of shingles, none of which may be empty.
 
-    Each signature value is hashed together with its coordinate, so that it can serve as a posting.
+    Each value is hashed together with its coordinate, so that it can serve as a posting.
     """
-    coordinates = np.arange(settings.coordinates)
-    multipliers = mix(coordinates) | 1
+    coordinates = np.arange(size)
+    minima = [np.minimum.reduceat(shingles * factor, starts) for factor in mix(coordinates) | 1]
+    return mix(np.column_stack(minima), coordinates).view(np.int64)
+
+
+def sketch(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Per text: the size and a 128-bit digest of its set, and its signature, unless it is empty."""
     for part in tasks.slices(batches, "text"):
         shingles, bounds = shingle_sets(part["text"].to_pylist(), settings.shingle_words)
         sizes, starts, ends = np.diff(bounds), bounds[:-1], bounds[1:]
         digest = [run_sums(some, starts, ends).view(np.int64) for some in (shingles, mix(shingles))]
-        filled = starts[sizes > 0]
-        minima = [np.minimum.reduceat(shingles * factor, filled) for factor in multipliers]
-        postings = mix(np.column_stack(minima), coordinates).view(np.int64).ravel()
-        signatures = pa.ListArray.from_arrays(offsets_of(sizes > 0) * len(coordinates), postings)
-        yield part["doc_id"], part["text_key"], sizes, *digest, signatures
+        postings = signatures_of(shingles, starts[sizes > 0], settings.coordinates).ravel()
+        lists = pa.ListArray.from_arrays(offsets_of(sizes > 0) * settings.coordinates, postings)
+        yield part["doc_id"], part["text_key"], sizes, *digest, lists
 
 
 def _columns(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, made_up_words, prose, table
 
 FOOTER = "Subscribe to our letter for more of these fine stories every week"
 QUESTION = prose(Random(-1), 15)
-JUNK, NEAR_COPY, LEAKY, ONLY_LEAK = range(200, 260), 300, 301, 302
+JUNK, NEAR_COPIES, LEAKY, ONLY_LEAK = range(200, 260), range(300, 310), 401, 402
 
 
 def write_tables(spark, folder, rows, labels):
@@ -32,7 +32,7 @@ def corpus():
     random = Random(0)
     texts = {n: prose(random, 80) + f"\n{FOOTER}" * (n >= 50) for n in range(60)}
     texts |= {n: "!! ".join(made_up_words(random, 50)).upper() for n in JUNK}
-    texts[NEAR_COPY] = f"{texts[0]} and more"
+    texts |= {n: f"{texts[0]}\n{prose(random, 2)}" for n in NEAR_COPIES}
     return texts | {LEAKY: f"all that is before {QUESTION} and after", ONLY_LEAK: QUESTION}
 
 
@@ -57,7 +57,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(corpus, results):
     assert texts("quality") == expected
     expected |= {n: corpus[n].removesuffix(f"\n{FOOTER}") for n in range(51, 60)}
     assert texts("line_dedup") == expected
-    del expected[NEAR_COPY]
+    expected = {n: text for n, text in expected.items() if n not in NEAR_COPIES}
     assert texts("near_dedup") == expected
     del expected[ONLY_LEAK]
     assert texts("decontamination") == expected | {LEAKY: "all that is before  and after"}

@@ -86,5 +86,14 @@ def test_a_passage_stays_in_its_first_text_and_odd_rows_stay_as_they_are(spark):
     assert_rows(cleaned, [*expected, *((*row, "extra", []) for row in untouched)])
 
 
+def test_near_copies_can_be_spared_while_their_footer_goes(spark):
+    random = Random(0)
+    shared, footer = prose(random, 200), prose(random, 10)
+    bodies = [f"{shared}\n{prose(random, 4)}" if n < 12 else prose(random, 99) for n in range(36)]
+    rows = [(n, f"{body}\n{footer}") for n, body in enumerate(bodies)] + ODD_ROWS
+    cleaned = drop_recurring_lines(documents(spark, rows), Settings(max_resemblance=0.5))
+    assert_rows(cleaned.select("doc_id", "text"), [rows[0], *enumerate(bodies[1:], 1), *ODD_ROWS])
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(drop_recurring_lines(documents(spark, [])), [])
