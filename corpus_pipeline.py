@@ -15,8 +15,8 @@ from tarmac.sources.tables import write_and_reload
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# A line in fewer texts more likely belongs to near copies, which the next stage removes whole.
-BOILERPLATE = line_templates.Settings(min_documents=5)
+# Near copies keep the lines that they share, or the next stage could no longer recognise them.
+BOILERPLATE = line_templates.Settings(max_resemblance=0.5)
 
 
 def _edited(docs: DataFrame, is_changed: Column) -> DataFrame:
