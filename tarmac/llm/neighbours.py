@@ -8,7 +8,6 @@ finds enough of its true neighbours. Clustered data gets a fast search, and any
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -60,8 +60,8 @@ def map_groups(
         for group in _groups(batches, keys):
             for columns in work(group):
                 results.append(pa.record_batch(list(columns), schema=schema))
-                size += len(results[-1]) + 1
-                if size >= 10_000:
+                size += results[-1].nbytes
+                if size >= SLICE_BYTES:
                     yield pa.concat_batches(results)
                     results, size = [], 0
         if results:
