@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.clock import utc_date
@@ -139,7 +138,7 @@ def _unseen(batch: DataFrame, seen: VersionedTable) -> Iterator[DataFrame]:
     so what is shuffled follows the size of the batch and not that of the days.
     """
     messages = batch.dropDuplicates(["message_id"])
-    days = seen.days() and seen.days().intersection(distinct_days(batch, "event_date"))
+    days = seen.days().intersection(distinct_days(batch, "event_date"))
     if not days:
         yield messages
         return
