@@ -24,14 +24,17 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Words of class names, ids and roles by which page authors mark the article and what surrounds it.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb"
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb"
     " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
-    " dialog disclaimer disqus foot footer gdpr header masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies reply share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    " dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo promotion recommended"
+    " related replies reply search share sharing side sidebar signup social sponsor sponsored"
+    " subscribe subscription toolbar topbar widget".split()
 )
 # Class names such as "has-sidebar" or "tag-social" tell about an element, not what it is.
 _STATE_PREFIXES = frozenset("category has layout no tag with without".split())
+# The least share of a page's running text that its title is taken to head.
+_SECTION_SHARE = 0.4
 
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]+|<(?![a-z!?/]))
@@ -90,12 +93,17 @@ def _describe(attributes: str) -> tuple[frozenset[str], bool]:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``link_density`` is the share of it inside links."""
+    """A run of text between block-level tags.
+
+    ``link_density`` is the share of it inside links, and ``shared_depth`` the number of elements
+    that enclose both it and the block before.
+    """
 
     text: str
     words: int
     link_density: float
     scope: Scope
+    shared_depth: int
 
 
 class _OpenElements:
@@ -105,6 +113,7 @@ class _OpenElements:
         self.scope = Scope()
         self._outer: list[Scope] = []
         self._counts = Counter()
+        self._least_depth = 0
 
     def open(self, element: str, attributes: str) -> None:
         current = self.scope.block_element
@@ -121,6 +130,12 @@ class _OpenElements:
         while self._counts[element] and closed != element:
             closed, self.scope = self.scope.element, self._outer.pop()
             self._counts[closed] -= 1
+        self._least_depth = min(self._least_depth, len(self._outer))
+
+    def take_least_depth(self) -> int:
+        """How many elements have stayed open since this was last asked."""
+        least, self._least_depth = self._least_depth, len(self._outer)
+        return least
 
     def _embedded(self) -> bool:
         return self.scope.is_unseen and any(self._counts[element] for element in _UNSEEN)
@@ -130,9 +145,9 @@ class _OpenElements:
         return element not in _INLINE and element not in _UNSEEN and not self._embedded()
 
 
-def _runs(html: str) -> Iterator[list[tuple[str, bool, Scope]]]:
+def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, bool, Scope]]]:
     """The visible texts between block-level tags, each with whether it is a link, and its scope."""
-    elements, run, in_link = _OpenElements(), [], False
+    run, in_link = [], False
     for token in _TOKEN.finditer(html):
         text, _, closes, name, attributes = token.groups()
         element = (name or "").lower()
@@ -154,13 +169,14 @@ def _runs(html: str) -> Iterator[list[tuple[str, bool, Scope]]]:
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with entities decoded and white space collapsed."""
-    blocks = []
-    for run in _runs(html):
+    blocks, elements = [], _OpenElements()
+    for run in _runs(html, elements):
         if words := "".join(text for text, _, _ in run).split():
             linked = "".join(text for text, in_link, _ in run if in_link).split()
             density = sum(map(len, linked)) / sum(map(len, words))
             scope = max(run, key=lambda part: len(part[0].strip()))[2]
-            blocks.append(Block(" ".join(words), len(words), density, scope))
+            depth = elements.take_least_depth()
+            blocks.append(Block(" ".join(words), len(words), density, scope, depth))
     return blocks
 
 
@@ -168,6 +184,8 @@ FEATURES = (
     "is_furniture",
     "in_article",
     "page_has_article",
+    "under_title",
+    "is_title",
     "is_heading",
     "is_prose",
     "words",
@@ -186,17 +204,41 @@ def _wrappers(scopes: list[Scope]) -> int:
     return min(scope.furniture for scope in in_articles) if has_title else 0
 
 
+def _title_section(blocks: list[Block]) -> range:
+    """The blocks that a title heads, or else all: a guess at an article that nothing marks.
+
+    The section is the smallest element with a title and a good part of the page's running text.
+    """
+    is_plain = np.array([not block.scope.furniture for block in blocks], bool)
+    running = [block.words * (1 - block.link_density) for block in blocks]
+    before = np.append(0, np.cumsum(is_plain * running))
+    titles = [at for at in np.flatnonzero(is_plain) if blocks[at].scope.block_element == "h1"]
+    for first in reversed(titles):
+        end = np.searchsorted(before, before[first + 1] + _SECTION_SHARE * before[-1])
+        if first + 1 < end <= len(blocks):
+            depth = min(block.shared_depth for block in blocks[first + 1 : end])
+            while end < len(blocks) and blocks[end].shared_depth >= depth:
+                end += 1
+            while first and blocks[first].shared_depth >= depth:
+                first -= 1
+            return range(min(title for title in titles if title >= first), end)
+    return range(len(blocks))
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block. The article is the page's most clearly marked one."""
     scopes = [block.scope for block in blocks]
     wrappers = _wrappers(scopes)
     level = max((scope.article for scope in scopes if scope.furniture <= wrappers), default=0)
+    section = range(len(blocks)) if level else _title_section(blocks)
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
         (
             scope.furniture > wrappers,
             scope.article == level > 0,
             level > 0,
+            number in section,
+            scope.block_element == "h1",
             scope.block_element in _HEADINGS,
             scope.block_element in _PROSE,
             *sizes[number + 1],

@@ -18,12 +18,13 @@ _PLACES = {
     "comments": ('section id="comments"', "comments"),
     "footer": ("footer", "footer"),
 }
-# Most pages get a bare container, since that is where the tree has the most to learn.
-_CONTAINERS = ("article", "main", 'div class="post-body"', "div", "div", "div", "div")
+# Most articles get a bare container or none, since that is where the tree has the most to learn.
+_MARKED_CONTAINERS = ("article", "main", 'div class="post-body"')
+_CONTAINERS = (*_MARKED_CONTAINERS, "div", "div", "", "")
 
 
 def _element(tag: str, inner: str) -> str:
-    return f"<{tag}>{inner}</{tag.split()[0]}>"
+    return f"<{tag}>{inner}</{tag.split()[0]}>" if tag else inner
 
 
 class _PageMaker:
@@ -53,8 +54,9 @@ class _PageMaker:
                 _element("p", " | ".join(self._link(2) for _ in range(4))),
                 _element("h3", self._text(1, 3)) + self._links(8),
             ]
-            if self._container != "div":
-                kinds += [_element(tag, self._text(3, 80)) for tag in ("h1", "p", "p", "div")]
+            if self._container:
+                most = 80 if self._container in _MARKED_CONTAINERS else 40
+                kinds += [_element(tag, self._text(3, most)) for tag in ("h2", "p", "p", "div")]
             return self._random.choice(kinds)
         parts = [self._links(8), *(_element(tag, self._text(1, 90)) for tag in ("p", "p", "div"))]
         parts.append(_element("h2", self._text(1, 6)))
@@ -75,7 +77,7 @@ class _PageMaker:
             _element("div", self._text(25, 200, ARTICLE_WORD)),
             self._furniture(self._random.choice(["advert", "form", "comments"]), is_marked=True),
         ]
-        if self._container != "div":
+        if self._container in _MARKED_CONTAINERS:
             source = _element("p", self._link(8, ARTICLE_WORD))
             kinds += [
                 _element("ul", items),
@@ -86,8 +88,10 @@ class _PageMaker:
 
     def page(self) -> str:
         sections = [self._section() for _ in range(self._random.randint(0, 6))]
-        title = _element("h1", self._text(1, 16, ARTICLE_WORD))
-        article = _element(self._container, "".join([title, self._paragraph(), *sections]))
+        wordings = [self._text(1, 16, ARTICLE_WORD)] * 4 + [self._link(16, ARTICLE_WORD)]
+        title = _element("h1", self._random.choice(wordings))
+        byline = self._random.choice(["", "", _element("div", self._link(3))])
+        article = _element(self._container, "".join([title, byline, self._paragraph(), *sections]))
         before = self._surroundings(["header", "menu", "notice", "advert"])
         after = self._surroundings(["sidebar", "form", "comments", "footer"])
         return _element("body", before + article + after)

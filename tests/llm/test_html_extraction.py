@@ -27,6 +27,12 @@ LAYOUTS = {
         <div class="ad-slot">{CHATTER}</div></div><div class="sidebar"><p>{CHATTER}</div></div>""",
     "bare divs": f"""<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>
         <div><a href="/a">Imprint</a> | <a href="/b">Privacy</a></div><div>© 2025 Site</div>""",
+    "meaningless names": f"""<div class="c1"><h1>Site</h1><p>{CHATTER}</p></div>
+        <div class="c2"><div class="c3">{STORY}</div><div class="c4"><p>{CHATTER}</div></div>""",
+    "title apart from the body": f"""{LINKS}<div><div>{STORY.replace("</h1>", "</h1></div><div>")}
+        </div></div><p>{CHATTER}""",
+    "sections and a byline": f"""<article><section><h1>The title</h1><a href="/ann">Ann</a>
+        <p>{FIRST}<p>Yes.</section><section><h2>Next</h2><p>{SECOND}</section></article>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Last changed today</table>",
     "strays": f"""<div><p>{CHATTER}</p></div><article>{STORY}{LINKS}
         <form><label>Your mail</label><button>Send</button></form></article><p>{CHATTER}""",
