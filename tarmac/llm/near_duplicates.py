@@ -4,12 +4,13 @@
    pair of its signature.
 2. Prefix filter: only a node's rarest postings can start a pair that reaches the match threshold.
 3. Every node is first compared with the most typical node of its lists, its anchor, in blocks of
-   bounded size. This connects a group of copies in linear time, however large it is.
+   bounded size. This connects all near copies of an anchor in linear time, however many.
 4. Skip merging: the lists are then merged for the nodes that remain apart, in tiles of bounded
    size, skipping all that is connected already. Those nodes visit the blocks of their matches.
 5. The links, each confirmed on the full sets, are closed into components.
 
 No pair above the threshold is left out unless it is connected anyway, and pairs are never rows.
+Step 4 costs the nodes that remain apart times the length of their lists, spread over the cluster.
 """
 
 from functools import partial
