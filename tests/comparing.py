@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.schema import TABLES
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """DuckDB's answer, with those of the named tables that the folder has as views."""
+    """DuckDB's answer, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
