@@ -4,7 +4,6 @@ import html
 import re
 import zlib
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm import queries
 from tarmac.llm.tokens import read_tokenizer
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.llm.test_neighbours import recall
 
 
@@ -31,10 +30,7 @@ def sample(sample_dir, name):
     ids=["near duplicates", "benchmark overlap", "license phrases", "archived payloads"],
 )
 def test_matches_its_sql(spark, sample_dir, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(statement).to_arrow_table()
+    expected = run_sql(statement, sample_dir)
     result = query(spark, sample_dir).select(*expected.column_names)
     assert result.limit(0).toArrow().schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
