@@ -20,7 +20,7 @@ _ID_TYPE = np.dtype("<u4")
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCES = pa.schema({"sequence_id": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
 # The more text is tokenized at once, the fewer of its words have to be looked up.
-_TOKENIZE_BYTES = 4 << 20
+_TOKENIZE_BYTES = 2 << 20
 
 
 class Piece(NamedTuple):

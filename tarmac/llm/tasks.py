@@ -13,11 +13,28 @@ from tarmac.llm.words import offsets_of
 
 # Text is worked on in slices of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    """Have the session send small batches to Python, unless its owner has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, and texts fill the default 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand back what earlier tasks freed. A reused worker would hold each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
@@ -38,9 +55,11 @@ def map_partitions(
     """Turn each partition's batches into batches of the schema, given as lists of columns."""
 
     def run(batches: Batches) -> Batches:
+        _release_memory()
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=schema)
 
+    _limit_batches(rows)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -56,6 +75,7 @@ def map_groups(
     """
 
     def run(batches: Batches) -> Batches:
+        _release_memory()
         results, size = [], 0
         for group in _groups(batches, keys):
             for columns in work(group):
@@ -67,6 +87,7 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
+    _limit_batches(rows)
     together = rows.repartition(*keys).sortWithinPartitions(*keys)
     return together.mapInArrow(run, from_arrow_schema(schema))
 
@@ -96,6 +117,7 @@ def derived(
 
     @F.arrow_udf(from_arrow_schema(schema))
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         batches = (pa.record_batch({column: array}) for array in arrays)
         for part in slices(batches, column, slice_bytes):
             columns = list(derive(part[column].to_pylist()))
@@ -113,6 +135,7 @@ def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
 
 def with_fields(rows: DataFrame, struct: Column, schema: pa.Schema) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, even under a later filter."""
+    _limit_batches(rows)
     fields = F.inline(F.array(struct)).alias(*schema.names)
     return rows.select(*other_columns(rows, schema.names), fields)
 
