@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tarmac.llm.words import byte_class, offsets_of
 
@@ -59,6 +60,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # Its own cache outlives the model, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._by_word = _splits_at_spaces(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
