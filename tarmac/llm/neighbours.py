@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, through multiprobe cross-polytope hash tables.
 
 Rows and probing queries meet by bucket in a shuffle, where candidates are reranked exactly. How
-many buckets a query probes is not guessed: it is the fewest with which a sample of the queries
-finds enough of its true neighbours. Clustered data gets a fast search, and any data a good one.
+many tables are used, and how many buckets a query probes in each, is not guessed: it is the
+cheapest choice with which a sample of the queries finds enough of its true neighbours. Clustered
+data gets a fast search, and any data a good one.
 """
 
 import math
@@ -22,18 +23,22 @@ from tarmac.sources.scratch import materialize
 
 _PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
+_PROBES_AT_ONCE = 4096
+# Roughly how many rows a query is compared with in the time that shuffling one vector takes.
+_COMPARISONS_PER_MOVE = 256
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``k`` neighbours are sought in ``tables`` hash tables, at ``target_recall``.
+    """``k`` neighbours are sought at ``target_recall``, in ``min_tables`` to ``max_tables`` tables.
 
-    The number of probes is fitted on at most ``sample_queries`` queries, against all rows. Buckets
+    Tables and probes are fitted on at most ``sample_queries`` queries, against all rows. Buckets
     hold at most ``bucket_rows`` on average, and fuller ones are cut into tiles of ``tile_rows``.
     """
 
     k: int = 10
-    tables: int = 8
+    min_tables: int = 2
+    max_tables: int = 8
     target_recall: float = 0.97
     sample_queries: int = 200
     bucket_rows: int = 512
@@ -43,9 +48,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class Search:
-    """The ``neighbours`` found, and the sample's recall with ``probes`` of a table's buckets."""
+    """The ``neighbours`` found, and the sample's recall with ``probes`` of each table's buckets."""
 
     neighbours: DataFrame
+    tables: int
     probes: int
     buckets: int
     sample_recall: float
@@ -66,6 +72,20 @@ def _comparable(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFra
     return rows.where(length == dimension), queries.where(length == dimension).distinct()
 
 
+def _contenders(rows: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+    """The rows that can be returned: of equal vectors, the k smallest ids besides the query's own.
+
+    Hashes are counted first, so only the vectors that have many copies are shuffled and ranked.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
+    counts = hashed.groupBy("hash").count()
+    crowded = workspace.lookup(counts.where(F.col("count") > k + 1).select("hash"))
+    among_equals = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = hashed.join(crowded, "hash", "semi").distinct().withColumn("place", among_equals)
+    firsts = copies.where(F.col("place") <= k + 1).select(rows.columns)
+    return hashed.join(crowded, "hash", "anti").select(rows.columns).union(firsts)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
@@ -113,33 +133,61 @@ def _brute_force(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     return _ranked(tasks.map_partitions(rows, scan, _PAIRS), k)
 
 
-def _fit_probes(
-    tables: list[HashTable], rows: DataFrame, sample: pa.Table, settings: Settings
-) -> tuple[int, float]:
-    """The fewest probes per table that reach the target on the sample, and the recall they give."""
+def _probes_needed(
+    table: HashTable, points: np.ndarray, query: np.ndarray, neighbours: np.ndarray, tried: int
+) -> np.ndarray:
+    """How many probes ``points[query[i]]`` takes to find ``neighbours[i]``, up to ``tried + 1``."""
+    homes, needed = table.buckets(neighbours), np.full(len(query), tried + 1)
+    step = max(1, _PROBES_AT_ONCE // tried)
+    for first in range(0, len(points), step):
+        pairs = np.flatnonzero((first <= query) & (query < first + step))
+        probed = table.probes(points[first : first + step], tried)[query[pairs] - first]
+        found, probe = np.nonzero(probed == homes[pairs, None])
+        needed[pairs[found]] = probe + 1
+    return needed
+
+
+def _fit(
+    tables: list[HashTable],
+    rows: DataFrame,
+    sample: pa.Table,
+    probe_cost: float,
+    settings: Settings,
+) -> tuple[list[HashTable], int, float]:
+    """The cheapest tables and probes per table that reach the target on the sample; their recall.
+
+    A table costs 1 for shuffling all rows, and ``probe_cost`` for each probe that queries make.
+    """
     truth = F.broadcast(_brute_force(rows, sample, settings.k))
     pairs = rows.join(truth, "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
     if not len(pairs):
-        return 1, 1.0
+        return tables[: settings.min_tables], 1, 1.0
     query = np.searchsorted(sample["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
     points, neighbours = _matrix(sample["embedding"]), _matrix(pairs["embedding"])
-    homes = [table.buckets(neighbours)[:, None] for table in tables]
-    tried = 1
+    counts, tried = np.arange(settings.min_tables, len(tables) + 1), 4
     while True:
-        hits = [table.probes(points, tried)[query] == home for table, home in zip(tables, homes)]
-        recall = np.logical_or.accumulate(np.any(hits, axis=0), axis=1).mean(axis=0)
-        if recall[-1] >= settings.target_recall:
-            enough = np.searchsorted(recall, settings.target_recall)
-            return int(enough) + 1, float(recall[enough])
+        alone = [_probes_needed(table, points, query, neighbours, tried) for table in tables]
+        needed = np.minimum.accumulate(alone)[counts - 1]
+        # Where the target is not reached yet, this understates the probes and so the cost.
+        probes = np.quantile(needed, settings.target_recall, axis=1, method="inverted_cdf")
+        best = np.argmin(counts * (1 + probe_cost * probes))
+        if probes[best] <= tried:
+            recall = np.mean(needed[best] <= probes[best])
+            return tables[: counts[best]], int(probes[best]), float(recall)
         tried *= 4
 
 
+def _probe_cost(n_rows: int, n_queries: int, buckets: int) -> float:
+    """A probe moves its query to a bucket, compares it with the rows there, and moves the finds."""
+    return n_queries * (2 + n_rows / buckets / _COMPARISONS_PER_MOVE) / n_rows
+
+
 def _with_buckets(rows: DataFrame, tables: list[HashTable], probes: int) -> DataFrame:
     """Add each row's closest ``buckets`` in all the tables, numbered across the tables."""
 
     @F.arrow_udf("array<long>")
     def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = max(1, 4096 // probes)
+        step = max(1, _PROBES_AT_ONCE // probes)
         for batch in batches:
             for first in range(0, len(batch), step):
                 vectors = _matrix(batch.slice(first, step))
@@ -196,26 +244,25 @@ def nearest_neighbours(
     throughout, or not of the rows' most common length. A repeated id counts once, at its nearest.
     """
     rows, queries = _comparable(rows, queries)
-    # Of many equal vectors only the smallest ids can be returned, one of them being the query's.
-    among_equals = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    contenders = rows.distinct().withColumn("place", among_equals)
     with Workspace() as workspace:
-        rows = workspace.store(contenders.where(F.col("place") <= settings.k + 1).drop("place"))
+        rows = workspace.store(_contenders(rows, settings.k, workspace))
         queries = workspace.store(queries)
         by_hash = F.xxhash64("vec_id", F.lit(settings.seed))
         sample = queries.orderBy(by_hash).limit(settings.sample_queries).toArrow().sort_by("vec_id")
         if not len(sample):
-            return Search(materialize(_brute_force(rows, sample, settings.k)), 0, 0, 1.0)
+            return Search(materialize(_brute_force(rows, sample, settings.k)), 0, 0, 0, 1.0)
 
         some_rows = rows.orderBy(by_hash).limit(settings.sample_queries).toArrow()
         centre = _matrix(some_rows["embedding"]).mean(axis=0)
         random = np.random.default_rng(settings.seed)
-        bits = math.ceil(math.log2(rows.count() / settings.bucket_rows))
-        tables = [HashTable.draw(centre, bits, random) for _ in range(settings.tables)]
-        probes, recall = _fit_probes(tables, rows, sample, settings)
+        n_rows = rows.count()
+        bits = math.ceil(math.log2(n_rows / settings.bucket_rows))
+        drawn = [HashTable.draw(centre, bits, random) for _ in range(settings.max_tables)]
+        probe_cost = _probe_cost(n_rows, queries.count(), drawn[0].size)
+        tables, probes, recall = _fit(drawn, rows, sample, probe_cost, settings)
         index = workspace.store(_with_buckets(rows, tables, 1))
         pairs = _search(index, queries, tables, probes, settings, workspace)
-        return Search(materialize(pairs), probes, tables[0].size, recall)
+        return Search(materialize(pairs), len(tables), probes, tables[0].size, recall)
 
 
 def _search(

@@ -60,6 +60,18 @@ def test_recall_is_high_and_clusters_need_few_probes(spark, shape):
     assert search.probes <= (2 if shape == "clustered" else search.buckets / 2)
 
 
+def test_few_queries_make_do_with_few_tables_at_the_same_recall(spark):
+    vectors = np.random.default_rng(1).normal(size=(2000, 24))
+    rows, settings = embeddings(spark, enumerate(vectors.tolist())), Settings(bucket_rows=8)
+    few = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), settings)
+    many = nearest_neighbours(rows, rows, settings)
+    assert settings.min_tables <= few.tables < many.tables <= settings.max_tables
+    assert few.probes > many.probes
+    for search in (few, many):
+        assert search.sample_recall >= settings.target_recall
+        assert recall(rows_of(search.neighbours), vectors, range(0, 2000, 100)) >= 0.9
+
+
 def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
     copies = [(n, [1, 0]) for n in range(10, 60)]
