@@ -7,9 +7,8 @@ size, with one pass over the corpus per block. Words are runs of letters and dig
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +90,20 @@ def _find(windows: _Windows, texts: list[bytes]) -> tasks.Columns:
     return hits.words.counts, pa.ListArray.from_arrays(hits.bounds, spans), items
 
 
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    return b"".join(text[first:end] for first, end in zip([0, *ends], [*starts, None]))
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    cleaned = []
+    for text, own in zip(texts.to_pylist(), spans):
+        words = Words([text], ALPHANUMERIC)
+        firsts, ends = (field.to_numpy() for field in own.values.flatten())
+        before = words.text_starts[0]
+        cleaned.append(_without(text, words.starts[firsts] - before, words.ends[ends - 1] - before))
+    return pa.array(cleaned, pa.binary())
+
+
 def _cut(windows: _Windows, texts: list[bytes]) -> tasks.Columns:
     """Texts that were cut are searched again, since a seam can bring a window together."""
     cleaned, removed = [None] * len(texts), np.zeros(len(texts), np.int64)
@@ -104,21 +117,25 @@ def _cut(windows: _Windows, texts: list[bytes]) -> tasks.Columns:
         changed = np.unique(hits.owners)
         for owner in changed:
             own = slice(hits.bounds[owner], hits.bounds[owner + 1])
-            kept = zip([0, *ends[own]], [*starts[own], None])
-            cleaned[rows[owner]] = b"".join(texts[owner][start:end] for start, end in kept)
+            cleaned[rows[owner]] = _without(texts[owner], starts[own], ends[own])
         rows = rows[changed]
         texts = [cleaned[row] for row in rows]
     return cleaned, removed
 
 
-def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[_Windows]:
+def _blocks(benchmark: DataFrame, settings: Settings) -> list[DataFrame]:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, tasks.utf8("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.length("item_id"))).first()[0]
     blocks = math.ceil((size or 1) / settings.block_bytes)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield _Windows(chosen.toArrow(), settings.window)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def words_in(spans: str) -> Column:
+    """How many words a column of spans covers."""
+    none = F.lit(0).cast("long")
+    return F.aggregate(spans, none, lambda total, span: total + span.end_word - span.first_word)
 
 
 def _merged(spans: Column) -> Column:
@@ -150,7 +167,8 @@ def find_contamination(
     Each row is searched whole and on its own, so repeated rows get the same result. A null text
     has no words, and an empty benchmark finds nothing.
     """
-    for number, windows in enumerate(_blocks(benchmark, settings)):
+    for number, block in enumerate(_blocks(benchmark, settings)):
+        windows = _Windows(block.toArrow(), settings.window)
         found = tasks.derived("text", partial(_find, windows), _FOUND, settings.shard_bytes)
         if number:
             docs = materialize(docs)
@@ -160,17 +178,36 @@ def find_contamination(
     return docs
 
 
+def _cut_across_blocks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
+    """Cut only once all blocks are searched, since a cut hides the windows that overlap it."""
+    none = F.lit(0).cast("long").alias("n_removed")
+    waiting = docs.select(F.struct(*tasks.other_columns(docs, _CUT.names), none), "text")
+    clean = []
+    while not clean or not waiting.isEmpty():
+        found = materialize(find_contamination(waiting.toDF("row", "text"), benchmark, settings))
+        clean.append(found.where(F.size("spans") == 0).select("row.*", "text"))
+        waiting = found.where(F.size("spans") > 0).select(
+            F.col("row").withField("n_removed", F.col("row.n_removed") + words_in("spans")),
+            F.arrow_udf(_without_spans, "binary")(tasks.utf8("text"), "spans").cast("string"),
+        )
+    rows = reduce(DataFrame.union, clean)
+    return rows.select(*tasks.other_columns(rows, _CUT.names), *_CUT.names)
+
+
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """Cut the spans of ``find_contamination`` out of ``text``; ``n_removed`` counts their words.
 
+    Texts are searched and cut until no window is left. With a benchmark of one block, each task
+    does so on its own in a single pass; the result is the same with any number of blocks.
+
     Every row stays, and all that lies outside the spans is kept byte for byte, a null text too.
     """
-    for number, windows in enumerate(_blocks(benchmark, settings)):
-        cut = tasks.derived("text", partial(_cut, windows), _CUT, settings.shard_bytes)
-        text, removed = F.coalesce(cut["text"].cast("string"), F.col("text")), cut["n_removed"]
-        if number:
-            docs, removed = materialize(docs), removed + F.col("n_removed")
-        docs = tasks.with_fields(docs, F.struct(text, removed), _CUT)
-    return docs
+    blocks = _blocks(benchmark, settings)
+    if len(blocks) > 1:
+        return _cut_across_blocks(docs, benchmark, settings)
+    windows = _Windows(blocks[0].toArrow(), settings.window)
+    cut = tasks.derived("text", partial(_cut, windows), _CUT, settings.shard_bytes)
+    text = F.coalesce(cut["text"].cast("string"), F.col("text"))
+    return tasks.with_fields(docs, F.struct(text, cut["n_removed"]), _CUT)

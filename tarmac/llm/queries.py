@@ -90,13 +90,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         read_corpus_table(spark, data_dir, "documents"),
         read_corpus_table(spark, data_dir, "benchmark"),
     )
-    n_hit = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word
-    )
     return found.select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
+        decontamination.words_in("spans").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),

@@ -95,3 +95,16 @@ def test_an_empty_benchmark_or_corpus_finds_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert_rows(found, [(1, "a b", 2, [], [])])
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])), [])
+
+
+@pytest.mark.parametrize("block_bytes", [8, 1 << 20])
+def test_what_is_cut_does_not_depend_on_the_blocks_of_the_benchmark(spark, block_bytes):
+    items = benchmark(spark, enumerate(["a b c", "c d e", "e f g", "g h"]))
+    overlapping, nested = (1, "É: a b c d e f g h!"), (2, "x a (c e f g d e) b c, g c d e h y")
+    docs = documents(spark, [overlapping, overlapping, nested, (None, None), (3, "a b")], "spans")
+    cleaned = remove_contamination(docs, items, Settings(block_bytes=block_bytes))
+    assert cleaned.columns == ["doc_id", "spans", "text", "n_removed"]
+    assert_rows(
+        cleaned.where("spans = 'extra'").drop("spans"),
+        [*[(1, "É: !", 8)] * 2, (2, "x ,  y", 14), (None, None, 0), (3, "a b", 0)],
+    )
