@@ -48,6 +48,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits, and eight already exceed every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Scope(NamedTuple):
@@ -145,6 +147,10 @@ class _OpenElements:
         return element not in _INLINE and element not in _UNSEEN and not self._embedded()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, bool, Scope]]]:
     """The visible texts between block-level tags, each with whether it is a link, and its scope."""
     run, in_link = [], False
@@ -153,7 +159,7 @@ def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, bool,
         element = (name or "").lower()
         if text or element == "br":
             if not elements.scope.is_unseen:
-                run.append((unescape(text or " "), in_link, elements.scope))
+                run.append((_decoded(text or " "), in_link, elements.scope))
         elif element:
             if run and elements.breaks_at(element):
                 yield run

@@ -107,3 +107,8 @@ def test_a_tree_learns_from_ones_own_labelled_blocks(spark):
     extracted = html_extraction.extract_main_text(pages(spark, [(1, LAYOUTS["table"])]), tree)
     assert extracted.first().text == "\n\n".join(f"Section {n}" for n in range(5))
     assert html_extraction.train_block_tree(only_links.limit(0)) is True
+
+
+def test_character_references_may_have_any_number_of_digits():
+    [block] = text_blocks(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#1114109;")
+    assert block.text == "A \N{REPLACEMENT CHARACTER} \U0010fffd"
