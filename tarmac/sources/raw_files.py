@@ -10,6 +10,7 @@ passes over some lines that are not blank and cuts others short.
 
 import csv
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +102,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     return firsts.select("file_path", header_mark(F.col("first")), names)
 
 
+@cache
+def _value_at(place: int) -> Column:
+    """Kept, since it takes many calls to the JVM to build and a stream needs it in every batch."""
+    return unquote(F.get("fields", place))
+
+
 def split_records(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Add the fields of the CSV records in a column, as text. Empty and missing ones are null."""
-    fields = [unquote(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
+    fields = [_value_at(place).alias(name) for place, name in enumerate(names)]
     return lines.withColumn("fields", csv_fields(F.col(column))).select(*lines.columns, *fields)
 
 
