@@ -16,6 +16,7 @@ from tarmac.sources.tables import write_and_reload
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Near copies keep the lines that they share, or the next stage could no longer recognise them.
+# This only puts the cut off: that stage makes it in all the texts that it does not remove.
 BOILERPLATE = line_templates.Settings(max_resemblance=0.5)
 
 
@@ -39,8 +40,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 alike."""
-    return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep one document of each group whose five-word shingles are at least 0.8 alike.
+
+    Those that remain are not near copies, so the recurring lines that they were spared go now.
+    """
+    unique = near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    stored = write_and_reload(unique, scratch_path(spark, "unique"))
+    return _edited(line_templates.drop_recurring_lines(stored), F.size("dropped_lines") > 0)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,5 +78,19 @@ def test_null_and_empty_texts_pass_the_editing_stages_untouched(spark, tmp_path,
     assert_rows(kept.select("doc_id", "text"), rows)
 
 
+def test_texts_too_unlike_to_be_copies_do_not_both_keep_a_passage(spark, tmp_path):
+    random, rows, expected = Random(0), [], []
+    for n in range(0, 15, 3):
+        passage, first, second = prose(random, 140), prose(random, 25), prose(random, 25)
+        original = f"{passage}\n{first}"
+        rows += [(n, original), (n + 1, f"{passage}\n{second}"), (n + 2, f"{original} too")]
+        expected += [(n, original, len(original)), (n + 1, second, len(second))]
+    data_dir = write_tables(spark, tmp_path, rows, [])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for stage in ("line_dedup", "near_dedup"):
+        docs = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir)
+    assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])), [])
