@@ -3,8 +3,12 @@
 A word's probability is that of its class given the context, which the network learns, times the
 word's share of its class, which is counted. That keeps the softmax narrow enough to train on, and
 to score, every word of the corpus. Words are runs of non-space, lower-cased.
+
+Tasks hold the network and the frequent words. The counts of the rare words grow with the corpus, so
+they stay in a table that is joined to the texts, in which no word is common enough to be a hot key.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +22,11 @@ from pyspark.sql import functions as F
 from tarmac.llm import tasks
 from tarmac.llm.window_network import Adam, Shape, WindowNetwork
 from tarmac.llm.words import Words
-from tarmac.llm.workspace import Workspace
+from tarmac.llm.workspace import Workspace, lasting_lookup
 
 _COUNTS = pa.schema({"word": pa.int64(), "n": pa.int64()})
-_SCORES = pa.schema(
-    {"n_tokens": pa.int64(), "log_likelihood": pa.float64(), "perplexity": pa.float64()}
-)
+_RARE_USES = pa.schema({"text_key": pa.int64(), "word": pa.int64(), "uses": pa.int64()})
+_SUMS = pa.schema({"n_tokens": pa.int64(), "log_likelihood": pa.float64()})
 # Counting and shuffling examples both gain from seeing many documents at once.
 _POOL_BYTES = 4 << 20
 _BATCH_WORDS = 2048
@@ -34,22 +37,31 @@ class Vocabulary:
 
     Entries are cut into classes of about equal mass. As context, the most frequent words have
     symbols of their own, others that of their class, and the last symbol marks a text's edge.
+
+    The last entry's share is that of a word seen once, or never. A rare word that recurs has ``n``
+    times that share, by its row in the table ``rare_counts``.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, rare: tuple[int, int], shape: Shape):
-        rare_words, rare_count = rare
+    def __init__(
+        self, words: np.ndarray, counts: np.ndarray, rare: tuple[DataFrame, int], shape: Shape
+    ):
+        self.rare_counts, rare_total = rare
         # One more rare word stands for those never seen.
-        mass = np.append(counts, rare_count + 1).astype(np.float64)
+        mass = np.append(counts, rare_total + 1).astype(np.float64)
         self.words = pd.Index(words.view(np.uint64))
         self.classes = _equal_mass_classes(mass, shape.classes)
         self.class_mass = np.bincount(self.classes, mass, shape.classes)
         self.log_shares = np.log(mass / self.class_mass[self.classes])
-        self.log_shares[-1] -= np.log(rare_words + 1)
+        self.log_shares[-1] -= np.log(mass[-1])
         own = shape.symbols - shape.classes - 1
         entries = np.arange(len(mass))
         self._symbols = np.where(entries < own, entries, own + self.classes).astype(np.int32)
         self._shape = shape
 
+    def __getstate__(self) -> dict:
+        """Tasks get all but the table."""
+        return {name: value for name, value in vars(self).items() if name != "rare_counts"}
+
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's entry, and the symbols on both of its sides. The word itself is masked."""
         entries = self.words.get_indexer(words.hashes())
@@ -74,13 +86,25 @@ def _equal_mass_classes(mass: np.ndarray, classes: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size is set by the training parameters, not by the corpus."""
+    """A trained model. The network is of a fixed size, and the word counts grow with the corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
 
     def log_probabilities(self, words: Words) -> np.ndarray:
-        """The natural logarithm of each word's probability given its neighbours."""
+        """The natural logarithm of each word's probability given its neighbours.
+
+        This looks the words up with a Spark job. For many texts, use ``score_documents``.
+        """
+        hashes = words.hashes().view(np.int64)
+        table = self.vocabulary.rare_counts
+        wanted = table.sparkSession.createDataFrame(pa.table({"word": np.unique(hashes)}))
+        found = table.join(F.broadcast(wanted), "word").toArrow()
+        counts = pd.Series(found["n"].to_numpy(), found["word"].to_numpy())
+        return self._base_scores(words) + np.log(counts.reindex(hashes, fill_value=1).to_numpy())
+
+    def _base_scores(self, words: Words) -> np.ndarray:
+        """The part of ``log_probabilities`` that tasks know: all but the rare words' counts."""
         entries, contexts = self.vocabulary.examples(words)
         classes = self.vocabulary.classes[entries]
         scores = self.vocabulary.log_shares[entries]
@@ -94,7 +118,7 @@ def count_vocabulary(docs: DataFrame, shape: Shape, max_words: int) -> Vocabular
     """Count every word of the corpus.
 
     A word gets its own entry if it recurs and makes up over ``1 / max_words`` of the corpus, which
-    fewer than ``max_words`` words can do. The others share their counted mass equally.
+    fewer than ``max_words`` words can do. The others share a class, but keep their own counts.
     """
 
     def count(batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -105,11 +129,13 @@ def count_vocabulary(docs: DataFrame, shape: Shape, max_words: int) -> Vocabular
     partial_counts = tasks.map_partitions(docs.select(tasks.utf8("text")), count, _COUNTS)
     with Workspace() as workspace:
         counts = workspace.store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-        distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        frequent = counts.where(F.col("n") > max(1, total / max_words)).toArrow()
+        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        recurring, is_frequent = counts.where(F.col("n") > 1), F.col("n") > total / max_words
+        frequent = recurring.where(is_frequent).toArrow()
+        rare_counts = lasting_lookup(recurring.where(~is_frequent))
     ordered = frequent.sort_by([("n", "descending"), ("word", "ascending")])
     words, numbers = ordered["word"].to_numpy(), ordered["n"].to_numpy()
-    return Vocabulary(words, numbers, (distinct - len(words), total - numbers.sum()), shape)
+    return Vocabulary(words, numbers, (rare_counts, total - numbers.sum()), shape)
 
 
 def _train_partition(
@@ -158,6 +184,25 @@ def train_masked_model(
     return model
 
 
+def _rare_word_gains(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per ``text_key``, the ``gain`` in log-likelihood from the counts of the text's rare words."""
+
+    def find(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        for part in tasks.slices(batches, "text"):
+            words = Words(part["text"].to_pylist())
+            hashes = words.hashes()
+            is_rare = vocabulary.words.get_indexer(hashes) < 0
+            rare = pa.table({"row": words.owners[is_rare], "word": hashes[is_rare].view(np.int64)})
+            uses = rare.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")])
+            keys = part["text_key"].take(uses["row"].to_numpy())
+            yield keys, uses["word"].to_numpy(), uses["count_all"].to_numpy()
+
+    texts = docs.select(F.xxhash64("text").alias("text_key"), tasks.utf8("text"))
+    uses = tasks.map_partitions(texts, find, _RARE_USES).distinct()
+    gain = F.sum(F.col("uses") * F.log("n")).alias("gain")
+    return uses.join(vocabulary.rare_counts, "word").groupBy("text_key").agg(gain)
+
+
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed over all words) and ``perplexity`` per word.
 
@@ -167,8 +212,16 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(texts: list[bytes]) -> tasks.Columns:
         words = Words(texts)
-        sums = np.bincount(words.owners, model.log_probabilities(words), len(texts))
-        perplexity = np.exp(-sums / np.maximum(words.counts, 1))
-        return words.counts, sums, pa.array(perplexity, mask=words.counts == 0)
-
-    return tasks.with_fields(docs, tasks.derived("text", score, _SCORES), _SCORES)
+        return words.counts, np.bincount(words.owners, model._base_scores(words), len(texts))
+
+    # Keyed before the join, the texts are shuffled only for a caller that goes on to read them.
+    key = f"text_key_{uuid.uuid4().hex}"
+    keyed = docs.select(*tasks.other_columns(docs, ["perplexity"]), F.xxhash64("text").alias(key))
+    scored = tasks.with_fields(keyed, tasks.derived("text", score, _SUMS), _SUMS)
+    gains = lasting_lookup(_rare_word_gains(docs, model.vocabulary))
+    likelihood = scored["log_likelihood"] + F.coalesce(gains["gain"], F.lit(0.0))
+    return scored.join(gains, scored[key] == gains["text_key"], "left").select(
+        *tasks.other_columns(scored, [key, "log_likelihood"]),
+        likelihood.alias("log_likelihood"),
+        F.exp(F.try_divide(-likelihood, scored["n_tokens"])).alias("perplexity"),
+    )

@@ -49,6 +49,22 @@ def test_all_words_are_counted_and_the_rare_ones_share_their_mass(spark):
     assert np.allclose(np.exp(vocabulary.log_shares), [3 / 8, 2 / 8, 1 / 8])
 
 
+@pytest.mark.parametrize("max_words", [4, 1000])
+def test_a_word_is_scored_by_its_own_count_however_small_its_share(spark, max_words):
+    counts = {"a": 80, "b": 12, "c": 4, "d": 2, "e": 1}
+    corpus = documents(spark, enumerate(f"{word} " * n for word, n in counts.items()))
+    # With a single class, a word's probability is its share of the corpus.
+    unigrams = train_masked_model(corpus, Shape(classes=1), max_words, merges=1)
+    texts = [*counts, "unseen", "b a b d", "b a b d"]
+    docs = documents(spark, enumerate(texts), "text_key", "gain")
+    rows = score_documents(docs, unigrams).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    for row in rows:
+        expected = [math.log(counts.get(word, 1) / 100) for word in row.text.split()]
+        assert row.log_likelihood == pytest.approx(sum(expected))
+        assert unigrams.log_probabilities(Words([row.text.encode()])) == pytest.approx(expected)
+
+
 def test_the_probabilities_of_all_words_in_a_gap_add_up_to_one(model):
     fillers = [*(f"w{n}" for n in range(12)), "unseen"]
     texts = [f"w1 w2 {word} w4 w5".encode() for word in fillers]
