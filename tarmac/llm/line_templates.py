@@ -26,17 +26,27 @@ from tarmac.llm.minhash import signatures_of
 from tarmac.llm.words import NON_SPACE, Words, expand, mix, offsets_of, run_sums
 from tarmac.llm.workspace import Workspace, lasting_lookup
 
+_ROW = ["doc_id", "text_key", "text_sketch"]
 _LINES = pa.schema(
     {
-        "doc_id": pa.int64(),
-        "text_key": pa.int64(),
-        "text_sketch": pa.int64(),
+        **dict.fromkeys(_ROW, pa.int64()),
         "line_no": pa.int32(),
+        # The line's number among those that are not blank.
+        "position": pa.int32(),
         "n_tokens": pa.int32(),
         "fields": pa.list_(pa.int64()),
     }
 )
+_PASSAGES = pa.schema(
+    {
+        **dict.fromkeys(_ROW, pa.int64()),
+        "passage": pa.int64(),
+        "fixed_tokens": pa.int64(),
+        "line_nos": pa.list_(pa.int32()),
+    }
+)
 _SKETCH_BITS, _SHINGLE_WORDS = 64, 5
+_SLICE_LINES = 2048
 
 
 @dataclass(frozen=True)
@@ -46,7 +56,9 @@ class Settings:
     A template fixes at least ``similarity`` of its tokens, and at least one beyond the
     ``leading_tokens``; shorter lines, such as headings and closing braces, have none. It recurs if
     it is in ``min_documents`` different texts and its repeats add up to ``min_repeated_tokens``
-    fixed tokens: a long passage at its second text, a short phrase only once it is common.
+    fixed tokens: a long passage at its second text, a short phrase only once it is common. The same
+    goes for any run of templates that texts have on adjacent lines, blank ones aside, so a passage
+    recurs however many lines it spans.
     """
 
     leading_tokens: int = 2
@@ -99,6 +111,7 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
         lines = np.flatnonzero(np.diff(bounds) > settings.leading_tokens)
         owners = words.owners[bounds[lines]]
         line_numbers = lines - np.searchsorted(breaks, words.text_starts - 1)[owners]
+        filled_before = offsets_of(np.diff(bounds) > 0)
 
         tails = bounds[lines] + settings.leading_tokens
         lengths = bounds[lines + 1] - tails
@@ -112,6 +125,7 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
             part["text_key"].take(owners),
             sketches[owners],
             line_numbers,
+            filled_before[lines] - filled_before[lines - line_numbers],
             lengths + settings.leading_tokens,
             pa.ListArray.from_arrays(offsets_of(counts), fields),
         )
@@ -155,40 +169,88 @@ def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> Da
         "text_key",
         "text_sketch",
         "line_no",
+        "position",
         F.xxhash64(F.sort_array(fixed["field"])).alias("template"),
         _tokens_in(fixed, settings).alias("fixed_tokens"),
         fixed["place"].alias("fixed_places"),
     )
 
 
-def _recurring_lines(docs: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
-    """The lines of recurring templates, with the number of ``texts`` and the ``first_text``."""
+def _line_slices(batches: tasks.Batches) -> tasks.Batches:
+    """The batches cut between rows, so that the passages of few ``lines`` are held at a time."""
+    for batch in batches:
+        starts = offsets_of(batch["lines"].value_lengths().to_numpy())[:-1]
+        firsts = np.flatnonzero(np.diff(starts // _SLICE_LINES, prepend=-1)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            yield batch.slice(first, end - first)
+
+
+def _passages(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """The runs of templates on adjacent ``lines`` of each row, single lines included.
+
+    A run grows, to either side, until it has ``min_repeated_tokens``. Longer runs need no count of
+    their own: where one recurs, so do the runs of that size that cover it.
+    """
+    for part in _line_slices(batches):
+        lines, owners = part["lines"].flatten(), expand(part["lines"].value_lengths().to_numpy())[0]
+        positions, at = lines.field("position").to_numpy(), np.arange(len(lines))
+        templates = lines.field("template").to_numpy()
+        is_apart = (np.diff(owners, prepend=-1) != 0) | (np.diff(positions, prepend=0) != 1)
+        stretch = np.cumsum(is_apart)
+        totals = offsets_of(lines.field("fixed_tokens").to_numpy())
+        reach = np.searchsorted(totals, totals + settings.min_repeated_tokens)
+        last_ends = np.maximum(reach[:-1], reach[1:] - 1)
+        last_ends = np.clip(last_ends, at + 1, np.searchsorted(stretch, stretch, "right"))
+
+        starts, further = expand(last_ends - at)
+        run, place = expand(further + 1)
+        members, offsets = starts[run] + place, offsets_of(further + 1)
+        yield (
+            *(part[name].take(owners[starts]) for name in _ROW),
+            run_sums(mix(templates[members], place), offsets[:-1], offsets[1:]).view(np.int64),
+            totals[starts + further + 1] - totals[starts],
+            pa.ListArray.from_arrays(offsets, lines.field("line_no").take(members)),
+        )
+
+
+def _templated_lines(docs: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
     parsed = tasks.map_partitions(tasks.keyed_texts(docs), partial(_parse, settings), _LINES)
     with Workspace() as parsing:
         lines = parsing.store(parsed.withColumn("line", F.monotonically_increasing_id()))
-        templated = workspace.store(_templates(lines, settings, parsing))
-    return templated.join(workspace.lookup(_recurring(templated, settings)), "template")
+        return workspace.store(_templates(lines, settings, parsing))
+
+
+def _recurring_lines(templated: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
+    """Each line once per recurring passage that it is in, with the passage's ``first_text``."""
+    line = F.struct("position", "line_no", "template", "fixed_tokens")
+    rows = templated.groupBy(*_ROW).agg(F.sort_array(F.collect_set(line)).alias("lines"))
+    passages = workspace.store(tasks.map_partitions(rows, partial(_passages, settings), _PASSAGES))
+    found = passages.join(workspace.lookup(_recurring(passages, settings)), "passage")
+    return found.select("doc_id", "text_key", "first_text", F.explode("line_nos").alias("line_no"))
 
 
-def _recurring(templated: DataFrame, settings: Settings) -> DataFrame:
-    template = ["template", "fixed_tokens"]
-    texts = templated.groupBy(*template, "text_key", "text_sketch").agg(F.min("doc_id").alias("id"))
+def _recurring(passages: DataFrame, settings: Settings) -> DataFrame:
+    passage = ["passage", "fixed_tokens"]
+    texts = passages.groupBy(*passage, "text_key", "text_sketch").agg(F.min("doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_key"))["text_key"].alias("first_text")
     count = F.count("*")
     repeated = (count - 1) * F.col("fixed_tokens")
     recurs = (count >= settings.min_documents) & (repeated >= settings.min_repeated_tokens)
     if settings.max_resemblance is not None:
         recurs &= F.zeroifnull(_resemblance()) <= settings.max_resemblance
-    spread = texts.groupBy(*template).agg(count.alias("texts"), first, recurs.alias("recurs"))
-    return spread.where("recurs").select("template", "texts", "first_text")
+    spread = texts.groupBy(*passage).agg(first, recurs.alias("recurs"))
+    return spread.where("recurs").select("passage", "first_text")
 
 
 def recurring_templates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """What ``drop_recurring_lines`` would drop: each ``template`` in words, and its ``texts``."""
     with Workspace() as workspace:
         example = F.min(F.struct("text_key", "doc_id", "line_no", "fixed_places")).alias("example")
-        lines = _recurring_lines(docs, settings, workspace).groupBy("template", "texts")
-        examples = lasting_lookup(lines.agg(example).select("texts", "example.*"))
+        templated = _templated_lines(docs, settings, workspace)
+        found = _recurring_lines(templated, settings, workspace)
+        lines = templated.join(found, ["text_key", "line_no"], "semi").groupBy("template")
+        spread = lines.agg(example, F.count_distinct("text_key").alias("texts"))
+        examples = lasting_lookup(spread.select("texts", "example.*"))
     texts = docs.select("doc_id", "text")
     line = F.lower(F.split("text", "\n")[F.col("line_no")])
     rows = texts.join(examples, tasks.same_row(texts, examples))
@@ -212,7 +274,7 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings()) -> Da
     and has no lines. A text without an id is first only where none has one.
     """
     with Workspace() as workspace:
-        found = _recurring_lines(docs, settings, workspace)
+        found = _recurring_lines(_templated_lines(docs, settings, workspace), settings, workspace)
         if settings.keep_first:
             found = found.where(F.col("text_key") != F.col("first_text"))
         per_row = found.groupBy("doc_id", "text_key")

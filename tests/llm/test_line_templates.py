@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 from tarmac.llm.line_templates import Settings, drop_recurring_lines, recurring_templates
@@ -17,6 +18,14 @@ def fields_of(line, settings):
     return [(leaf, start, tuple(tail[start:end])) for start, end in zip(cuts, cuts[1:])]
 
 
+def passages(lines, templates):
+    filled = [number for number, line in enumerate(lines) if line.split()]
+    for start, end in combinations(range(len(filled) + 1), 2):
+        passage = tuple(templates[number] for number in filled[start:end])
+        if all(passage):
+            yield passage, filled[start:end]
+
+
 def line_by_line(rows, settings):
     parsed = [[fields_of(line, settings) for line in text.split("\n")] for _, text in rows]
     counts = Counter(field for lines in parsed for fields in lines for field in fields)
@@ -32,17 +41,18 @@ def line_by_line(rows, settings):
         return ()
 
     templates, holders = [list(map(template, lines)) for lines in parsed], defaultdict(list)
-    for row, own in zip(rows, templates):
-        for one in filter(None, own):
-            holders[one].append(row)
-
-    def goes(one, text):
-        spread = len({text for _, text in holders[one]})
-        is_common = (spread - 1) * size(one) >= settings.min_repeated_tokens
-        return spread >= settings.min_documents and is_common and text != min(holders[one])[1]
-
-    for (doc_id, text), own in zip(rows, templates):
-        dropped = [number for number, one in enumerate(own) if goes(one, text)]
+    runs = [list(passages(text.split("\n"), own)) for (_, text), own in zip(rows, templates)]
+    for row, own in zip(rows, runs):
+        for passage, _ in own:
+            holders[passage].append(row)
+
+    def goes(passage, text):
+        spread = len({text for _, text in holders[passage]})
+        is_common = (spread - 1) * sum(map(size, passage)) >= settings.min_repeated_tokens
+        return spread >= settings.min_documents and is_common and text != min(holders[passage])[1]
+
+    for (doc_id, text), own, own_runs in zip(rows, templates, runs):
+        dropped = sorted({number for one, run in own_runs if goes(one, text) for number in run})
         kept = [line for number, line in enumerate(text.split("\n")) if number not in dropped]
         yield doc_id, "\n".join(kept), len(own), dropped
 
@@ -86,6 +96,16 @@ def test_a_passage_stays_in_its_first_text_and_odd_rows_stay_as_they_are(spark):
     assert_rows(cleaned, [*expected, *((*row, "extra", []) for row in untouched)])
 
 
+def test_a_passage_of_short_lines_goes_whole_but_the_same_lines_apart_stay(spark):
+    random = Random(0)
+    joined, apart = ([prose(random, n) for n in (3, 44, 15, 13, 26, 4)] for _ in range(2))
+    texts = [joined, [prose(random, 9), *joined[:2], "", *joined[2:]]]
+    texts += [apart, [part for line in apart for part in (line, prose(random, 9))]]
+    cleaned = drop_recurring_lines(documents(spark, enumerate(map("\n".join, texts))))
+    expected = [(0, []), (1, [1, 2, 4, 5, 6, 7]), (2, []), (3, [])]
+    assert_rows(cleaned.select("doc_id", "dropped_lines"), expected)
+
+
 def test_near_copies_can_be_spared_while_their_footer_goes(spark):
     random = Random(0)
     shared, footer = prose(random, 200), prose(random, 10)
