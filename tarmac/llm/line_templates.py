@@ -54,10 +54,10 @@ class Settings:
     """How lines are parsed, and when their template counts as recurring.
 
     A template fixes at least ``similarity`` of its tokens, and at least one beyond the
-    ``leading_tokens``; shorter lines, such as headings and closing braces, have none. It recurs if
-    it is in ``min_documents`` different texts and its repeats add up to ``min_repeated_tokens``
-    fixed tokens: a long passage at its second text, a short phrase only once it is common. The same
-    goes for any run of templates that texts have on adjacent lines, blank ones aside, so a passage
+    ``leading_tokens``; a shorter line is its own template. A template recurs if it is in
+    ``min_documents`` different texts and its repeats add up to ``min_repeated_tokens`` fixed
+    tokens: a long passage at its second text, a short phrase only once it is common. The same goes
+    for any run of templates that texts have on adjacent lines, blank ones aside, so a passage
     recurs however many lines it spans.
     """
 
@@ -108,15 +108,15 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
         breaks = np.flatnonzero(words.data == ord("\n"))
         bounds = np.searchsorted(words.starts, breaks)
         placed = mix(tokens, expand(np.diff(bounds))[1])
-        lines = np.flatnonzero(np.diff(bounds) > settings.leading_tokens)
+        lines = np.flatnonzero(np.diff(bounds))
         owners = words.owners[bounds[lines]]
         line_numbers = lines - np.searchsorted(breaks, words.text_starts - 1)[owners]
         filled_before = offsets_of(np.diff(bounds) > 0)
 
-        tails = bounds[lines] + settings.leading_tokens
+        tails = np.minimum(bounds[lines] + settings.leading_tokens, bounds[lines + 1])
         lengths = bounds[lines + 1] - tails
         leaves = mix(run_sums(placed, bounds[lines], tails), lengths)
-        counts = np.minimum(lengths, settings.max_fields)
+        counts = np.clip(lengths, 1, settings.max_fields)
         line, field = expand(counts)
         edges = [tails[line] + at * lengths[line] // counts[line] for at in (field, field + 1)]
         fields = mix(leaves[line] + run_sums(placed, *edges)).view(np.int64)
@@ -126,21 +126,22 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
             sketches[owners],
             line_numbers,
             filled_before[lines] - filled_before[lines - line_numbers],
-            lengths + settings.leading_tokens,
+            np.diff(bounds)[lines],
             pa.ListArray.from_arrays(offsets_of(counts), fields),
         )
 
 
 def _tokens_in(fields: Column, settings: Settings) -> Column:
     """The tokens that the leaf and some ``fields`` of a line fix, as ``_parse`` has cut them."""
-    length = F.col("n_tokens").cast("long") - settings.leading_tokens
-    count = F.least(length, F.lit(settings.max_fields))
+    leading = F.least("n_tokens", F.lit(settings.leading_tokens)).cast("long")
+    length = F.col("n_tokens") - leading
+    count = F.greatest(F.least(length, F.lit(settings.max_fields)), F.lit(1))
 
     def add(total: Column, field: Column) -> Column:
         start, end = (F.floor(at * length / count) for at in (field.place, field.place + 1))
         return total + end - start
 
-    return F.aggregate(fields, F.lit(settings.leading_tokens).cast("long"), add)
+    return F.aggregate(fields, leading, add)
 
 
 def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:

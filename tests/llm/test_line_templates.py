@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 def fields_of(line, settings):
     tokens = ["0" if re.search("[0-9]", token) else token for token in line.lower().split()]
     leaf, tail = (len(tokens), *tokens[:2]), tokens[2:]
-    count = min(len(tail), settings.max_fields)
+    count = min(len(tail) or len(tokens[:1]), settings.max_fields)
     cuts = [place * len(tail) // max(count, 1) for place in range(count + 1)]
     return [(leaf, start, tuple(tail[start:end])) for start, end in zip(cuts, cuts[1:])]
 
@@ -31,7 +31,8 @@ def line_by_line(rows, settings):
     counts = Counter(field for lines in parsed for fields in lines for field in fields)
 
     def size(fields):
-        return 2 + sum(len(tokens) for *_, tokens in fields)
+        (_, *leading), *_ = fields[0]
+        return len(leading) + sum(len(tokens) for *_, tokens in fields)
 
     def template(fields):
         for support in sorted({counts[field] for field in fields} - {1}, reverse=True):
@@ -106,6 +107,18 @@ def test_a_passage_of_short_lines_goes_whole_but_the_same_lines_apart_stay(spark
     assert_rows(cleaned.select("doc_id", "dropped_lines"), expected)
 
 
+def test_lines_of_one_or_two_tokens_go_once_they_are_common(spark):
+    random, rows = Random(0), []
+    for n in range(51):
+        short = ["Advertisement", "Read more", f"Page {n}", "Summary" if n < 50 else "Outlook"]
+        rows.append((n, "\n".join(f"{line}\n{prose(random, 9)}" for line in short)))
+    docs = documents(spark, rows)
+    expected = [(n, [0, 2, 4] if n else []) for n in range(51)]
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "dropped_lines"), expected)
+    common = ["advertisement", "read more", "page <number>"]
+    assert_rows(recurring_templates(docs), [(template, 51) for template in common])
+
+
 def test_near_copies_can_be_spared_while_their_footer_goes(spark):
     random = Random(0)
     shared, footer = prose(random, 200), prose(random, 10)
