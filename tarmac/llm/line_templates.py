@@ -1,9 +1,9 @@
 """Dropping boilerplate lines by the templates that they are printed from.
 
 Lines are parsed like log messages, in a tree of fixed depth. The first level is the number of
-tokens and the next ones are the leading tokens; a token with a digit counts as "some number". The
-rest of a line is cut into fields, a token each unless the line is long. Within a leaf, the fields
-that recur together are a template's fixed text and the others are its variables:
+tokens and the next ones are the leading tokens; a token with a digit counts as "some number". Every
+token at its place is a field, however long the line. Within a leaf, the fields that recur together
+are a template's fixed text and the others are its variables:
 
     Posted by Ann in Sports on 2 May
     Posted by Bob in Travel on 17 May      ->      posted by <*> in <*> on <number> may
@@ -13,11 +13,12 @@ So the templates do not depend on the order of the rows, and a leaf may be of an
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,16 @@ from tarmac.llm.words import NON_SPACE, Words, expand, mix, offsets_of, run_sums
 from tarmac.llm.workspace import Workspace, lasting_lookup
 
 _ROW = ["doc_id", "text_key", "text_sketch"]
-_LINES = pa.schema(
+# A line's position is its number among those that are not blank.
+_LINE = {**dict.fromkeys(_ROW, pa.int64()), "line_no": pa.int32(), "position": pa.int32()}
+_LINES = pa.schema({**_LINE, "leaf": pa.int64(), "fields": pa.list_(pa.int64())})
+_COUNTS = pa.schema({"block": pa.int64(), "field": pa.int64(), "n": pa.int64()})
+_TEMPLATES = pa.schema(
     {
-        **dict.fromkeys(_ROW, pa.int64()),
-        "line_no": pa.int32(),
-        # The line's number among those that are not blank.
-        "position": pa.int32(),
-        "n_tokens": pa.int32(),
-        "fields": pa.list_(pa.int64()),
+        **_LINE,
+        "template": pa.int64(),
+        "fixed_tokens": pa.int64(),
+        "variable_places": pa.list_(pa.int32()),
     }
 )
 _PASSAGES = pa.schema(
@@ -62,7 +65,6 @@ class Settings:
     """
 
     leading_tokens: int = 2
-    max_fields: int = 8
     similarity: float = 0.6
     min_documents: int = 2
     min_repeated_tokens: int = 50
@@ -71,6 +73,8 @@ class Settings:
     # If given, a template stays where the texts that have it are on average more alike than this.
     # They are then near copies, which are better removed whole than stripped of what they share.
     max_resemblance: float | None = None
+    # A leaf of more tokens is counted across tasks and not within one. Results do not depend on it.
+    block_tokens: int = 1 << 16
 
 
 def _text_sketches(words: Words, tokens: np.ndarray, settings: Settings) -> np.ndarray:
@@ -111,70 +115,103 @@ def _parse(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns
         lines = np.flatnonzero(np.diff(bounds))
         owners = words.owners[bounds[lines]]
         line_numbers = lines - np.searchsorted(breaks, words.text_starts - 1)[owners]
-        filled_before = offsets_of(np.diff(bounds) > 0)
-
-        tails = np.minimum(bounds[lines] + settings.leading_tokens, bounds[lines + 1])
-        lengths = bounds[lines + 1] - tails
-        leaves = mix(run_sums(placed, bounds[lines], tails), lengths)
-        counts = np.clip(lengths, 1, settings.max_fields)
-        line, field = expand(counts)
-        edges = [tails[line] + at * lengths[line] // counts[line] for at in (field, field + 1)]
-        fields = mix(leaves[line] + run_sums(placed, *edges)).view(np.int64)
+
+        starts, lengths = bounds[lines], np.diff(bounds)[lines]
+        tails = starts + np.minimum(lengths, settings.leading_tokens)
+        leaves = mix(run_sums(placed, starts, tails), lengths)
+        fields = mix(np.repeat(leaves, lengths) + placed).view(np.int64)
         yield (
             part["doc_id"].take(owners),
             part["text_key"].take(owners),
             sketches[owners],
             line_numbers,
-            filled_before[lines] - filled_before[lines - line_numbers],
-            np.diff(bounds)[lines],
-            pa.ListArray.from_arrays(offsets_of(counts), fields),
+            np.arange(len(lines)) - np.searchsorted(owners, owners),
+            leaves.view(np.int64),
+            pa.ListArray.from_arrays(offsets_of(lengths), fields),
         )
 
 
-def _tokens_in(fields: Column, settings: Settings) -> Column:
-    """The tokens that the leaf and some ``fields`` of a line fix, as ``_parse`` has cut them."""
-    leading = F.least("n_tokens", F.lit(settings.leading_tokens)).cast("long")
-    length = F.col("n_tokens") - leading
-    count = F.greatest(F.least(length, F.lit(settings.max_fields)), F.lit(1))
+def _templates(lines: pa.RecordBatch, counts: np.ndarray, settings: Settings) -> tasks.Columns:
+    """The lines that have a template, given the ``counts`` of all their fields, laid end to end.
+
+    A line's support is the highest frequency that enough of its fields reach. Fields that are at
+    least half that frequent are fixed, so a variable stays one even if some of its values recur.
+    """
+    lengths = lines["fields"].value_lengths().to_numpy()
+    (line, place), offsets = expand(lengths), offsets_of(lengths)
+    enough = np.maximum(np.ceil(settings.similarity * lengths), settings.leading_tokens + 1)
+    rising = counts[np.lexsort((counts, line))]
+    support = rising[offsets[1:] - np.minimum(enough.astype(np.int64), lengths)]
+    is_fixed = counts >= np.maximum(support / 2, 2)[line]
+    fixed = lines["fields"].flatten().to_numpy().view(np.uint64) * is_fixed
+    variables = np.bincount(line[~is_fixed], minlength=len(lengths))
+    kept = np.flatnonzero(support > 1)
+    return (
+        *(lines[name].take(kept) for name in _LINE),
+        run_sums(fixed, offsets[kept], offsets[kept + 1]).view(np.int64),
+        (lengths - variables)[kept],
+        pa.ListArray.from_arrays(offsets_of(variables), place[~is_fixed]).take(kept),
+    )
+
+
+def _of_whole_leaves(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """The templates of lines that come sorted by leaf, with all their leaf in this task."""
 
-    def add(total: Column, field: Column) -> Column:
-        start, end = (F.floor(at * length / count) for at in (field.place, field.place + 1))
-        return total + end - start
+    def generalise(lines: pa.RecordBatch) -> tasks.Columns:
+        numbers = lines["fields"].flatten().dictionary_encode().indices.to_numpy()
+        return _templates(lines, np.bincount(numbers)[numbers], settings)
 
-    return F.aggregate(fields, leading, add)
+    unfinished = []
+    for batch in filter(len, batches):
+        lines = pa.concat_batches([*unfinished, batch])
+        leaves = lines["leaf"].to_numpy()
+        last = np.searchsorted(leaves, leaves[-1])
+        unfinished = [lines.slice(last)]
+        if last:
+            yield generalise(lines.slice(0, last))
+    yield from map(generalise, unfinished)
 
 
-def _templates(lines: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
-    """The lines that have a ``template``, with its ``fixed_tokens`` and ``fixed_places``.
+def _of_large_leaves(lines: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
+    """The templates of lines whose leaves are dealt into so many ``blocks``.
 
-    A line's support is the highest frequency that enough of its fields reach. Fields that are at
-    least half that frequent are fixed, so a variable stays one even if some of its values recur.
+    Each block counts its fields, and gets back their totals over all blocks as one more row.
     """
-    fields = lines.select("line", F.posexplode("fields").alias("place", "field"))
-    counts = fields.groupBy("field").agg(F.count("*").alias("n"))
-    shared = fields.join(workspace.store(counts.where(F.col("n") > 1)), "field")
-    gathered = F.collect_list(F.struct("n", "place", "field")).alias("shared")
-    rows = shared.groupBy("line").agg(gathered).join(lines.drop("fields"), "line")
-
-    def reaching(frequency: Column) -> Column:
-        return F.filter("shared", lambda field: field.n >= frequency)
-
-    def is_enough(frequency: Column) -> Column:
-        return _tokens_in(reaching(frequency), settings) >= settings.similarity * F.col("n_tokens")
-
-    support = F.array_max(F.filter(F.array_distinct("shared.n"), is_enough))
-    supported = rows.withColumn("support", F.explode(F.array_compact(F.array(support))))
-    fixed = reaching(F.col("support") / 2)
-    return supported.select(
-        "doc_id",
-        "text_key",
-        "text_sketch",
-        "line_no",
-        "position",
-        F.xxhash64(F.sort_array(fixed["field"])).alias("template"),
-        _tokens_in(fixed, settings).alias("fixed_tokens"),
-        fixed["place"].alias("fixed_places"),
-    )
+
+    def count(block: pa.RecordBatch) -> Iterator[tasks.Columns]:
+        fields, counts = np.unique(block["fields"].flatten().to_numpy(), return_counts=True)
+        yield np.full(len(fields), block["block"][0].as_py()), fields, counts
+
+    def generalise(block: pa.RecordBatch) -> Iterator[tasks.Columns]:
+        own, shared = block.filter(block["shared"].is_null()), block["shared"].flatten()
+        entries = pc.index_in(own["fields"].flatten(), shared.field("field"))
+        yield _templates(own, shared.field("n").take(entries).fill_null(1).to_numpy(), settings)
+
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks")
+    dealt = workspace.store(lines.select(*_LINE, "fields", F.xxhash64("leaf", part).alias("block")))
+    counts = tasks.map_groups(dealt.select("block", "fields"), ["block"], count, _COUNTS)
+    counts = workspace.store(counts)
+    totals = counts.groupBy("field").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    known = counts.drop("n").join(workspace.lookup(totals), "field")
+    shared = known.groupBy("block").agg(F.collect_list(F.struct("field", "n")).alias("shared"))
+    rows = dealt.unionByName(shared, allowMissingColumns=True)
+    return tasks.map_groups(rows, ["block"], generalise, _TEMPLATES)
+
+
+def _templated_lines(docs: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
+    """The lines that have a ``template``, with its ``fixed_tokens`` and ``variable_places``."""
+    # The fields are larger than the texts, so they are parsed anew for each use and not stored.
+    texts, unsketched = tasks.keyed_texts(docs), replace(settings, max_resemblance=None)
+    leaves = tasks.map_partitions(texts, partial(_parse, unsketched), _LINES).groupBy("leaf")
+    sizes = leaves.agg(F.ceil(F.sum(F.size("fields")) / settings.block_tokens).alias("blocks"))
+    lines = tasks.map_partitions(texts, partial(_parse, settings), _LINES)
+    with Workspace() as parsing:
+        large = parsing.lookup(sizes.where(F.col("blocks") > 1))
+        small = lines.join(large, "leaf", "anti").repartition("leaf").sortWithinPartitions("leaf")
+        found = tasks.map_partitions(small, partial(_of_whole_leaves, settings), _TEMPLATES)
+        if not large.isEmpty():
+            found = found.union(_of_large_leaves(lines.join(large, "leaf"), settings, parsing))
+        return workspace.store(found)
 
 
 def _line_slices(batches: tasks.Batches) -> tasks.Batches:
@@ -214,13 +251,6 @@ def _passages(settings: Settings, batches: tasks.Batches) -> Iterator[tasks.Colu
         )
 
 
-def _templated_lines(docs: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
-    parsed = tasks.map_partitions(tasks.keyed_texts(docs), partial(_parse, settings), _LINES)
-    with Workspace() as parsing:
-        lines = parsing.store(parsed.withColumn("line", F.monotonically_increasing_id()))
-        return workspace.store(_templates(lines, settings, parsing))
-
-
 def _recurring_lines(templated: DataFrame, settings: Settings, workspace: Workspace) -> DataFrame:
     """Each line once per recurring passage that it is in, with the passage's ``first_text``."""
     line = F.struct("position", "line_no", "template", "fixed_tokens")
@@ -246,11 +276,11 @@ def _recurring(passages: DataFrame, settings: Settings) -> DataFrame:
 def recurring_templates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """What ``drop_recurring_lines`` would drop: each ``template`` in words, and its ``texts``."""
     with Workspace() as workspace:
-        example = F.min(F.struct("text_key", "doc_id", "line_no", "fixed_places")).alias("example")
+        example = F.min(F.struct("text_key", "doc_id", "line_no", "variable_places"))
         templated = _templated_lines(docs, settings, workspace)
         found = _recurring_lines(templated, settings, workspace)
         lines = templated.join(found, ["text_key", "line_no"], "semi").groupBy("template")
-        spread = lines.agg(example, F.count_distinct("text_key").alias("texts"))
+        spread = lines.agg(example.alias("example"), F.count_distinct("text_key").alias("texts"))
         examples = lasting_lookup(spread.select("texts", "example.*"))
     texts = docs.select("doc_id", "text")
     line = F.lower(F.split("text", "\n")[F.col("line_no")])
@@ -258,9 +288,7 @@ def recurring_templates(docs: DataFrame, settings: Settings = Settings()) -> Dat
     rows = rows.withColumn("tokens", F.regexp_extract_all(line, F.lit(f"{NON_SPACE}+"), 0))
 
     def shown(token: Column, at: Column) -> Column:
-        length, in_tail = F.size("tokens") - settings.leading_tokens, at - settings.leading_tokens
-        place = F.floor(((in_tail + 1) * F.least(length, F.lit(settings.max_fields)) - 1) / length)
-        is_variable = (in_tail >= 0) & ~F.array_contains("fixed_places", place)
+        is_variable = F.array_contains("variable_places", at)
         return F.when(is_variable, "<*>").when(token.rlike("[0-9]"), "<number>").otherwise(token)
 
     return rows.select(F.array_join(F.transform("tokens", shown), " ").alias("template"), "texts")

@@ -5,17 +5,18 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from tarmac.llm.line_templates import Settings, drop_recurring_lines, recurring_templates
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
-def fields_of(line, settings):
+def fields_of(line):
     tokens = ["0" if re.search("[0-9]", token) else token for token in line.lower().split()]
     leaf, tail = (len(tokens), *tokens[:2]), tokens[2:]
-    count = min(len(tail) or len(tokens[:1]), settings.max_fields)
-    cuts = [place * len(tail) // max(count, 1) for place in range(count + 1)]
-    return [(leaf, start, tuple(tail[start:end])) for start, end in zip(cuts, cuts[1:])]
+    places = range(len(tail) or len(tokens[:1]))
+    return [(leaf, place, tuple(tail[place : place + 1])) for place in places]
 
 
 def passages(lines, templates):
@@ -27,7 +28,7 @@ def passages(lines, templates):
 
 
 def line_by_line(rows, settings):
-    parsed = [[fields_of(line, settings) for line in text.split("\n")] for _, text in rows]
+    parsed = [[fields_of(line) for line in text.split("\n")] for _, text in rows]
     counts = Counter(field for lines in parsed for fields in lines for field in fields)
 
     def size(fields):
@@ -58,8 +59,11 @@ def line_by_line(rows, settings):
         yield doc_id, "\n".join(kept), len(own), dropped
 
 
-def test_the_lines_dropped_are_those_of_the_definition(spark):
-    random, settings = Random(0), Settings(max_fields=4, min_documents=3, min_repeated_tokens=20)
+@pytest.mark.parametrize("block_tokens", [100, 100_000])
+def test_the_lines_dropped_are_those_of_the_definition(spark, configure, block_tokens):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    random = Random(0)
+    settings = Settings(min_documents=3, min_repeated_tokens=20, block_tokens=block_tokens)
 
     def line():
         tokens = random.choices(["a", "A", "b", "c", "7", "x9"], [8, 8, 2, 1, 1, 1], k=12)
@@ -119,6 +123,17 @@ def test_lines_of_one_or_two_tokens_go_once_they_are_common(spark):
     assert_rows(recurring_templates(docs), [(template, 51) for template in common])
 
 
+def test_a_variable_in_a_long_line_costs_only_its_own_token(spark):
+    random = Random(0)
+    notice = prose(random, 200).lower().split()
+    notice[3::4] = ["<*>"] * 50
+    filled = ([prose(random, 1) if word == "<*>" else word for word in notice] for _ in range(9))
+    docs = documents(spark, enumerate(map(" ".join, filled)))
+    expected = [(n, [0] if n else []) for n in range(9)]
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "dropped_lines"), expected)
+    assert_rows(recurring_templates(docs), [(" ".join(notice), 9)])
+
+
 def test_near_copies_can_be_spared_while_their_footer_goes(spark):
     random = Random(0)
     shared, footer = prose(random, 200), prose(random, 10)
