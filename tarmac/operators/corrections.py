@@ -8,8 +8,8 @@ applied again, or in any batches, with the same outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.lookup import candidate_flights
 from tarmac.schema import CARRIER, CORRECTIONS, FLIGHT_KEY, FLIGHTS
-from tarmac.sources.versioned import distinct_days
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -86,8 +86,7 @@ def effects(corrections: DataFrame, flights: DataFrame) -> DataFrame:
             F.max_by("change_type", precedence).alias("standing"),
         )
     )
-    on_those_days = flights.where(F.col("fl_date").isin(distinct_days(corrections, "fl_date")))
-    reported = on_those_days.groupBy(*key).count()
+    reported = candidate_flights(flights, corrections).groupBy(*key).count()
     exists = F.col("count").isNotNull()
     upserts, deletes = F.col("standing") == UPSERT, F.col("standing") == DELETE
     return (

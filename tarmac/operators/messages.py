@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import floor_div, percent, ratio
 from tarmac.functions.clock import micros, micros_between, period_number, utc_date
 from tarmac.functions.status import is_late
+from tarmac.operators.lookup import candidate_flights
 from tarmac.schema import FLIGHT_KEY
-from tarmac.sources.versioned import distinct_days
 
 EVENT_TYPES = ("departed", "arrived", "cancelled", "diverted")
 
@@ -66,14 +66,14 @@ def feed_health(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> Data
 def reconcile(messages: DataFrame, flights: DataFrame) -> DataFrame:
     """Check each flight's last arrival message against the monthly records.
 
-    ``outcome`` is ``unreported``, ``incomplete``, ``match`` or ``differs``. Only the days that the
-    feed covers are read from the records, and both sides are reduced to a row per flight before
-    they meet.
+    ``outcome`` is ``unreported``, ``incomplete``, ``match`` or ``differs``. Only the flights that
+    the feed names are taken from the records, and both sides are reduced to a row per flight
+    before they are compared.
     """
     arrivals = messages.where(_is("arrived"))
     feed = arrivals.groupBy(*FLIGHT_KEY).agg(F.max(_report())["delay_minutes"].alias("feed_delay"))
     records = (
-        flights.where(F.col("fl_date").isin(distinct_days(arrivals, "fl_date")))
+        candidate_flights(flights, arrivals)
         .groupBy(*FLIGHT_KEY)
         .agg(F.max("arr_delay").alias("recorded_delay"), F.count("*").alias("n_records"))
     )

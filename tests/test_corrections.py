@@ -1,7 +1,9 @@
 """Merging corrections into the stored flights, and restating the monthly result."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tarmac.operators import corrections as changes
 from tarmac.plans import corrections as jobs
 from tarmac.schema import CORRECTIONS
 from tarmac.sources.filesystem import Location
@@ -26,6 +28,7 @@ FILED = [
     correction(6, 9, None, dep_delay=99),
 ]
 CORRECTED = [(11, 8), (5, 4), (4, None), (4, None)]
+EFFECTS = [("AA", 7, 2, 2, 1, 1, 1, 0)]
 
 
 @pytest.fixture
@@ -82,6 +85,22 @@ def test_a_stopped_merge_leaves_a_readable_table_and_a_restart_completes_it(spar
     assert not restarted.unmerged()
 
 
+def test_a_dry_run_matches_flight_numbers_of_another_integer_type(spark):
+    flights = frame(spark, FLIGHTS)
+    narrow = flights.withColumn("op_carrier_fl_num", flights.op_carrier_fl_num.cast("int"))
+    assert_rows(changes.effects(frame(spark, FILED, CORRECTIONS), narrow), EFFECTS)
+
+
+def test_a_dry_run_stays_exact_when_the_hashes_of_keys_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.hash(*key) % 1)
+    flights = frame(spark, [*FLIGHTS, flight(fl_date=day(60), month=3, op_carrier_fl_num=9)])
+    assert_rows(changes.effects(frame(spark, FILED, CORRECTIONS), flights), EFFECTS)
+
+
+def test_a_dry_run_of_no_corrections_is_empty(spark):
+    assert_rows(changes.effects(frame(spark, [], CORRECTIONS), frame(spark, FLIGHTS)), [])
+
+
 def test_restating_drops_removed_extremes_and_a_second_refresh_changes_nothing(spark, tmp_path):
     flights = frame(spark, FLIGHTS)
     filed = frame(spark, [*FILED, correction(10, 0, "delete", fl_date=day(30))], CORRECTIONS)

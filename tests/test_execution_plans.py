@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.measures import POPULATIONS
-from tarmac.operators import corrections, curation, delays, quality
+from tarmac.operators import corrections, curation, delays, lookup, messages, quality
 from tarmac.queries.catalog import all_queries
-from tarmac.schema import FLIGHTS
+from tarmac.schema import CORRECTIONS, FLIGHT_KEY, FLIGHTS, MESSAGES
 from tarmac.sources import raw_files
 from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import read_flights, read_table
 from tarmac.sources.versioned import VersionedTable
-from tests.builders import HEADER, day, flight, write_files
+from tests.builders import HEADER, correction, day, flight, frame, message, write_files
+from tests.comparing import assert_rows
 
 # The JVM does not compile methods longer than this, and interpreting them is several times slower.
 COMPILED_METHOD_BYTES = 8000
@@ -42,6 +43,20 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def most_groups(rows):
+    """Run the rows' plan, and tell how many groups the largest of its aggregations made."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("Aggregate"):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return max(counts)
+
+
 @pytest.fixture
 def flights(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
@@ -103,6 +118,38 @@ def test_correcting_a_hot_flight_is_split_over_tasks(configure, one_flight_is_a_
     assert "skew=true" in plan_of(corrected)
 
 
+def test_a_dry_run_groups_only_the_corrected_flights(spark, one_flight_is_a_third):
+    filed = [
+        correction(1, 0, "upsert", op_carrier_fl_num=0),
+        correction(2, 0, "delete", op_carrier_fl_num=1),
+        correction(3, 0, "upsert", op_carrier_fl_num=3),
+        correction(4, 0, "delete", op_carrier_fl_num=1, origin="aaa"),
+    ]
+    effects = corrections.effects(frame(spark, filed, CORRECTIONS), one_flight_is_a_third)
+    assert_rows(effects, [("AA", 4, 0, 0, 1, 1, 1, 1)])
+    assert most_groups(effects) < 20
+
+
+def test_reconciling_groups_only_the_flights_that_the_feed_names(spark, one_flight_is_a_third):
+    feed = [message(number, "arrived", op_carrier_fl_num=number) for number in (0, 1, 3)]
+    checked = messages.reconcile(frame(spark, feed, MESSAGES), one_flight_is_a_third)
+    assert_rows(checked.select("op_carrier_fl_num", "n_records"), [(0, 20_000), (1, 1), (3, 0)])
+    assert most_groups(checked) < 20
+
+
+def test_too_many_keys_to_broadcast_sort_no_flights_and_split_a_hot_one(
+    spark, configure, monkeypatch, one_flight_is_a_third
+):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 2)
+    keys = frame(spark, [flight(op_carrier_fl_num=number) for number in (0, 0, 1, 3)])
+    candidates = lookup.candidate_flights(one_flight_is_a_third, keys)
+    counts = candidates.groupBy(*FLIGHT_KEY).agg(F.count("dep_delay").alias("n_rows"))
+    assert sorted(row.n_rows for row in counts.collect()) == [1, 20_000]
+    plan = plan_of(counts)
+    assert "ShuffledHashJoin(skew=true)" in plan and not re.search("Sort |Broadcast", plan)
+
+
 def test_deduplicating_a_hot_flight_is_split_and_shuffles_the_table_once(
     configure, one_flight_is_a_third
 ):
